@@ -238,3 +238,21 @@ def retype_time_off_dates(spark: SparkSession, root: str) -> DataFrame:
 def staging_batch_counts(spark: SparkSession, root: str) -> DataFrame:
     """How many batches each staging table retains."""
     return staging_stats(_stage(spark, root), read_table(spark, root, "device_status_log"))
+
+
+# Tables whose loads carry a ``_synced`` load time, checked after every sync.
+LOADED_TABLES = ["profile_log", "group_log", "timeoff_stage", "timeoff_events", "device_status_log"]
+
+
+def load_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Time of the last load and row count of each loaded table."""
+    parts = [
+        read_table(spark, root, name).agg(
+            F.max("_synced").alias("last_synced"), F.count(F.lit(1)).alias("row_count")
+        ).select(F.lit(name).alias("table_name"), "last_synced", "row_count")
+        for name in LOADED_TABLES
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
