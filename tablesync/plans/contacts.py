@@ -389,3 +389,86 @@ def plan_contact_sync_nested(spark: SparkSession, root: str) -> DataFrame:
     """Directory creates, updates and deletes from nested HR profiles."""
     people = profile_people(read_table(spark, root, "profile_log"), read_table(spark, root, "group_log"))
     return plan_sync(desired_contacts(people), _entries(spark, root), _inactive(people))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the tables registered by name; the tests
+# run each statement beside its query and compare the rows. The page walk is a
+# recursive CTE here.
+
+_ENTRIES_CTES = """
+WITH RECURSIVE pages AS (SELECT DISTINCT ON (listing, page_token) * FROM contact_pages),
+chain(listing, page_token, next_token, page_no, visited) AS (
+  SELECT listing, page_token, nextPageToken, 1, CAST([] AS VARCHAR[]) FROM pages WHERE page_token IS NULL
+  UNION ALL
+  SELECT p.listing, p.page_token, p.nextPageToken, c.page_no + 1, list_append(c.visited, p.page_token)
+  FROM chain c JOIN pages p ON p.listing = c.listing AND p.page_token = c.next_token
+  WHERE NOT list_contains(c.visited, p.page_token)),
+conns AS (
+  SELECT c.listing, c.page_no, generate_subscripts(p.connections, 1) - 1 AS pos, unnest(p.connections) AS conn
+  FROM chain c JOIN pages p ON p.listing = c.listing AND p.page_token IS NOT DISTINCT FROM c.page_token),
+ents AS (
+  SELECT listing, page_no, pos, generate_subscripts(conn.userDefined, 1) - 1 AS upos, unnest(conn.userDefined) AS u,
+         conn.resourceName AS resource_name, conn.etag AS etag
+  FROM conns),
+entries AS (
+  SELECT listing, page_no, pos, upos, u.value AS external_id, resource_name, etag FROM ents WHERE u.key = 'GUID'),
+first_entry AS (
+  SELECT external_id, resource_name, etag FROM (
+    SELECT *, row_number() OVER (PARTITION BY external_id ORDER BY listing, page_no, pos, upos) AS rn
+    FROM entries WHERE external_id IS NOT NULL) WHERE rn = 1),
+stale AS (
+  SELECT resource_name, base_id FROM (
+    SELECT resource_name, replace(external_id, '-Standard', '') AS base_id,
+           row_number() OVER (PARTITION BY resource_name ORDER BY listing, page_no, pos, upos) AS rn
+    FROM entries
+    WHERE contains(external_id, '-Standard')
+      AND NOT contains(replace(external_id, '-Standard', ''), '00000000a001')
+      AND replace(external_id, '-Standard', '') IN (SELECT id FROM contact_people WHERE active_employee = false))
+  WHERE rn = 1),
+desired AS (
+  SELECT id || '-Standard' AS external_id, 'standard' AS contact_type FROM contact_people WHERE active_employee
+  UNION ALL
+  SELECT id || '-Exec', 'executive' FROM contact_people WHERE active_employee IS NOT NULL),
+plan AS (
+  SELECT 'update' AS action, external_id, contact_type, resource_name, etag FROM (
+    SELECT d.external_id, d.contact_type, f.resource_name, f.etag,
+           row_number() OVER (PARTITION BY f.resource_name ORDER BY d.external_id, d.contact_type, f.etag) AS rn
+    FROM desired d JOIN first_entry f ON d.external_id = f.external_id) WHERE rn = 1
+  UNION ALL
+  SELECT 'create', external_id, contact_type, CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR) FROM desired d
+  WHERE NOT EXISTS (SELECT 1 FROM first_entry f WHERE f.external_id = d.external_id)
+  UNION ALL
+  SELECT 'delete', CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), resource_name, CAST(NULL AS VARCHAR) FROM stale)
+"""
+
+EXISTING_ENTRIES_SQL = _ENTRIES_CTES + """
+SELECT listing, CAST(page_no AS INTEGER) AS page_no, CAST(pos AS INTEGER) AS pos, external_id, resource_name, etag
+FROM entries
+"""
+
+PAGE_CHAIN_SQL = _ENTRIES_CTES + """
+SELECT c.listing, CAST(c.page_no AS INTEGER) AS page_no, c.page_token,
+       CAST(coalesce(len(p.connections), 0) AS INTEGER) AS connections
+FROM chain c JOIN pages p ON p.listing = c.listing AND p.page_token IS NOT DISTINCT FROM c.page_token
+"""
+
+CONTACT_PLAN_SQL = _ENTRIES_CTES + "SELECT * FROM plan"
+
+PLAN_SUMMARY_SQL = _ENTRIES_CTES + "SELECT action, count(*) AS contacts FROM plan GROUP BY action"
+
+STALE_CONTACTS_SQL = _ENTRIES_CTES + "SELECT resource_name, base_id FROM stale"
+
+DUPLICATE_EXTERNAL_IDS_SQL = _ENTRIES_CTES + """
+SELECT external_id, count(DISTINCT resource_name) AS contacts FROM entries
+WHERE external_id IS NOT NULL GROUP BY external_id HAVING count(DISTINCT resource_name) > 1
+"""
+
+FAMILY_RELATIONS_SQL = """
+SELECT id, CAST(i AS INTEGER) AS pos,
+       json_extract_string(family_info, '$[' || i || '].person') AS person,
+       json_extract_string(family_info, '$[' || i || '].type') AS type
+FROM contact_people,
+     range(CASE WHEN json_valid(family_info) AND json_type(family_info) = 'ARRAY'
+                THEN CAST(json_array_length(family_info) AS BIGINT) ELSE 0 END) AS t(i)
+"""

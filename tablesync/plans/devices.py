@@ -25,16 +25,20 @@ def device_names(feed: DataFrame) -> DataFrame:
 
 
 def latest_positions(status: DataFrame) -> DataFrame:
-    """Devices of the highest batch, one row each (highest ``_index`` wins)."""
+    """Devices of the highest batch, one row each.
+
+    The highest ``_index`` wins; a tie on ``_index`` goes to the newest load time.
+    """
     rows = latest_batch(status).where(F.col("device.id").isNotNull()).select(
         F.col("device.id").alias("device_id"),
         "_index",
+        "_synced",
         "latitude",
         "longitude",
         F.col("isDeviceCommunicating").alias("is_communicating"),
         "speed",
     )
-    return latest_per_key(rows, ["device_id"], ["_index"]).drop("_index")
+    return latest_per_key(rows, ["device_id"], ["_index", "_synced"]).drop("_index", "_synced")
 
 
 def named_positions(status: DataFrame, feed: DataFrame) -> DataFrame:
@@ -111,3 +115,59 @@ def refresh_device_status_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def device_status_latest_sync(spark: SparkSession, root: str) -> DataFrame:
     """Staged rows tied on the newest load time."""
     return latest_sync_rows(_status(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the tables registered by name; the tests
+# run each statement beside its query and compare the rows.
+
+_LATEST_BATCH = "SELECT * FROM device_status_log WHERE _batch = (SELECT max(_batch) FROM device_status_log)"
+
+_NAMED_POSITIONS = f"""
+WITH flat AS MATERIALIZED (
+  SELECT device.id AS device_id, _index, _synced, latitude, longitude, isDeviceCommunicating AS is_communicating, speed
+  FROM ({_LATEST_BATCH})),
+src AS (
+  SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY _index DESC, _synced DESC NULLS LAST) AS rn FROM flat WHERE device_id IS NOT NULL),
+names AS (
+  SELECT id AS device_id, name AS device_name FROM (
+    SELECT id, name, row_number() OVER (PARTITION BY id ORDER BY dateTime DESC, name DESC NULLS LAST) AS rn
+    FROM fleet_feed WHERE entity = 'Device') WHERE rn = 1)
+SELECT s.device_id, latitude, longitude, is_communicating, speed, n.device_name
+FROM src s LEFT JOIN names n ON s.device_id = n.device_id WHERE s.rn = 1
+"""
+
+NAMED_POSITIONS_SQL = _NAMED_POSITIONS
+
+NON_COMMUNICATING_SQL = f"""
+SELECT device_id, device_name, is_communicating FROM ({_NAMED_POSITIONS})
+WHERE is_communicating IS NULL OR NOT is_communicating
+"""
+
+LAST_POSITIONS_SQL = """
+WITH flat AS MATERIALIZED (
+  SELECT device.id AS device_id, latitude, longitude, isDeviceCommunicating AS is_communicating, speed,
+         _synced AS last_synced, _batch, _index FROM device_status_log)
+SELECT device_id, latitude, longitude, is_communicating, speed, last_synced FROM (
+  SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY last_synced DESC NULLS LAST, _batch DESC NULLS LAST,
+                                                           _index DESC NULLS LAST) AS rn
+  FROM flat WHERE device_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+SNAPSHOT_CHANGES_SQL = """
+WITH d AS MATERIALIZED (SELECT _batch, device.id AS device_id FROM device_status_log),
+b AS (SELECT DISTINCT _batch FROM d WHERE _batch IS NOT NULL),
+top AS (SELECT max(_batch) AS v FROM b),
+sec AS (SELECT max(_batch) AS v FROM b WHERE _batch < (SELECT v FROM top)),
+n AS (SELECT DISTINCT device_id FROM d WHERE _batch = (SELECT v FROM top) AND device_id IS NOT NULL),
+o AS (SELECT DISTINCT device_id FROM d WHERE _batch = (SELECT v FROM sec) AND device_id IS NOT NULL)
+SELECT coalesce(n.device_id, o.device_id) AS device_id,
+       CASE WHEN n.device_id IS NOT NULL AND o.device_id IS NOT NULL THEN 'update'
+            WHEN n.device_id IS NOT NULL THEN 'insert' ELSE 'delete' END AS action
+FROM n FULL OUTER JOIN o ON n.device_id = o.device_id
+"""
+
+LATEST_SNAPSHOT_SQL = _LATEST_BATCH
+
+LATEST_SYNC_ROWS_SQL = "SELECT * FROM device_status_log WHERE _synced = (SELECT max(_synced) FROM device_status_log)"

@@ -212,3 +212,75 @@ def approx_distinct_drivers_per_day(spark: SparkSession, root: str) -> DataFrame
 def approx_top_drivers(spark: SparkSession, root: str) -> DataFrame:
     """The ten drivers with the most duty-log rows."""
     return top_drivers(_logs(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the tables registered by name; the tests
+# run each statement beside its query and compare the rows.
+
+
+def _ref_id_sql(c: str) -> str:
+    return (
+        f"(CASE WHEN json_valid({c}) THEN (CASE json_type({c}) WHEN 'OBJECT' THEN json_extract_string({c}, '$.id') "
+        f"WHEN 'VARCHAR' THEN json_extract_string({c}, '$') END) END)"
+    )
+
+
+_DRIVER = _ref_id_sql("driver")
+_WINDOW_START = "TIMESTAMPTZ '2024-12-27 12:00:00+00'"
+_COPIED = ", ".join(f"{f} AS log_{f}" for f in COPIED_FIELDS)
+_PROJECTED = f"""
+SELECT {_DRIVER} AS driver_id, id AS log_id,
+       strftime(timezone('America/Toronto', dateTime), '%Y-%m-%d %I:%M:%S %p') AS log_datetime_local,
+       dateTime AS log_datetime_utc, {_ref_id_sql("device")} AS device_id, status AS device_status, {_COPIED}
+FROM hos_logs WHERE dateTime >= {_WINDOW_START}
+"""
+
+DUTY_LOG_TABLE_SQL = _PROJECTED
+
+VALIDATED_DUTY_LOGS_SQL = f"""
+SELECT * EXCLUDE (reasons), len(reasons) > 0 AS rejected, reasons FROM (
+  SELECT *, list_filter([CASE WHEN log_id IS NULL THEN 'log_id' END, CASE WHEN driver_id IS NULL THEN 'driver_id' END,
+                         CASE WHEN device_id IS NULL THEN 'device_id' END,
+                         CASE WHEN log_datetime_utc IS NULL THEN 'log_datetime_utc' END], lambda x: x IS NOT NULL) AS reasons
+  FROM ({_PROJECTED}))
+"""
+
+DRIVER_TABLE_SQL = """
+SELECT id AS driver_id, firstName || ' ' || lastName AS full_name, firstName AS first_name, lastName AS last_name,
+       employeeNo AS guid, licenseNumber AS license_number, name AS email, isDriver
+FROM fleet_users
+"""
+
+DAILY_LOG_COUNTS_SQL = f"""
+SELECT driver_id, local_date, count(*) AS logs, count(*) FILTER (WHERE drive) AS drive_logs FROM (
+  SELECT {_DRIVER} AS driver_id, CAST(timezone('America/Toronto', dateTime) AS DATE) AS local_date, id, version,
+         bool_or(coalesce(status = 'D', false)) AS drive
+  FROM hos_logs GROUP BY ALL)
+WHERE driver_id IS NOT NULL GROUP BY driver_id, local_date
+"""
+
+LAST_DUTY_STATUS_SQL = f"""
+SELECT driver_id, log_id, dateTime, status, state FROM (
+  SELECT {_DRIVER} AS driver_id, id AS log_id, dateTime, status, state,
+         row_number() OVER (PARTITION BY {_DRIVER} ORDER BY dateTime DESC, id DESC NULLS LAST, version DESC NULLS LAST) AS rn
+  FROM hos_logs)
+WHERE rn = 1 AND driver_id IS NOT NULL
+"""
+
+REPEATED_LOGS_SQL = """
+SELECT id, version, count(*) AS copies, count(DISTINCT h) = 1 AS identical
+FROM hos_logs h GROUP BY id, version HAVING count(*) > 1
+"""
+
+ORPHAN_DRIVERS_SQL = f"""
+SELECT driver_id, count(*) AS logs FROM (SELECT {_DRIVER} AS driver_id FROM hos_logs)
+WHERE driver_id IS NOT NULL AND driver_id NOT IN (SELECT id FROM fleet_users) GROUP BY driver_id
+"""
+
+TOP_DRIVERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY logs DESC, driver_id) AS INTEGER) AS rank, driver_id, logs FROM (
+  SELECT driver_id, CAST(count(*) AS DOUBLE) AS logs FROM (SELECT {_DRIVER} AS driver_id FROM hos_logs)
+  WHERE driver_id IS NOT NULL GROUP BY driver_id)
+ORDER BY logs DESC, driver_id LIMIT 10
+"""

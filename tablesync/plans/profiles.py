@@ -162,3 +162,49 @@ def drain_profile_groups(spark: SparkSession, root: str) -> DataFrame:
     table and empties staging, and skips both when staging is empty.
     """
     return _groups(spark, root)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the tables registered by name; the tests
+# run each statement beside its query and compare the rows.
+
+_SUMMARY = ", ".join(PROFILE_SUMMARY_COLUMNS)
+_WINNERS = "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _synced DESC NULLS LAST) AS rn FROM {t}) WHERE rn = 1"
+
+LIVE_PROFILES_SQL = f"""
+SELECT {_SUMMARY} FROM ({_WINNERS.format(t="profile_log")})
+WHERE _deleted = false AND id NOT IN ('00000000-0000-4000-8000-00000000a001', '00000000-0000-4000-8000-00000000a002')
+"""
+
+CURRENT_GROUPS_SQL = _WINNERS.format(t="group_log")
+
+_FLOOR = "(SELECT min(w) FROM (SELECT max(_synced) AS w FROM {t} GROUP BY id))"
+
+PRUNED_PROFILE_LOG_SQL = f"""
+SELECT {_SUMMARY} FROM profile_log
+WHERE _synced IS NULL OR {_FLOOR.format(t="profile_log")} IS NULL OR _synced >= {_FLOOR.format(t="profile_log")}
+"""
+
+PRUNED_GROUP_LOG_SQL = f"""
+SELECT * FROM group_log
+WHERE _synced IS NULL OR {_FLOOR.format(t="group_log")} IS NULL OR _synced >= {_FLOOR.format(t="group_log")}
+"""
+
+RECENT_PROFILES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY updated_at DESC NULLS LAST, id) AS INTEGER) AS rank,
+       id, updated_at, user_status, first_name, last_name, email
+FROM ({_WINNERS.format(t="profile_log")})
+ORDER BY updated_at DESC NULLS LAST, id LIMIT 400
+"""
+
+WORK_LOCATION_GROUP_IDS_SQL = f"""
+SELECT id FROM ({_WINNERS.format(t="group_log")}) WHERE group_type_id = 'work_location'
+"""
+
+PROFILE_VERSION_STATS_SQL = """
+SELECT id, count(*) AS versions, count(DISTINCT _synced) AS loads, min(_synced) AS first_synced,
+       max(_synced) AS last_synced,
+       max(CASE WHEN rn = 1 THEN CAST(_deleted AS INTEGER) END) = 1 AS tombstone
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _synced DESC NULLS LAST) AS rn FROM profile_log)
+GROUP BY id
+"""

@@ -144,3 +144,48 @@ def violations_for_users(spark: SparkSession, root: str) -> DataFrame:
 def exception_counts_by_rule_day(spark: SparkSession, root: str) -> DataFrame:
     """Daily exception counts per rule."""
     return exception_counts(_feed(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the tables registered by name; the tests
+# run each statement beside its query and compare the rows.
+
+_RULES = ", ".join(f"'{r}'" for r in SAFETY_RULES)
+_START = "TIMESTAMPTZ '2024-12-31 08:00:00+00'"
+_END = "TIMESTAMPTZ '2024-12-31 12:00:00+00'"
+_KNOWN = (
+    "coalesce(json_valid(driver) AND (CASE WHEN json_valid(driver) THEN json_type(driver) = 'OBJECT' "
+    "AND coalesce(json_extract_string(driver, '$.id') <> 'UnknownDriverId', true) END), false)"
+)
+_ISO = (
+    "strftime(timezone('UTC', dateTime), '%Y-%m-%dT%H:%M:%S') || "
+    "CASE WHEN microsecond(timezone('UTC', dateTime)) % 1000000 <> 0 "
+    "THEN '.' || lpad(CAST(microsecond(timezone('UTC', dateTime)) % 1000000 AS VARCHAR), 6, '0') ELSE '' END || '+00:00'"
+)
+
+RULE_EVENTS_SQL = f"""
+SELECT id, dateTime, rule.id AS rule_id, json_extract_string(driver, '$.id') AS driver_id FROM fleet_feed
+WHERE entity = 'ExceptionEvent' AND dateTime >= {_START} AND rule.id IN ({_RULES}) AND {_KNOWN}
+"""
+
+USER_VIOLATIONS_SQL = f"""
+SELECT id, dateTime, "user".id AS user_id, driver FROM fleet_feed
+WHERE entity = 'DutyStatusViolation' AND dateTime BETWEEN {_START} AND {_END}
+  AND "user".id IN (SELECT id FROM fleet_users)
+"""
+
+TELEMATICS_FEEDS_SQL = f"""
+SELECT entity, id, {_ISO} AS date_time, driver, rule.id AS rule_id, "user".id AS user_id FROM fleet_feed
+WHERE (entity IN ('DVIRLog', 'Trip') AND dateTime BETWEEN {_START} AND {_END} AND {_KNOWN})
+   OR (entity = 'ExceptionEvent' AND dateTime >= {_START} AND rule.id IN ({_RULES}) AND {_KNOWN})
+   OR (entity = 'DutyStatusViolation' AND dateTime BETWEEN {_START} AND {_END}
+       AND "user".id IN (SELECT id FROM fleet_users))
+"""
+
+EXCEPTION_COUNTS_SQL = """
+SELECT rule.id AS rule_id, CAST(timezone('UTC', dateTime) AS DATE) AS day, count(DISTINCT id) AS events,
+       count(DISTINCT CASE WHEN json_valid(driver) THEN (CASE json_type(driver)
+             WHEN 'OBJECT' THEN json_extract_string(driver, '$.id')
+             WHEN 'VARCHAR' THEN json_extract_string(driver, '$') END) END) AS drivers
+FROM fleet_feed WHERE entity = 'ExceptionEvent' GROUP BY ALL
+"""

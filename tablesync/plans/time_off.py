@@ -256,3 +256,118 @@ def load_freshness(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the tables registered by name; the tests
+# run each statement beside its query and compare the rows.
+_COLS18 = (
+    "_batch, _index, _synced, legal_first_name, approved, guid, date_updated, job_title, last_name, "
+    "days_off, units, record_id, type, employee_notes, date_submitted, manager_notes, leave_start, leave_end"
+)
+_K_COLS18 = ", ".join(f"k.{c.strip()}" for c in _COLS18.split(","))
+
+LATEST_BATCH_PER_FEED_SQL = """
+SELECT s.* FROM timeoff_stage s
+WHERE s._batch = (SELECT max(t._batch) FROM timeoff_stage t WHERE t.feed = s.feed)
+"""
+
+PRUNED_STAGING_SQL = """
+SELECT s.* FROM timeoff_stage s
+WHERE s._batch IS NULL OR s._batch = (SELECT max(t._batch) FROM timeoff_stage t WHERE t.feed = s.feed)
+"""
+
+_FULL_KEYS = """
+SELECT DISTINCT record_id FROM timeoff_stage
+WHERE feed = 'full' AND record_id IS NOT NULL
+  AND _batch = (SELECT max(_batch) FROM timeoff_stage WHERE feed = 'full')
+"""
+
+REFRESHED_TIME_OFF_SQL = f"""
+WITH rolling AS (
+  SELECT * EXCLUDE (feed) FROM timeoff_stage
+  WHERE feed = 'rolling' AND _batch = (SELECT max(_batch) FROM timeoff_stage WHERE feed = 'rolling')),
+kept AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY _index DESC) AS rn FROM rolling) WHERE rn = 1),
+merged AS (
+  SELECT {_K_COLS18}, t.record_deleted FROM timeoff_events t JOIN kept k ON t.record_id = k.record_id
+  UNION ALL
+  SELECT t.* FROM timeoff_events t WHERE NOT EXISTS (SELECT 1 FROM kept k WHERE k.record_id = t.record_id)
+  UNION ALL
+  SELECT k.*, CAST(NULL AS BOOLEAN) FROM kept k
+  WHERE NOT EXISTS (SELECT 1 FROM timeoff_events t WHERE t.record_id = k.record_id))
+SELECT {_COLS18},
+  CASE WHEN date_submitted > '2024-01-01' AND record_id IS NOT NULL
+       THEN record_id NOT IN ({_FULL_KEYS}) ELSE record_deleted END AS record_deleted
+FROM merged
+"""
+
+RECONCILED_DELETES_SQL = f"""
+SELECT {_COLS18},
+  CASE WHEN date_submitted > '2024-01-01' AND record_id IS NOT NULL
+       THEN record_id NOT IN ({_FULL_KEYS}) ELSE record_deleted END AS record_deleted
+FROM timeoff_events
+"""
+
+AUDIT_BY_LEAVE_START_SQL = f"""
+WITH refreshed AS ({REFRESHED_TIME_OFF_SQL})
+SELECT leave_start, count(leave_start) AS record_count,
+       count(*) FILTER (WHERE record_deleted) AS deleted_count
+FROM refreshed GROUP BY leave_start ORDER BY leave_start DESC NULLS LAST
+"""
+
+_CONTENT = (
+    "legal_first_name, approved, guid, date_updated, job_title, last_name, days_off, units, record_id, type, "
+    "employee_notes, date_submitted, manager_notes, leave_start, leave_end"
+)
+
+FULL_REPORT_DIFF_SQL = f"""
+WITH f AS (SELECT * FROM timeoff_stage WHERE feed = 'full' AND _batch IS NOT NULL),
+top AS (SELECT max(_batch) AS b FROM f),
+sec AS (SELECT max(_batch) AS b FROM f WHERE _batch < (SELECT b FROM top)),
+n AS (SELECT DISTINCT {_CONTENT} FROM f WHERE _batch = (SELECT b FROM top) AND record_id IS NOT NULL),
+o AS (SELECT DISTINCT {_CONTENT} FROM f WHERE _batch = (SELECT b FROM sec) AND record_id IS NOT NULL),
+nk AS (SELECT DISTINCT record_id FROM n),
+ok AS (SELECT DISTINCT record_id FROM o),
+differ AS (
+  SELECT record_id FROM (SELECT * FROM n EXCEPT SELECT * FROM o)
+  UNION SELECT record_id FROM (SELECT * FROM o EXCEPT SELECT * FROM n))
+SELECT record_id, 'added' AS change FROM nk WHERE record_id NOT IN (SELECT record_id FROM ok)
+UNION ALL SELECT record_id, 'removed' FROM ok WHERE record_id NOT IN (SELECT record_id FROM nk)
+UNION ALL SELECT record_id, 'changed' FROM nk
+  WHERE record_id IN (SELECT record_id FROM ok) AND record_id IN (SELECT record_id FROM differ)
+"""
+
+KEY_COLLISIONS_SQL = """
+SELECT 'target' AS source, CAST(NULL AS VARCHAR) AS feed, CAST(NULL AS BIGINT) AS _batch, record_id,
+       count(*) AS row_count, count(DISTINCT t) AS distinct_rows
+FROM timeoff_events t WHERE record_id IS NOT NULL GROUP BY record_id HAVING count(*) > 1
+UNION ALL
+SELECT 'stage', feed, _batch, record_id, count(*), count(DISTINCT s)
+FROM timeoff_stage s WHERE record_id IS NOT NULL GROUP BY feed, _batch, record_id HAVING count(*) > 1
+"""
+
+RETYPED_SUBMIT_DATE_SQL = """
+SELECT * EXCLUDE (date_submitted), CAST(substr(date_submitted, 1, 10) AS DATE) AS date_submitted
+FROM timeoff_events
+"""
+
+STAGING_BATCH_COUNTS_SQL = """
+SELECT 'timeoff_stage' AS table_name, feed, count(DISTINCT _batch) AS batches, max(_batch) AS max_batch,
+       count(*) AS row_count, count(*) FILTER (WHERE _batch IS NULL) AS null_batch_rows,
+       count(DISTINCT _batch) > 1 AS prune_due
+FROM timeoff_stage WHERE feed IN ('rolling', 'full') GROUP BY feed
+UNION ALL
+SELECT 'device_status_log', CAST(NULL AS VARCHAR), count(DISTINCT _batch), max(_batch), count(*),
+       count(*) FILTER (WHERE _batch IS NULL), count(DISTINCT _batch) > 1
+FROM device_status_log
+"""
+
+LOAD_FRESHNESS_SQL = """
+SELECT 'profile_log' AS table_name, max(_synced) AS last_synced, count(*) AS row_count FROM profile_log
+UNION ALL SELECT 'group_log', max(_synced), count(*) FROM group_log
+UNION ALL SELECT 'timeoff_stage', max(_synced), count(*) FROM timeoff_stage
+UNION ALL SELECT 'timeoff_events', max(_synced), count(*) FROM timeoff_events
+UNION ALL SELECT 'device_status_log', max(_synced), count(*) FROM device_status_log
+"""
