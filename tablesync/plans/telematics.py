@@ -189,3 +189,8 @@ SELECT rule.id AS rule_id, CAST(timezone('UTC', dateTime) AS DATE) AS day, count
              WHEN 'VARCHAR' THEN json_extract_string(driver, '$') END) END) AS drivers
 FROM fleet_feed WHERE entity = 'ExceptionEvent' GROUP BY ALL
 """
+
+ALL_RULE_EVENTS_SQL = f"""
+SELECT id, dateTime, rule.id AS rule_id, json_extract_string(driver, '$.id') AS driver_id FROM fleet_feed
+WHERE entity = 'ExceptionEvent' AND rule.id IN ({_RULES}) AND {_KNOWN}
+"""

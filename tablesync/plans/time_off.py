@@ -371,3 +371,7 @@ UNION ALL SELECT 'timeoff_stage', max(_synced), count(*) FROM timeoff_stage
 UNION ALL SELECT 'timeoff_events', max(_synced), count(*) FROM timeoff_events
 UNION ALL SELECT 'device_status_log', max(_synced), count(*) FROM device_status_log
 """
+
+LOAD_COUNTS_SQL = """
+SELECT feed, _batch, count(*) AS row_count, max(_synced) AS last_synced FROM timeoff_stage GROUP BY feed, _batch
+"""

@@ -21,19 +21,43 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from tablesync.operators import latest_batch, latest_batch_per_feed, latest_per_key, mirror_actions
 from tablesync.plans import devices, duty_logs, profiles, telematics, time_off
 from tablesync.session import new_work_dir, read_table
 from tablesync.streaming.state import VersionedTable
 
+
+
+def _schema(*fields: tuple[str, DataType]) -> StructType:
+    return StructType([StructField(name, t) for name, t in fields])
+
+
+_S, _L, _D, _B = StringType(), LongType(), DoubleType(), BooleanType()
+
 # Column layout of time-off staging as the loader lands it.
-TIMEOFF_STAGE_SCHEMA = StructType.fromDDL(
-    "feed string, _batch bigint, _index bigint, _synced timestamp_ntz, legal_first_name string, "
-    "approved boolean, guid string, date_updated string, job_title string, last_name string, "
-    "days_off double, units string, record_id string, type string, employee_notes string, "
-    "date_submitted string, manager_notes string, leave_start date, leave_end date"
+TIMEOFF_STAGE_SCHEMA = _schema(
+    ("feed", _S), ("_batch", _L), ("_index", _L), ("_synced", TimestampNTZType()), ("legal_first_name", _S),
+    ("approved", _B), ("guid", _S), ("date_updated", _S), ("job_title", _S), ("last_name", _S),
+    ("days_off", _D), ("units", _S), ("record_id", _S), ("type", _S), ("employee_notes", _S),
+    ("date_submitted", _S), ("manager_notes", _S), ("leave_start", DateType()), ("leave_end", DateType()),
+)
+# Rows of the mirrored device location table.
+LOCATION_SCHEMA = _schema(
+    ("device_id", _S), ("latitude", _D), ("longitude", _D), ("is_communicating", _B), ("speed", _D),
+    ("device_name", _S),
 )
 
 
@@ -203,9 +227,9 @@ def refresh_time_off_job(
     return _start(stream.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
-_POSITION_SCHEMA = StructType.fromDDL(
-    "kind string, device_id string, _batch bigint, _index bigint, latitude double, longitude double, "
-    "is_communicating boolean, speed double, dateTime timestamp, name string"
+_POSITION_SCHEMA = _schema(
+    ("kind", _S), ("device_id", _S), ("_batch", _L), ("_index", _L), ("latitude", _D), ("longitude", _D),
+    ("is_communicating", _B), ("speed", _D), ("dateTime", TimestampType()), ("name", _S),
 )
 
 
@@ -252,9 +276,7 @@ def device_mirror_job(
         )
         name_rows = current.where(F.col("kind") == "device").select("device_id", F.col("name").alias("device_name"))
         mirrored = rows.join(name_rows, on="device_id", how="left").select(*devices.LOCATION_COLUMNS)
-        old = table.read(StructType.fromDDL(
-            "device_id string, latitude double, longitude double, is_communicating boolean, speed double, device_name string"
-        ), before=batch_id)
+        old = table.read(LOCATION_SCHEMA, before=batch_id)
         table.write(mirrored, batch_id)
         actions.write(mirror_actions(old, mirrored, "device_id"), batch_id)
 
@@ -344,9 +366,7 @@ def stream_device_mirror(spark: SparkSession, root: str) -> DataFrame:
         file_stream(spark, root, _glob("device_status_log")), file_stream(spark, root, _glob("fleet_feed"))
     )
     run_to_end(device_mirror_job(events, f"{work}/locations", f"{work}/state", f"{work}/checkpoint"))
-    return read_versioned(spark, f"{work}/locations", StructType.fromDDL(
-        "device_id string, latitude double, longitude double, is_communicating boolean, speed double, device_name string"
-    ))
+    return read_versioned(spark, f"{work}/locations", LOCATION_SCHEMA)
 
 
 def stream_duty_log_projection(spark: SparkSession, root: str) -> DataFrame:
