@@ -472,3 +472,25 @@ FROM contact_people,
      range(CASE WHEN json_valid(family_info) AND json_type(family_info) = 'ARRAY'
                 THEN CAST(json_array_length(family_info) AS BIGINT) ELSE 0 END) AS t(i)
 """
+
+
+# ---------------------------------------------------------------------------
+# Runs
+
+
+def run_contact_sync_plan(spark: SparkSession, people_path: str, pages_path: str, out_root: str) -> DataFrame:
+    """Write the plan, then one request body per chunk in sending order (deletes, updates, creates).
+
+    Returns the outbox (one row per chunk). Sending reads the bodies in
+    ``send_order`` and ``batch_no`` order.
+    """
+    from tablesync.sources.files import write_json
+    from tablesync.sources.tables import overwrite_table
+
+    people = spark.read.parquet(people_path)
+    plan = plan_sync(desired_contacts(people), existing_entries(spark.read.parquet(pages_path)), _inactive(people))
+    root = out_root.rstrip("/")
+    overwrite_table(plan, f"{root}/plan")
+    chunked = chunk_plan(spark.read.parquet(f"{root}/plan"))
+    write_json(request_bodies(chunked, bodies(people)).orderBy("send_order", "batch_no"), f"{root}/requests")
+    return outbox(chunked)

@@ -171,3 +171,25 @@ FROM n FULL OUTER JOIN o ON n.device_id = o.device_id
 LATEST_SNAPSHOT_SQL = _LATEST_BATCH
 
 LATEST_SYNC_ROWS_SQL = "SELECT * FROM device_status_log WHERE _synced = (SELECT max(_synced) FROM device_status_log)"
+
+
+# ---------------------------------------------------------------------------
+# Runs
+
+
+def run_location_sync(
+    spark: SparkSession, status_path: str, feed_path: str, previous_path: str | None, new_path: str
+) -> DataFrame:
+    """Write the location table's next state and return the update/insert/delete actions.
+
+    The new table equals the named latest positions whatever it held before;
+    an empty source empties it.
+    """
+    from tablesync.operators import mirror_sync
+    from tablesync.sources.tables import overwrite_table
+
+    source = named_positions(spark.read.parquet(status_path), spark.read.parquet(feed_path))
+    previous = spark.read.parquet(previous_path) if previous_path else source.limit(0)
+    state, actions = mirror_sync(previous, source, "device_id")
+    overwrite_table(state, new_path)
+    return actions

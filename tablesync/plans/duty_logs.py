@@ -284,3 +284,26 @@ SELECT CAST(row_number() OVER (ORDER BY logs DESC, driver_id) AS INTEGER) AS ran
   WHERE driver_id IS NOT NULL GROUP BY driver_id)
 ORDER BY logs DESC, driver_id LIMIT 10
 """
+
+
+# ---------------------------------------------------------------------------
+# Runs
+
+
+def run_driver_log_refresh(
+    spark: SparkSession, logs_path: str, users_path: str, log_table_path: str, driver_table_path: str,
+    as_of: datetime = DEFAULT_AS_OF, lookback: timedelta = LOG_LOOKBACK, rejects_path: str | None = None,
+) -> None:
+    """Replace the duty-log table and the driver table in one run.
+
+    With ``rejects_path`` rows lacking a required field are kept apart with
+    their reasons and only the others are loaded.
+    """
+    from tablesync.sources.tables import load_with_rejects, overwrite_table
+
+    projected = project_duty_logs(logs_since(spark.read.parquet(logs_path), as_of, lookback))
+    if rejects_path is None:
+        overwrite_table(projected, log_table_path)
+    else:
+        load_with_rejects(validate_duty_logs(projected), log_table_path, rejects_path)
+    overwrite_table(project_drivers(spark.read.parquet(users_path)), driver_table_path)

@@ -208,3 +208,37 @@ SELECT id, count(*) AS versions, count(DISTINCT _synced) AS loads, min(_synced)
 FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _synced DESC NULLS LAST) AS rn FROM profile_log)
 GROUP BY id
 """
+
+
+# ---------------------------------------------------------------------------
+# Runs: write the current table, then prune the change log.
+
+
+def run_profile_refresh(
+    spark: SparkSession, log_path: str, table_path: str, pruned_log_path: str,
+    exclude: Sequence[str] = EXCLUDED_PROFILE_IDS,
+) -> bool:
+    """Write the current profile table (all log columns), then the pruned log.
+
+    The prune is skipped when the log has no winners. Returns whether it ran.
+    """
+    from tablesync.sources.tables import overwrite_table
+
+    log = spark.read.parquet(log_path)
+    overwrite_table(live_profiles(log, exclude), table_path)
+    if log.where(F.col("_synced").isNotNull()).isEmpty():
+        return False
+    overwrite_table(prune_history(log, "id"), pruned_log_path)
+    return True
+
+
+def run_group_refresh(spark: SparkSession, log_path: str, table_path: str, pruned_log_path: str) -> bool:
+    """Write the current group table, then the log pruned below the oldest winning load time."""
+    from tablesync.sources.tables import overwrite_table
+
+    log = spark.read.parquet(log_path)
+    overwrite_table(current_groups(log), table_path)
+    if log.where(F.col("_synced").isNotNull()).isEmpty():
+        return False
+    overwrite_table(prune_history(log, "id"), pruned_log_path)
+    return True

@@ -194,3 +194,20 @@ ALL_RULE_EVENTS_SQL = f"""
 SELECT id, dateTime, rule.id AS rule_id, json_extract_string(driver, '$.id') AS driver_id FROM fleet_feed
 WHERE entity = 'ExceptionEvent' AND rule.id IN ({_RULES}) AND {_KNOWN}
 """
+
+
+# ---------------------------------------------------------------------------
+# Runs
+
+
+def run_telematics_extract(
+    spark: SparkSession, feed_path: str, users_path: str, status: DataFrame, out_root: str, batch: int,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> datetime:
+    """Append the device-status snapshot and each entity feed as one load batch; return the cursor."""
+    from tablesync.operators import latest_batch
+    from tablesync.sources.tables import append_feed_batch
+
+    feeds = telematics_feeds(spark.read.parquet(feed_path), spark.read.parquet(users_path), as_of)
+    tables = {"DeviceStatusInfo": latest_batch(status).drop("_batch", "_index", "_synced"), **feeds}
+    return append_feed_batch(tables, out_root, batch, as_of)

@@ -375,3 +375,31 @@ UNION ALL SELECT 'device_status_log', max(_synced), count(*) FROM device_status_
 LOAD_COUNTS_SQL = """
 SELECT feed, _batch, count(*) AS row_count, max(_synced) AS last_synced FROM timeoff_stage GROUP BY feed, _batch
 """
+
+
+# ---------------------------------------------------------------------------
+# Runs: read the current table and staging, write their next states.
+
+
+def run_time_off_refresh(
+    spark: SparkSession, events_path: str, stage_path: str, new_events_path: str, new_stage_path: str,
+    cutoff: str = SOFT_DELETE_CUTOFF,
+) -> None:
+    """Write the refreshed time-off table, then the pruned staging table.
+
+    Staging is pruned only after the table was written: if the write fails the
+    run stops before pruning, so no load is lost.
+    """
+    from tablesync.sources.tables import overwrite_table
+
+    events = spark.read.parquet(events_path)
+    stage = spark.read.parquet(stage_path)
+    overwrite_table(refresh_time_off_table(events, stage, cutoff), new_events_path)
+    overwrite_table(prune_staging(stage), new_stage_path)
+
+
+def run_submit_date_retype(spark: SparkSession, events_path: str, new_events_path: str) -> None:
+    """Write the table with ``date_submitted`` as DATE (last column); bad text fails the run."""
+    from tablesync.sources.tables import overwrite_table
+
+    overwrite_table(retype_submit_date(spark.read.parquet(events_path)), new_events_path)
