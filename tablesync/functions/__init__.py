@@ -19,7 +19,9 @@ from tablesync.functions.times import (
     local_date,
     local_time_text,
     local_wall,
+    parse_iso_seconds,
     parse_report_time,
+    timestamps_to_iso,
     utc_date,
     utc_wall,
 )
@@ -37,7 +39,9 @@ __all__ = [
     "local_date",
     "local_time_text",
     "local_wall",
+    "parse_iso_seconds",
     "parse_report_time",
+    "timestamps_to_iso",
     "ref_id",
     "utc_date",
     "utc_wall",

@@ -62,3 +62,24 @@ def parse_report_time(text) -> Column:
     c = as_col(text)
     parsed = F.try_to_timestamp(F.upper(c), F.lit(_REPORT_TIME_PATTERN)).cast("timestamp_ntz")
     return F.when(c.rlike(_REPORT_TIME_SHAPE), parsed)
+
+
+def parse_iso_seconds(text) -> Column:
+    """ISO text 'yyyy-MM-ddTHH:mm:ss[.fraction]' to TIMESTAMP_NTZ, dropping the fraction."""
+    return F.to_timestamp_ntz(F.substring_index(as_col(text), ".", 1), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
+
+
+def timestamps_to_iso(df):
+    """Convert every timestamp in ``df`` to ISO UTC text, inside structs and arrays too."""
+    from pyspark.sql.types import ArrayType, StructType, TimestampType
+
+    def convert(c: Column, t) -> Column:
+        if isinstance(t, TimestampType):
+            return iso_utc_text(c)
+        if isinstance(t, StructType):
+            return F.struct(*[convert(c.getField(f.name), f.dataType).alias(f.name) for f in t.fields])
+        if isinstance(t, ArrayType):
+            return F.transform(c, lambda x: convert(x, t.elementType))
+        return c
+
+    return df.select(*[convert(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in df.schema.fields])

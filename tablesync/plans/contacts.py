@@ -494,3 +494,72 @@ def run_contact_sync_plan(spark: SparkSession, people_path: str, pages_path: str
     chunked = chunk_plan(spark.read.parquet(f"{root}/plan"))
     write_json(request_bodies(chunked, bodies(people)).orderBy("send_order", "batch_no"), f"{root}/requests")
     return outbox(chunked)
+
+
+def nested_contact_body(organization: str = DEFAULT_ORGANIZATION) -> Column:
+    """Nested directory contact for a desired contact built from a current HR profile.
+
+    Given name is the preferred name, else the first name; the organization
+    always carries the job title and the main work location; the mobile phone
+    is listed for active people even when empty; executive contacts add home
+    phone, birthday, personal email, the home address and the emergency contact
+    as a relation when one is named.
+    """
+    executive = F.col("contact_type") == F.lit("executive")
+    label = F.when(executive, F.lit(LIST_LABELS["executive"])).otherwise(F.lit(LIST_LABELS["standard"]))
+    given = first_non_empty("preferred_name", "first_name")
+    phones = F.coalesce(
+        _items(
+            (F.col("active_employee"), F.struct(F.col("mobile_phone").alias("value"), F.lit("mobile").alias("type"))),
+            (_non_empty(F.col("office_direct_dial")), F.struct(F.col("office_direct_dial").alias("value"), F.lit("work").alias("type"))),
+            (executive & _non_empty(F.col("home_phone")), F.struct(F.col("home_phone").alias("value"), F.lit("home").alias("type"))),
+        ),
+        F.array().cast("array<struct<value:string,type:string>>"),
+    )
+    emails = _items(
+        (F.lit(True), F.struct(F.col("email").alias("value"), F.lit("work").alias("type"))),
+        (executive & _non_empty(F.col("personal_email")), F.struct(F.col("personal_email").alias("value"), F.lit("home").alias("type"))),
+    )
+    address = F.struct(
+        F.concat_ws(" ", "home_address_1", "home_address_2").alias("streetAddress"), F.col("home_city").alias("city"),
+        F.col("home_state_id").alias("region"), F.col("home_zip").alias("postalCode"),
+        F.col("home_country_id").alias("countryCode"), F.lit("home").alias("type"),
+    )
+    birthday = F.struct(
+        F.struct(F.year("dob").alias("year"), F.month("dob").alias("month"), F.dayofmonth("dob").alias("day")).alias("date")
+    )
+    relation = F.struct(F.col("emergency_contact").alias("person"), F.col("emergency_contact_relationship").alias("type"))
+    return F.struct(
+        F.array(F.struct(
+            given.alias("givenName"), F.col("last_name").alias("familyName"),
+            F.concat_ws(" ", given, F.col("last_name")).alias("displayName"),
+        )).alias("names"),
+        emails.alias("emailAddresses"),
+        F.array(F.struct(
+            F.lit(organization).alias("name"), F.col("job_title").alias("title"), F.col("work_location").alias("location"),
+        )).alias("organizations"),
+        phones.alias("phoneNumbers"),
+        F.array(F.struct(F.struct(label.alias("contactGroupResourceName")).alias("contactGroupMembership"))).alias("memberships"),
+        F.array_compact(F.array(
+            F.when(F.col("work_location").isNotNull(), F.struct(F.lit("Work Location").alias("key"), F.col("work_location").alias("value"))),
+            F.struct(F.lit(EXTERNAL_ID_KEY).alias("key"), F.col("external_id").alias("value")),
+        )).alias("userDefined"),
+        F.when(executive, F.array(address)).alias("addresses"),
+        F.when(executive & F.col("dob").isNotNull(), F.array(birthday)).alias("birthdays"),
+        F.when(executive & _non_empty(F.col("emergency_contact")), F.array(relation)).alias("relations"),
+    )
+
+
+def nested_bodies(profile_log: DataFrame, group_log: DataFrame, organization: str = DEFAULT_ORGANIZATION) -> DataFrame:
+    """Every desired contact of the current HR profiles with its nested body."""
+    profiles = live_profiles(profile_log)
+    main = work_locations(profiles, group_log).where(F.col("is_main")).select(
+        F.col("profile_id").alias("id"), F.col("location_title").alias("work_location")
+    )
+    status = F.when(F.col("user_status") == "active", F.lit(True)).when(F.col("user_status") == "inactive", F.lit(False))
+    people = profiles.withColumn("active_employee", status).join(main, on="id", how="left")
+    people = people.withColumn("job_title", F.get_json_object("team_positions", "$[0].title"))
+    desired = desired_contacts(people)
+    return desired.select("id", "external_id", "contact_type", nested_contact_body(organization).alias("person")).withColumn(
+        "body", F.to_json("person")
+    )

@@ -57,6 +57,11 @@ def logs_since(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF, lookback: timed
     return logs.where(F.col("dateTime") >= F.lit(as_of - lookback))
 
 
+def filter_event_type(logs: DataFrame, value: int = 1) -> DataFrame:
+    """Keep logs of one event type; a missing type is dropped."""
+    return logs.where(F.col("eventType") == F.lit(value))
+
+
 def validate_duty_logs(projected: DataFrame) -> DataFrame:
     """Add ``reasons`` (required fields that are NULL, in order) and ``rejected``."""
     reasons = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_FIELDS]))
@@ -293,15 +298,20 @@ ORDER BY logs DESC, driver_id LIMIT 10
 def run_driver_log_refresh(
     spark: SparkSession, logs_path: str, users_path: str, log_table_path: str, driver_table_path: str,
     as_of: datetime = DEFAULT_AS_OF, lookback: timedelta = LOG_LOOKBACK, rejects_path: str | None = None,
+    event_type: int | None = None,
 ) -> None:
     """Replace the duty-log table and the driver table in one run.
 
     With ``rejects_path`` rows lacking a required field are kept apart with
-    their reasons and only the others are loaded.
+    their reasons and only the others are loaded; ``event_type`` keeps only
+    logs of that type (the variant of the refresh that loads type 1 only).
     """
     from tablesync.sources.tables import load_with_rejects, overwrite_table
 
-    projected = project_duty_logs(logs_since(spark.read.parquet(logs_path), as_of, lookback))
+    logs = logs_since(spark.read.parquet(logs_path), as_of, lookback)
+    if event_type is not None:
+        logs = filter_event_type(logs, event_type)
+    projected = project_duty_logs(logs)
     if rejects_path is None:
         overwrite_table(projected, log_table_path)
     else:

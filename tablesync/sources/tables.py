@@ -94,3 +94,76 @@ def drain_staging(staging: DataFrame, target_path: str, emptied_staging_path: st
     overwrite_table(staging, target_path)
     overwrite_table(staging.limit(0), emptied_staging_path)
     return True
+
+
+def read_source_table(
+    spark: SparkSession,
+    name_or_query: str,
+    jdbc_url: str | None = None,
+    properties: Mapping[str, str] | None = None,
+    partition_column: str | None = None,
+    bounds: tuple[int, int] | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Scan a table, view or query result with its column names.
+
+    Without ``jdbc_url`` this is a catalog table or view. With it, the table
+    (or a parenthesised query) is read over JDBC; give a numeric
+    ``partition_column`` with ``bounds`` and ``partitions`` to read it in
+    parallel ranges instead of through one connection.
+    """
+    if jdbc_url is None:
+        return spark.table(name_or_query)
+    props = dict(properties or {})
+    if partition_column is not None and bounds is not None and partitions:
+        return spark.read.jdbc(
+            jdbc_url, name_or_query, column=partition_column, lowerBound=bounds[0], upperBound=bounds[1],
+            numPartitions=partitions, properties=props,
+        )
+    return spark.read.jdbc(jdbc_url, name_or_query, properties=props)
+
+
+def overwrite_jdbc_table(df: DataFrame, jdbc_url: str, table: str, properties: Mapping[str, str] | None = None) -> None:
+    """Replace a JDBC table's rows (truncate, keep its definition), inserting in batches."""
+    df.write.mode("overwrite").option("truncate", "true").jdbc(jdbc_url, table, properties=dict(properties or {}))
+
+
+def copy_table(spark: SparkSession, src: str, dst: str) -> None:
+    """Independent physical copy of a Parquet table."""
+    spark.read.parquet(src).write.mode("overwrite").parquet(dst)
+
+
+def read_entity_feed(spark: SparkSession, root: str, entity: str, schema) -> DataFrame:
+    """Landed JSON records of one telematics entity type (``<root>/<entity>``) with a fixed schema."""
+    return spark.read.schema(schema).json(f"{root.rstrip('/')}/{entity}")
+
+
+def read_paged_records(
+    pages: DataFrame,
+    group_cols: list[str],
+    page_col: str,
+    records_col: str,
+    page_size: int | None = None,
+    max_pages: int | None = None,
+) -> DataFrame:
+    """Concatenate the record arrays of numbered response pages, stopping where paging stops.
+
+    Per group (one paged listing), paging ends at the first page that lacks
+    the records key (NULL records) or, with ``page_size``, holds fewer
+    records; that short page's records still count. ``max_pages`` caps the
+    pages read, as the extract's request limit does. Returns one row per
+    record with its page and position.
+    """
+    records = F.col(records_col)
+    ends = records.isNull()
+    if page_size is not None:
+        ends = ends | (F.size(records) < F.lit(page_size))
+    stop = pages.where(ends).groupBy(*group_cols).agg(
+        F.min(F.when(records.isNull(), F.col(page_col) - 1).otherwise(F.col(page_col))).alias("_last_page")
+    )
+    bounded = pages.join(stop, on=group_cols, how="left").where(
+        F.col("_last_page").isNull() | (F.col(page_col) <= F.col("_last_page"))
+    )
+    if max_pages is not None:
+        bounded = bounded.where(F.col(page_col) <= F.lit(max_pages))
+    return bounded.select(*group_cols, page_col, F.posexplode(records_col).alias("_pos", "record"))
