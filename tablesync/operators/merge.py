@@ -70,13 +70,15 @@ def delete_missing(target: DataFrame, source_keys: DataFrame, key: str) -> DataF
     An empty source deletes every row; a NULL among the source keys deletes
     nothing (``NOT IN`` is never true); otherwise rows whose key is NULL or found
     in the source stay. Planned as a left join to the distinct source keys plus
-    a one-row aggregate instead of a null-aware nested loop.
+    two scalar subqueries (row count, NULL count) instead of a null-aware
+    nested-loop join.
     """
     keys = source_keys.select(F.col(key).alias("_k"))
-    stats = keys.agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_k").isNull()).alias("_nulls"))
+    n = keys.agg(F.count(F.lit(1))).scalar()
+    nulls = keys.agg(F.count_if(F.col("_k").isNull())).scalar()
     found = keys.where(F.col("_k").isNotNull()).distinct().withColumn("_found", F.lit(True))
-    j = target.join(found, target[key] == found["_k"], "left").crossJoin(F.broadcast(stats))
-    keep = (F.col("_n") > 0) & ((F.col("_nulls") > 0) | F.col(key).isNull() | F.col("_found").isNotNull())
+    j = target.join(found, target[key] == found["_k"], "left")
+    keep = (n > 0) & ((nulls > 0) | F.col(key).isNull() | F.col("_found").isNotNull())
     return j.where(keep).select(*target.columns)
 
 

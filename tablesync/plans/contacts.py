@@ -563,3 +563,8 @@ def nested_bodies(profile_log: DataFrame, group_log: DataFrame, organization: st
     return desired.select("id", "external_id", "contact_type", nested_contact_body(organization).alias("person")).withColumn(
         "body", F.to_json("person")
     )
+
+
+def contact_bodies_nested(spark: SparkSession, root: str) -> DataFrame:
+    """Nested directory contact of every desired contact of the current HR profiles."""
+    return nested_bodies(read_table(spark, root, "profile_log"), read_table(spark, root, "group_log"))

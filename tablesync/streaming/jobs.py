@@ -228,7 +228,8 @@ def refresh_time_off_job(
 
 
 _POSITION_SCHEMA = _schema(
-    ("kind", _S), ("device_id", _S), ("_batch", _L), ("_index", _L), ("latitude", _D), ("longitude", _D),
+    ("kind", _S), ("device_id", _S), ("_batch", _L), ("_index", _L), ("_synced", TimestampNTZType()),
+    ("latitude", _D), ("longitude", _D),
     ("is_communicating", _B), ("speed", _D), ("dateTime", TimestampType()), ("name", _S),
 )
 
@@ -236,13 +237,14 @@ _POSITION_SCHEMA = _schema(
 def device_events(status_stream: DataFrame, feed_stream: DataFrame) -> DataFrame:
     """One stream of status rows and Device records in a shared layout."""
     status = status_stream.select(
-        F.lit("status").alias("kind"), F.col("device.id").alias("device_id"), "_batch", "_index", "latitude",
+        F.lit("status").alias("kind"), F.col("device.id").alias("device_id"), "_batch", "_index", "_synced", "latitude",
         "longitude", F.col("isDeviceCommunicating").alias("is_communicating"), "speed",
         F.lit(None).cast("timestamp").alias("dateTime"), F.lit(None).cast("string").alias("name"),
     )
     names = feed_stream.where(F.col("entity") == F.lit("Device")).select(
         F.lit("device").alias("kind"), F.col("id").alias("device_id"), F.lit(None).cast("bigint").alias("_batch"),
-        F.lit(None).cast("bigint").alias("_index"), F.lit(None).cast("double").alias("latitude"),
+        F.lit(None).cast("bigint").alias("_index"), F.lit(None).cast("timestamp_ntz").alias("_synced"),
+        F.lit(None).cast("double").alias("latitude"),
         F.lit(None).cast("double").alias("longitude"), F.lit(None).cast("boolean").alias("is_communicating"),
         F.lit(None).cast("double").alias("speed"), "dateTime", "name",
     )
@@ -272,7 +274,7 @@ def device_mirror_job(
         state.write(positions.unionByName(names.select(*_POSITION_SCHEMA.fieldNames())), batch_id)
         current = state.read(_POSITION_SCHEMA, before=batch_id + 1)
         rows = latest_per_key(
-            current.where((F.col("kind") == "status") & F.col("device_id").isNotNull()), ["device_id"], ["_index"]
+            current.where((F.col("kind") == "status") & F.col("device_id").isNotNull()), ["device_id"], ["_index", "_synced"]
         )
         name_rows = current.where(F.col("kind") == "device").select("device_id", F.col("name").alias("device_name"))
         mirrored = rows.join(name_rows, on="device_id", how="left").select(*devices.LOCATION_COLUMNS)
