@@ -20,10 +20,14 @@ def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def _lead(c: Column) -> Column:
+    return F.ltrim(c)
+
+
 def is_json_object(text) -> Column:
-    """True when the text parses as a JSON object; NULL/false otherwise."""
-    v = F.try_parse_json(as_col(text))
-    return F.coalesce(_kind(v).startswith("OBJECT"), F.lit(False))
+    """True when the text is a JSON object; false otherwise (NULL included)."""
+    c = as_col(text)
+    return F.coalesce(_lead(c).startswith("{") & F.json_object_keys(c).isNotNull(), F.lit(False))
 
 
 def ref_id(text) -> Column:
@@ -31,25 +35,28 @@ def ref_id(text) -> Column:
 
     The text of the ``id`` member when the value is a JSON object (NULL when the
     member is absent or null), the string itself when the value is a JSON
-    string, NULL for NULL or anything else.
+    string, NULL for NULL or anything else. Uses the streaming JSON path
+    reader, which is cheaper than building a VARIANT for every row of the
+    largest tables; a bare string is read by wrapping it as a member.
     """
-    v = F.try_parse_json(as_col(text))
-    kind = _kind(v)
-    return (
-        F.when(kind.startswith("OBJECT"), F.try_variant_get(v, "$.id", "string"))
-        .when(kind == F.lit("STRING"), F.try_variant_get(v, "$", "string"))
+    c = as_col(text)
+    lead = _lead(c)
+    as_member = F.concat(F.lit('{"v":'), c, F.lit("}"))
+    return F.when(lead.startswith("{"), F.get_json_object(c, "$.id")).when(
+        lead.startswith('"'), F.get_json_object(as_member, "$.v")
     )
 
 
 def is_known_reference(text, sentinel: str = UNKNOWN_DRIVER_ID) -> Column:
     """A reference that is a JSON object whose id is not the sentinel.
 
-    An object without an id passes; bare strings and NULL fail.
+    An object without an id passes; bare strings and NULL fail. The object
+    check (listing its keys) runs only when no id was found.
     """
-    v = F.try_parse_json(as_col(text))
-    obj = F.coalesce(_kind(v).startswith("OBJECT"), F.lit(False))
-    rid = F.try_variant_get(v, "$.id", "string")
-    return obj & ~F.coalesce(rid == F.lit(sentinel), F.lit(False))
+    c = as_col(text)
+    rid = F.get_json_object(c, "$.id")
+    is_object = _lead(c).startswith("{") & (rid.isNotNull() | F.json_object_keys(c).isNotNull())
+    return F.coalesce(is_object & ~F.coalesce(rid == F.lit(sentinel), F.lit(False)), F.lit(False))
 
 
 def json_member(text, name: str, data_type: str = "string") -> Column:

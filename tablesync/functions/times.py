@@ -31,14 +31,26 @@ def utc_wall(ts) -> Column:
     return local_wall(ts, "UTC")
 
 
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def _epoch_day(micros: Column) -> Column:
+    return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(_MICROS_PER_DAY))) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
 def utc_date(ts) -> Column:
-    """Calendar date of an instant in UTC."""
-    return F.to_date(utc_wall(ts))
+    """Calendar date of an instant in UTC (integer arithmetic, independent of the session time zone)."""
+    return _epoch_day(F.unix_micros(as_col(ts)))
 
 
 def local_date(ts, tz: str = FLEET_TIME_ZONE) -> Column:
-    """Calendar date of an instant in time zone ``tz``."""
-    return F.to_date(local_wall(ts, tz))
+    """Calendar date of an instant in time zone ``tz`` (daylight saving applied).
+
+    ``from_utc_timestamp`` shifts the instant by the zone's offset at that
+    instant, so the shifted value's UTC day is the local day; this does not
+    depend on the session time zone.
+    """
+    return _epoch_day(F.unix_micros(F.from_utc_timestamp(as_col(ts), tz)))
 
 
 def local_time_text(ts, tz: str = FLEET_TIME_ZONE) -> Column:

@@ -87,34 +87,53 @@ def project_drivers(users: DataFrame) -> DataFrame:
 def daily_log_counts(logs: DataFrame, tz: str = FLEET_TIME_ZONE) -> DataFrame:
     """Distinct log versions (and drive-status ones) per driver and local day.
 
-    First reduces to one row per (driver, day, log id, version), then counts;
-    both steps aggregate map-side, so a pool account holding a large share of
-    the logs is combined before the shuffle.
+    Copies of a log version are identical, so versions are first reduced per
+    raw driver text and day; the JSON reference is parsed only once per
+    (text, day) group and the counts are then summed per driver id. Every step
+    aggregates map-side, so a pool account holding a large share of the logs
+    is combined before the shuffle.
     """
     base = logs.select(
-        ref_id("driver").alias("driver_id"),
-        local_date("dateTime", tz).alias("local_date"),
-        "id",
-        "version",
+        "driver", local_date("dateTime", tz).alias("local_date"), "id", "version",
         F.coalesce(F.col("status") == F.lit("D"), F.lit(False)).alias("_drive"),
-    ).where(F.col("driver_id").isNotNull())
-    versions = base.groupBy("driver_id", "local_date", "id", "version").agg(F.max("_drive").alias("_drive"))
-    return versions.groupBy("driver_id", "local_date").agg(
+    ).where(F.col("driver").isNotNull())
+    versions = base.groupBy("driver", "local_date", "id", "version").agg(F.max("_drive").alias("_drive"))
+    per_text = versions.groupBy("driver", "local_date").agg(
         F.count(F.lit(1)).alias("logs"), F.count_if(F.col("_drive")).alias("drive_logs")
     )
+    return (
+        per_text.withColumn("driver_id", ref_id("driver"))
+        .where(F.col("driver_id").isNotNull())
+        .groupBy("driver_id", "local_date")
+        .agg(F.sum("logs").alias("logs"), F.sum("drive_logs").alias("drive_logs"))
+    )
 
 
 def last_duty_status(logs: DataFrame) -> DataFrame:
-    """Each driver's latest log (ties: greatest log id, then version)."""
-    base = with_driver_id(logs).where(F.col("driver_id").isNotNull())
-    latest = latest_per_key(
-        base.select("driver_id", F.col("id").alias("log_id"), "dateTime", "status", "state", "version"),
-        ["driver_id"],
-        ["dateTime", "log_id", "version"],
-    )
+    """Each driver's latest log (ties: greatest log id, then version).
+
+    The latest log is picked per raw driver text first, so the JSON reference
+    is parsed once per text, then once more per driver id.
+    """
+    order = ["dateTime", "log_id", "version"]
+    cols = ["driver", F.col("id").alias("log_id"), "dateTime", "status", "state", "version"]
+    per_text = latest_per_key(logs.where(F.col("driver").isNotNull()).select(*cols), ["driver"], order)
+    with_id = per_text.withColumn("driver_id", ref_id("driver")).where(F.col("driver_id").isNotNull())
+    latest = latest_per_key(with_id.drop("driver"), ["driver_id"], order)
     return latest.select("driver_id", "log_id", "dateTime", "status", "state")
 
 
+def _rows_per_driver(logs: DataFrame) -> DataFrame:
+    """Log rows per driver id, counted per raw driver text first (one JSON parse per text)."""
+    per_text = logs.where(F.col("driver").isNotNull()).groupBy("driver").agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        per_text.withColumn("driver_id", ref_id("driver"))
+        .where(F.col("driver_id").isNotNull())
+        .groupBy("driver_id")
+        .agg(F.sum("_n").alias("logs"))
+    )
+
+
 def repeated_logs(logs: DataFrame) -> DataFrame:
     """(id, version) pairs landed more than once, and whether all copies are identical.
 
@@ -135,19 +154,18 @@ def orphan_drivers(logs: DataFrame, users: DataFrame) -> DataFrame:
 
     Counts are aggregated before the anti join, so the join sees one row per driver.
     """
-    counts = with_driver_id(logs).where(F.col("driver_id").isNotNull()).groupBy("driver_id").agg(
-        F.count(F.lit(1)).alias("logs")
-    )
     known = users.select(F.col("id").alias("driver_id"))
-    return counts.join(known, on="driver_id", how="left_anti")
+    return _rows_per_driver(logs).join(known, on="driver_id", how="left_anti")
 
 
 def distinct_drivers_per_day(logs: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct drivers per UTC day (HyperLogLog++ sketches, merged map-side)."""
-    return (
-        logs.select(utc_date("dateTime").alias("day"), ref_id("driver").alias("driver_id"))
-        .groupBy("day")
-        .agg(F.approx_count_distinct("driver_id", relative_error).cast("double").alias("drivers"))
+    """Approximate distinct drivers per UTC day (HyperLogLog++ sketches, merged map-side).
+
+    Raw driver texts are reduced per day first, so each text is parsed once per day.
+    """
+    per_text = logs.select(utc_date("dateTime").alias("day"), "driver").distinct()
+    return per_text.groupBy("day").agg(
+        F.approx_count_distinct(ref_id("driver"), relative_error).cast("double").alias("drivers")
     )
 
 
@@ -157,11 +175,9 @@ def top_drivers(logs: DataFrame, k: int = 10) -> DataFrame:
     Per-driver counts are exact (partial aggregation makes the skewed pool
     account cheap) and the top ``k`` is a bounded take-ordered step.
     """
-    counts = with_driver_id(logs).where(F.col("driver_id").isNotNull()).groupBy("driver_id").agg(
-        F.count(F.lit(1)).cast("double").alias("logs")
-    )
+    counts = _rows_per_driver(logs).withColumn("logs", F.col("logs").cast("double"))
     top = counts.orderBy(F.col("logs").desc(), F.col("driver_id").asc()).limit(k)
-    # The window runs over the k rows of the top list only.
+    # The ranking window runs over the k rows of the top list only.
     rank = F.row_number().over(Window.orderBy(F.col("logs").desc(), F.col("driver_id").asc()))
     return top.select(rank.cast("int").alias("rank"), "driver_id", "logs")
 

@@ -159,3 +159,39 @@ def test_approx_distinct_within_tolerance(spark, sf001):
     assert approx.keys() == exact.keys()
     for day, n in exact.items():
         assert abs(approx[day] - n) <= 0.05 * n
+
+
+def test_dates_and_local_time_across_daylight_saving(spark):
+    import datetime as dt
+
+    from tablesync.functions import local_date, local_time_text, utc_date
+
+    utc = dt.timezone.utc
+    instants = [
+        dt.datetime(2024, 3, 10, 6, 59, 59, tzinfo=utc),   # 01:59:59 EST, before spring forward
+        dt.datetime(2024, 3, 10, 7, 0, 0, tzinfo=utc),     # 03:00:00 EDT
+        dt.datetime(2024, 11, 3, 5, 30, 0, tzinfo=utc),    # 01:30 EDT, first pass of the repeated hour
+        dt.datetime(2024, 11, 3, 6, 30, 0, tzinfo=utc),    # 01:30 EST, second pass
+        dt.datetime(2024, 12, 31, 4, 59, 0, tzinfo=utc),   # still Dec 30 in Toronto
+    ]
+    expected = [
+        ("2024-03-10 01:59:59 AM", "2024-03-10", "2024-03-10"),
+        ("2024-03-10 03:00:00 AM", "2024-03-10", "2024-03-10"),
+        ("2024-11-03 01:30:00 AM", "2024-11-03", "2024-11-03"),
+        ("2024-11-03 01:30:00 AM", "2024-11-03", "2024-11-03"),
+        ("2024-12-30 11:59:00 PM", "2024-12-30", "2024-12-31"),
+    ]
+    df = spark.createDataFrame([(t,) for t in instants], "ts timestamp")
+    for zone in ("UTC", "Asia/Tokyo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            rows = df.select(
+                local_time_text("ts", "America/Toronto"), local_date("ts", "America/Toronto").cast("string"),
+                utc_date("ts").cast("string"),
+            ).collect()
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        dates = [(r[1], r[2]) for r in rows]
+        assert dates == [(e[1], e[2]) for e in expected]
+        if zone == "UTC":
+            assert [r[0] for r in rows] == [e[0] for e in expected]
