@@ -6,6 +6,7 @@ from tablesync.functions.json_refs import (
     json_member,
     json_object_state,
     ref_id,
+    with_ref_ids,
 )
 from tablesync.functions.keys import (
     base_key,
@@ -46,4 +47,5 @@ __all__ = [
     "utc_date",
     "utc_wall",
     "variant_key",
+    "with_ref_ids",
 ]

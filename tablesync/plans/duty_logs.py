@@ -13,7 +13,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablesync.functions import local_date, local_time_text, ref_id, utc_date
+from tablesync.functions import local_date, local_time_text, ref_id, utc_date, with_ref_ids
 from tablesync.functions.times import FLEET_TIME_ZONE
 from tablesync.operators import latest_per_key
 from tablesync.session import read_table
@@ -39,14 +39,23 @@ def with_driver_id(logs: DataFrame) -> DataFrame:
     return logs.withColumn("driver_id", ref_id("driver"))
 
 
-def project_duty_logs(logs: DataFrame, tz: str = FLEET_TIME_ZONE) -> DataFrame:
-    """Flatten logs: driver and device ids, UTC and local time, copied fields."""
+def project_duty_logs(logs: DataFrame, tz: str = FLEET_TIME_ZONE, parse_once: bool = False) -> DataFrame:
+    """Flatten logs: driver and device ids, UTC and local time, copied fields.
+
+    With ``parse_once`` (batch only) each distinct driver and device text is
+    parsed once and looked up, see :func:`tablesync.functions.with_ref_ids`.
+    """
+    if parse_once:
+        logs = with_ref_ids(logs, {"_driver_id": "driver", "_device_id": "device"})
+        driver_id, device_id = F.col("_driver_id"), F.col("_device_id")
+    else:
+        driver_id, device_id = ref_id("driver"), ref_id("device")
     return logs.select(
-        ref_id("driver").alias("driver_id"),
+        driver_id.alias("driver_id"),
         F.col("id").alias("log_id"),
         local_time_text("dateTime", tz).alias("log_datetime_local"),
         F.col("dateTime").alias("log_datetime_utc"),
-        ref_id("device").alias("device_id"),
+        device_id.alias("device_id"),
         F.col("status").alias("device_status"),
         *[F.col(f).alias(f"log_{f}") for f in COPIED_FIELDS],
     )
@@ -192,12 +201,12 @@ def _logs(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_driver_logs(spark: SparkSession, root: str) -> DataFrame:
     """Duty-log table: the last four days of logs, flattened."""
-    return project_duty_logs(logs_since(_logs(spark, root)))
+    return project_duty_logs(logs_since(_logs(spark, root)), parse_once=True)
 
 
 def validate_duty_log_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The windowed duty-log rows with reject flags and reasons."""
-    return validate_duty_logs(project_duty_logs(logs_since(_logs(spark, root))))
+    return validate_duty_logs(project_duty_logs(logs_since(_logs(spark, root)), parse_once=True))
 
 
 def refresh_fleet_drivers(spark: SparkSession, root: str) -> DataFrame:
@@ -327,7 +336,7 @@ def run_driver_log_refresh(
     logs = logs_since(spark.read.parquet(logs_path), as_of, lookback)
     if event_type is not None:
         logs = filter_event_type(logs, event_type)
-    projected = project_duty_logs(logs)
+    projected = project_duty_logs(logs, parse_once=True)
     if rejects_path is None:
         overwrite_table(projected, log_table_path)
     else:

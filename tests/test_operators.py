@@ -195,3 +195,16 @@ def test_dates_and_local_time_across_daylight_saving(spark):
         assert dates == [(e[1], e[2]) for e in expected]
         if zone == "UTC":
             assert [r[0] for r in rows] == [e[0] for e in expected]
+
+
+def test_with_ref_ids_lookup_and_per_row_agree(spark):
+    from tablesync.functions import with_ref_ids
+
+    # Made-up raw references, repeated as landed logs repeat them.
+    texts = ['{"id": "b1"}', '"b2"', "{}", None, '{"id": "b1"}', '"b2"', "broken"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, driver string")
+    looked_up = with_ref_ids(df, {"driver_id": "driver"}).orderBy("n").collect()
+    per_row = with_ref_ids(df, {"driver_id": "driver"}, max_distinct=0).orderBy("n").collect()
+    assert [r["driver_id"] for r in looked_up] == [r["driver_id"] for r in per_row] == [
+        "b1", "b2", None, None, "b1", "b2", None
+    ]
