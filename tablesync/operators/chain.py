@@ -38,7 +38,6 @@ def follow_chain(
     """
     g = list(group_cols)
     nodes = pages.select(*g, F.col(token_col).alias("_tok"), F.col(next_col).alias("_next")).dropDuplicates(g + ["_tok"])
-    nodes = cut_lineage(nodes)
 
     # Successor edges: page -> page whose token equals this page's next token.
     src = nodes.alias("a")
@@ -60,10 +59,9 @@ def follow_chain(
         ahead = r.join(j, rcond, "inner").select(
             *[F.col(f"r.{c}") for c in g], F.col("j._dst").alias("_node"), (F.col("r._dist") + step).alias("_dist")
         )
-        reached = cut_lineage(
-            reached.unionByName(ahead).groupBy(*g, "_node").agg(F.min("_dist").alias("_dist"))
-        )
+        reached = reached.unionByName(ahead).groupBy(*g, "_node").agg(F.min("_dist").alias("_dist"))
         if k + 1 < rounds:
+            reached = cut_lineage(reached)
             j1 = jump.alias("j1")
             j2 = jump.alias("j2")
             jcond = [F.col(f"j1.{c}").eqNullSafe(F.col(f"j2.{c}")) for c in g] + [F.col("j1._dst") == F.col("j2._src")]

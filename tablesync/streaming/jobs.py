@@ -198,19 +198,22 @@ def latest_batch_view_job(
     return _start(stream.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
-def refresh_time_off_job(
+def stream_apply_job(
     stream: DataFrame,
     initial_target: DataFrame,
+    refresh: Callable[[DataFrame, DataFrame], DataFrame],
+    prune: Callable[[DataFrame], DataFrame],
     target_path: str,
     staging_path: str,
     checkpoint: str,
-    cutoff: str = time_off.SOFT_DELETE_CUTOFF,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Apply each arriving staging load to the time-off table, then prune staging.
+    """Apply a table refresh to every arriving staging load.
 
     Per trigger: staging = previous pruned staging plus the new rows; the
-    table's next state is written first, pruned staging second.
+    target's next state ``refresh(previous target, staging)`` is written first
+    and ``prune(staging)`` second, each as the trigger's version, so a replayed
+    trigger recomputes and overwrites the same versions.
     """
     spark = stream.sparkSession
     stage_schema = stream.schema
@@ -219,14 +222,39 @@ def refresh_time_off_job(
     def sink(batch: DataFrame, batch_id: int) -> None:
         target = VersionedTable(spark, target_path)
         staging = VersionedTable(spark, staging_path)
-        previous = target.read(target_schema, before=batch_id) if target.latest_version(batch_id) is not None else initial_target
+        if target.latest_version(batch_id) is None:
+            previous = initial_target
+        else:
+            previous = target.read(target_schema, before=batch_id)
         stage = staging.read(stage_schema, before=batch_id).unionByName(batch)
-        target.write(time_off.refresh_time_off_table(previous, stage, cutoff), batch_id)
-        staging.write(time_off.prune_staging(stage), batch_id)
+        target.write(refresh(previous, stage), batch_id)
+        staging.write(prune(stage), batch_id)
 
     return _start(stream.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
+def refresh_time_off_job(
+    stream: DataFrame,
+    initial_target: DataFrame,
+    target_path: str,
+    staging_path: str,
+    checkpoint: str,
+    cutoff: str = time_off.SOFT_DELETE_CUTOFF,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Apply each arriving time-off staging load to the time-off table, then prune staging."""
+    return stream_apply_job(
+        stream,
+        initial_target,
+        lambda target, stage: time_off.refresh_time_off_table(target, stage, cutoff),
+        time_off.prune_staging,
+        target_path,
+        staging_path,
+        checkpoint,
+        available_now,
+    )
+
+
 _POSITION_SCHEMA = _schema(
     ("kind", _S), ("device_id", _S), ("_batch", _L), ("_index", _L), ("_synced", TimestampNTZType()),
     ("latitude", _D), ("longitude", _D),
