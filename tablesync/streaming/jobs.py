@@ -34,7 +34,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tablesync.operators import latest_batch, latest_batch_per_feed, latest_per_key, mirror_actions
+from tablesync.operators import latest_batch, latest_batch_per_feed, latest_per_key, mirror_actions, prune_history
 from tablesync.plans import devices, duty_logs, profiles, telematics, time_off
 from tablesync.session import new_work_dir, read_table
 from tablesync.streaming.state import VersionedTable
@@ -413,3 +413,20 @@ def stream_exception_feed(spark: SparkSession, root: str) -> DataFrame:
     stream = file_stream(spark, root, _glob("fleet_feed"))
     run_to_end(exception_feed_job(stream, f"{work}/table", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/table")
+
+
+def stream_refresh_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The current profile table, refreshed per arriving change-log load with the log pruned after each run."""
+    work = new_work_dir(spark, "stream_refresh_profiles")
+    stream = file_stream(spark, root, _glob("profile_log"))
+    empty = spark.createDataFrame([], stream.schema)
+    run_to_end(stream_apply_job(
+        stream,
+        empty,
+        lambda _previous, log: profiles.live_profiles(log),
+        lambda log: prune_history(log, "id"),
+        f"{work}/table",
+        f"{work}/log",
+        f"{work}/checkpoint",
+    ))
+    return read_versioned(spark, f"{work}/table", stream.schema).select(*profiles.PROFILE_SUMMARY_COLUMNS)

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tablesync.operators import latest_batch, latest_batch_per_feed
+from tablesync.operators import latest_batch, latest_batch_per_feed, prune_history
 from tablesync.plans import devices, duty_logs, profiles, telematics, time_off
 from tablesync.session import read_table
 from tablesync.streaming import jobs
@@ -158,3 +158,20 @@ def test_time_off_stream_applies_loads(spark, sf001, tmp_dir):
     # Staging was pruned to the highest batch of each feed (plus rows without a batch).
     pruned = jobs.read_versioned(spark, staging, jobs.TIMEOFF_STAGE_SCHEMA)
     same_rows(pruned, time_off.prune_staging(stage))
+
+
+def test_profile_refresh_stream_prunes_and_matches_batch(spark, sf001, tmp_dir):
+    log = read_table(spark, sf001, "profile_log")
+    cut = log.agg(F.percentile_approx("_synced", 0.5)).first()[0]
+    newer, older = log.where(F.col("_synced") >= cut), log.where(F.col("_synced") < cut)
+    table, pruned, ckpt = (os.path.join(tmp_dir, n) for n in ("table", "log", "ckpt"))
+    empty = spark.createDataFrame([], log.schema)
+    run_in_two_phases(
+        spark, newer, older,
+        lambda s: jobs.stream_apply_job(
+            s, empty, lambda _p, staged: profiles.live_profiles(staged), lambda staged: prune_history(staged, "id"),
+            table, pruned, ckpt,
+        ),
+        tmp_dir,
+    )
+    same_rows(jobs.read_versioned(spark, table, log.schema), profiles.live_profiles(log))
