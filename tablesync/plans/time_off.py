@@ -403,3 +403,25 @@ def run_submit_date_retype(spark: SparkSession, events_path: str, new_events_pat
     from tablesync.sources.tables import overwrite_table
 
     overwrite_table(retype_submit_date(spark.read.parquet(events_path)), new_events_path)
+
+
+def run_time_off_refresh_bucketed(
+    spark: SparkSession, events_table: str, stage_path: str, new_events_table: str, new_stage_path: str,
+    buckets: int | None = None, cutoff: str = SOFT_DELETE_CUTOFF,
+) -> None:
+    """As :func:`run_time_off_refresh`, for a current table kept as a catalog table bucketed by ``record_id``.
+
+    The upsert join reads the bucketed table without an exchange; the next
+    state is saved bucketed the same way, so every refresh stays shuffle-free
+    on the large side. Spark reuses the buckets only when there are at least
+    as many as ``spark.sql.shuffle.partitions``, which is the default count.
+    """
+    from tablesync.sources.tables import overwrite_table, save_bucketed
+
+    if buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    events = spark.table(events_table)
+    stage = spark.read.parquet(stage_path)
+    save_bucketed(refresh_time_off_table(events, stage, cutoff), new_events_table, KEY, buckets)
+    overwrite_table(prune_staging(stage), new_stage_path)

@@ -167,3 +167,13 @@ def read_paged_records(
     if max_pages is not None:
         bounded = bounded.where(F.col(page_col) <= F.lit(max_pages))
     return bounded.select(*group_cols, page_col, F.posexplode(records_col).alias("_pos", "record"))
+
+
+def save_bucketed(df: DataFrame, table: str, key: str, buckets: int, mode: str = "overwrite") -> None:
+    """Save a catalog table bucketed and sorted by ``key``.
+
+    A current-state table kept bucketed by its merge key lets the next
+    refresh join it without shuffling it: only the (much smaller) incoming
+    batch is shuffled into the same buckets.
+    """
+    df.write.mode(mode).format("parquet").bucketBy(buckets, key).sortBy(key).saveAsTable(table)

@@ -135,3 +135,25 @@ def test_contact_sync_writes_plan_and_request_bodies(spark, sf001, tmp_dir):
 def test_vehicle_refresh(spark, sf001, tmp_dir):
     vehicles.run_vehicle_refresh(spark, table_path(sf001, "vehicle_records"), tmp_dir + "/v")
     assert rows(spark.read.parquet(tmp_dir + "/v")) == rows(vehicles.refresh_vehicles(spark, sf001))
+
+
+def test_bucketed_time_off_refresh_does_not_shuffle_the_table(spark, sf001, tmp_dir):
+    from tablesync.sources.tables import save_bucketed
+
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    save_bucketed(spark.read.parquet(table_path(sf001, "timeoff_events")), "timeoff_events_b", "record_id", buckets)
+    stage = spark.read.parquet(table_path(sf001, "timeoff_stage"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = time_off.apply_rolling_batch(spark.table("timeoff_events_b"), stage)
+        df.write.format("noop").mode("overwrite").save()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scan = [line for line in plan.splitlines() if "timeoff_events_b[" in line][0]
+    assert "Bucketed: true" in scan
+    assert plan.count("Exchange hashpartitioning(record_id") == 1  # only the incoming batch moves
+    time_off.run_time_off_refresh_bucketed(
+        spark, "timeoff_events_b", table_path(sf001, "timeoff_stage"), "timeoff_events_b2", os.path.join(tmp_dir, "s")
+    )
+    assert rows(spark.table("timeoff_events_b2")) == rows(time_off.refresh_time_off(spark, sf001))
