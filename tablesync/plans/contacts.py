@@ -290,7 +290,9 @@ def request_bodies(chunked: DataFrame, contact_bodies: DataFrame) -> DataFrame:
     with_etag = F.col("person").withField("etag", F.col("etag"))
     grouped = rows.groupBy("action", "send_order", "batch_no").agg(
         F.collect_list(F.struct(F.col("person").alias("contactPerson"))).alias("_creates"),
-        F.map_from_entries(F.collect_list(F.when(F.col("action") == "update", F.struct("resource_name", with_etag)))).alias("_updates"),
+        F.map_from_entries(F.collect_list(F.when(
+            (F.col("action") == "update") & F.col("resource_name").isNotNull(), F.struct("resource_name", with_etag)
+        ))).alias("_updates"),
         F.collect_list("resource_name").alias("_names"),
     )
     body = (
