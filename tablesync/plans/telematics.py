@@ -31,6 +31,8 @@ SAFETY_RULES = [
 ]
 
 FEED_COLUMNS = ["entity", "id", "date_time", "driver", "rule_id", "user_id"]
+# Entities the periodic extract forwards, besides the device-status snapshot.
+FEED_ENTITIES = ["DVIRLog", "Trip", "ExceptionEvent", "DutyStatusViolation"]
 
 
 def entity(feed: DataFrame, name: str) -> DataFrame:
@@ -67,6 +69,29 @@ def user_violations(feed: DataFrame, users: DataFrame, start: datetime, end: dat
     return violations.join(known, violations["user.id"] == known["_uid"], "left_semi")
 
 
+def telematics_records(
+    feed: DataFrame,
+    users: DataFrame,
+    as_of: datetime = DEFAULT_AS_OF,
+    lookback: timedelta = EVENT_LOOKBACK,
+    rules: Sequence[str] = SAFETY_RULES,
+) -> DataFrame:
+    """All records of one extract run, in the serialised feed layout.
+
+    Inspections and trips in the window with a known driver, and rule
+    exceptions since the window start with a known driver, come from one
+    pushed-down scan; violations of known users take a semi join.
+    """
+    start = as_of - lookback
+    entity_col = F.col("entity")
+    recent = feed.where(in_window(start) & entity_col.isin("DVIRLog", "Trip", "ExceptionEvent"))
+    keep = is_known_reference("driver") & (
+        (entity_col.isin("DVIRLog", "Trip") & (F.col("dateTime") <= F.lit(as_of)))
+        | ((entity_col == F.lit("ExceptionEvent")) & F.col("rule.id").isin(list(rules)))
+    )
+    return serialise(recent.where(keep)).unionByName(serialise(user_violations(feed, users, start, as_of)))
+
+
 def telematics_feeds(
     feed: DataFrame,
     users: DataFrame,
@@ -74,16 +99,9 @@ def telematics_feeds(
     lookback: timedelta = EVENT_LOOKBACK,
     rules: Sequence[str] = SAFETY_RULES,
 ) -> dict[str, DataFrame]:
-    """The extract's feeds per entity, each in the serialised feed layout."""
-    start = as_of - lookback
-    known_driver_window = in_window(start, as_of) & is_known_reference("driver")
-    feeds = {
-        "DVIRLog": entity(feed, "DVIRLog").where(known_driver_window),
-        "Trip": entity(feed, "Trip").where(known_driver_window),
-        "ExceptionEvent": rule_events(feed, start, rules),
-        "DutyStatusViolation": user_violations(feed, users, start, as_of),
-    }
-    return {name: serialise(df) for name, df in feeds.items()}
+    """The extract's records split per entity (each a filter of :func:`telematics_records`)."""
+    records = telematics_records(feed, users, as_of, lookback, rules)
+    return {name: records.where(F.col("entity") == F.lit(name)) for name in FEED_ENTITIES}
 
 
 def serialise(records: DataFrame) -> DataFrame:
@@ -126,8 +144,7 @@ def _feed(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_telematics(spark: SparkSession, root: str) -> DataFrame:
     """All records of the periodic telematics extract, serialised."""
-    feeds = telematics_feeds(_feed(spark, root), read_table(spark, root, "fleet_users"))
-    return union_feeds(list(feeds.values()))
+    return telematics_records(_feed(spark, root), read_table(spark, root, "fleet_users"))
 
 
 def exception_events_for_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -204,10 +221,22 @@ def run_telematics_extract(
     spark: SparkSession, feed_path: str, users_path: str, status: DataFrame, out_root: str, batch: int,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> datetime:
-    """Append the device-status snapshot and each entity feed as one load batch; return the cursor."""
-    from tablesync.operators import latest_batch
-    from tablesync.sources.tables import append_feed_batch
+    """Append the device-status snapshot and the entity records as one load batch; return the cursor.
 
-    feeds = telematics_feeds(spark.read.parquet(feed_path), spark.read.parquet(users_path), as_of)
-    tables = {"DeviceStatusInfo": latest_batch(status).drop("_batch", "_index", "_synced"), **feeds}
-    return append_feed_batch(tables, out_root, batch, as_of)
+    The entity records are written in one pass, partitioned by entity and
+    batch (``<out_root>/records/entity=<name>/_batch=<n>``); the snapshot goes to
+    ``<out_root>/DeviceStatusInfo``. A retried batch replaces its own partitions.
+    """
+    from tablesync.operators import latest_batch
+    from tablesync.sources.tables import append_feed_batch, stamp_batch
+
+    records = telematics_records(spark.read.parquet(feed_path), spark.read.parquet(users_path), as_of)
+    (
+        stamp_batch(records, batch, as_of)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("entity", "_batch")
+        .parquet(f"{out_root.rstrip('/')}/records")
+    )
+    snapshot = latest_batch(status).drop("_batch", "_index", "_synced")
+    return append_feed_batch({"DeviceStatusInfo": snapshot}, out_root, batch, as_of)
\ No newline at end of file

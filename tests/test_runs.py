@@ -95,7 +95,7 @@ def test_telematics_extract_appends_stamped_batch(spark, sf001, tmp_dir):
         spark, table_path(sf001, "fleet_feed"), table_path(sf001, "fleet_users"), status, tmp_dir, 7, as_of
     )
     assert cursor == as_of
-    trips = spark.read.parquet(os.path.join(tmp_dir, "Trip"))
+    trips = spark.read.parquet(os.path.join(tmp_dir, "records")).where(F.col("entity") == "Trip")
     assert {r[0] for r in trips.select("_batch").distinct().collect()} == {7}
     n_trips = trips.count()
     assert spark.read.parquet(os.path.join(tmp_dir, "DeviceStatusInfo")).count() == latest_batch(status).count()
@@ -103,7 +103,7 @@ def test_telematics_extract_appends_stamped_batch(spark, sf001, tmp_dir):
     telematics.run_telematics_extract(
         spark, table_path(sf001, "fleet_feed"), table_path(sf001, "fleet_users"), status, tmp_dir, 7, as_of
     )
-    assert spark.read.parquet(os.path.join(tmp_dir, "Trip")).count() == n_trips
+    assert spark.read.parquet(os.path.join(tmp_dir, "records")).where(F.col("entity") == "Trip").count() == n_trips
 
 
 def test_report_extract_writes_feeds_and_rejects(spark, sf001, tmp_dir):
