@@ -67,17 +67,21 @@ def file_stream(
     glob: str,
     schema: StructType | None = None,
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
+    **options: str,
 ) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose names match ``glob``, each file once.
+    """Stream the files of ``folder`` whose names match ``glob``, each file once.
 
-    Without ``schema`` the schema of the files already landed is used.
+    ``fmt`` is 'parquet' (columns matched by name, any case) or 'csv' (columns
+    by position, e.g. ``header='true'``). Without ``schema`` the schema of the
+    Parquet files already landed is used.
     """
     if schema is None:
         schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.format(fmt).load(folder)
 
 
 def _start(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -175,3 +175,19 @@ def test_profile_refresh_stream_prunes_and_matches_batch(spark, sf001, tmp_dir):
         tmp_dir,
     )
     same_rows(jobs.read_versioned(spark, table, log.schema), profiles.live_profiles(log))
+
+
+def test_csv_drops_stream_by_position(spark, tmp_dir):
+    from tablesync.plans.grading import GRADING_SCHEMA
+
+    landing = os.path.join(tmp_dir, "landing")
+    os.makedirs(landing)
+    # Made-up grading drops; header names differ from the table's columns.
+    for i, day in enumerate(["2024-01-02", "2024-01-03"]):
+        with open(os.path.join(landing, f"drop{i}.csv"), "w") as f:
+            f.write(f"a,b,c,d,e,f\n{day},{day},Farm {i},L{i},{10 + i},55.5\n")
+    out, ckpt = os.path.join(tmp_dir, "t"), os.path.join(tmp_dir, "c")
+    stream = jobs.file_stream(spark, landing, "*.csv", GRADING_SCHEMA, 1, fmt="csv", header="true")
+    jobs.run_to_end(jobs.ingest_job(stream, out, ckpt))
+    rows = sorted((r["farm_name"], r["head_count"]) for r in spark.read.parquet(out).collect())
+    assert rows == [("Farm 0", 10), ("Farm 1", 11)]
