@@ -89,3 +89,22 @@ def test_label_audit_finds_repeats_and_missing(spark):
     assert (row["row_count"], row["short_rows"]) == (2, 1)
     fields = report.report_rows(pages).orderBy("_row").select("job_title").collect()
     assert [r[0] for r in fields] == ["y", None]
+
+
+def test_label_audit_matches_brute_force(spark, data_root):
+    required = ["Date Submitted", "Date Updated", "GUID", "Leave Start"]
+    for folder in ("sf0.01", "odd"):
+        pages_df = read_table(spark, os.path.join(data_root, folder), "report_pages")
+        expected = []
+        for p in pages_df.collect():
+            for pos, rep in enumerate(p["reports"] or []):
+                labels = [c["label"] for c in (rep["columns"] or [])]
+                content = rep["content"] or []
+                expected.append((
+                    p["report"], p["run_at"], p["page"], pos, len(labels),
+                    sorted({x for x in labels if labels.count(x) > 1}),
+                    sorted(r for r in required if r not in labels),
+                    len(content), sum(1 for row in content if len(row or []) < len(labels)),
+                ))
+        got = [tuple(r) for r in report.label_audit(pages_df).collect()]
+        assert normalise(got) == normalise(expected)

@@ -75,3 +75,20 @@ def test_entity_feed_and_iso_text(spark, tmp_dir):
     iso = timestamps_to_iso(parsed.withColumn("start", F.col("start").cast("timestamp"))).first()
     assert iso["start"] == "2024-05-01T10:00:00+00:00"
     assert iso["stops"][0]["at"] == "2024-05-01T10:30:00+00:00"
+
+
+def test_parquet_to_csv_converts_each_file_and_reports_failures(spark, tmp_dir):
+    from tablesync.sources.files import parquet_to_csv
+
+    drop = os.path.join(tmp_dir, "drop")
+    os.makedirs(drop)
+    df = spark.createDataFrame([(1, "a", [1, 2]), (2, None, None)], "id int, name string, tags array<int>")
+    df.coalesce(1).write.parquet(os.path.join(tmp_dir, "w"))
+    part = [f for f in os.listdir(os.path.join(tmp_dir, "w")) if f.endswith(".parquet")][0]
+    os.rename(os.path.join(tmp_dir, "w", part), os.path.join(drop, "one.parquet"))
+    with open(os.path.join(drop, "bad.parquet"), "wb") as f:
+        f.write(b"x" * 100)  # made-up corrupt file for the test
+    report = {r[0]: (r[1], r[2]) for r in parquet_to_csv(spark, drop, os.path.join(tmp_dir, "out")).collect()}
+    assert report == {"one.parquet": ("converted", 2), "bad.parquet": ("failed", 0)}
+    back = spark.read.option("header", True).csv(os.path.join(tmp_dir, "out", "one.csv")).orderBy("id").collect()
+    assert [(r["id"], r["name"], r["tags"]) for r in back] == [("1", "a", "[1,2]"), ("2", None, None)]
