@@ -47,3 +47,20 @@ def test_latest_batch_filter_is_pushed_to_the_scan(spark, sf001):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in text and "ScalarSubquery" in text
     assert "SortMergeJoin" not in text and "BroadcastHashJoin" not in text
+
+
+def test_latest_batch_prunes_partitions_of_a_batch_partitioned_table(spark, sf001, tmp_dir):
+    import os
+
+    from tablesync.operators import latest_batch
+    from tablesync.session import read_table
+
+    status = read_table(spark, sf001, "device_status_log")
+    path = os.path.join(tmp_dir, "staging")
+    status.write.partitionBy("_batch").parquet(path)
+    df = latest_batch(spark.read.parquet(path))
+    df.write.format("noop").mode("overwrite").save()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in text.splitlines() if "PartitionFilters: [isnotnull(_batch" in line]
+    assert scan and "= Subquery subquery" in scan[0]
+    assert df.count() == latest_batch(status).count()
