@@ -1,0 +1 @@
+"""Readers and writers: file drops (``files``) and table writes (``tables``)."""
