@@ -92,3 +92,15 @@ def test_parquet_to_csv_converts_each_file_and_reports_failures(spark, tmp_dir):
     assert report == {"one.parquet": ("converted", 2), "bad.parquet": ("failed", 0)}
     back = spark.read.option("header", True).csv(os.path.join(tmp_dir, "out", "one.csv")).orderBy("id").collect()
     assert [(r["id"], r["name"], r["tags"]) for r in back] == [("1", "a", "[1,2]"), ("2", None, None)]
+
+
+def test_combine_csv_widens_numbers_and_falls_back_to_text(spark, tmp_dir):
+    drop = os.path.join(tmp_dir, "drop")
+    os.makedirs(drop)
+    with open(os.path.join(drop, "a.csv"), "w") as f:
+        f.write("id,v\n1,2.5\n")
+    with open(os.path.join(drop, "b.csv"), "w") as f:
+        f.write("v,id\n3,x7\n")
+    df = combine_csv(spark, drop)
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [("id", "string"), ("v", "double")]
+    assert sorted(tuple(r) for r in df.collect()) == [("1", 2.5), ("x7", 3.0)]
