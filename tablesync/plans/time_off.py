@@ -425,3 +425,20 @@ def run_time_off_refresh_bucketed(
     stage = spark.read.parquet(stage_path)
     save_bucketed(refresh_time_off_table(events, stage, cutoff), new_events_table, KEY, buckets)
     overwrite_table(prune_staging(stage), new_stage_path)
+
+
+def run_staging_prune(spark: SparkSession, stage_path: str, new_stage_path: str) -> bool:
+    """Replace staging with its pruned rows when some feed retains more than one batch.
+
+    Returns whether pruning was due (the batch-count guard) and so ran.
+    """
+    from tablesync.sources.tables import overwrite_table
+
+    stage = spark.read.parquet(stage_path)
+    due = stage.where(F.col("_batch").isNotNull()).groupBy("feed").agg(F.count_distinct("_batch").alias("n")).where(
+        F.col("n") > 1
+    )
+    if due.isEmpty():
+        return False
+    overwrite_table(prune_staging(stage), new_stage_path)
+    return True

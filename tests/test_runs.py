@@ -157,3 +157,10 @@ def test_bucketed_time_off_refresh_does_not_shuffle_the_table(spark, sf001, tmp_
         spark, "timeoff_events_b", table_path(sf001, "timeoff_stage"), "timeoff_events_b2", os.path.join(tmp_dir, "s")
     )
     assert rows(spark.table("timeoff_events_b2")) == rows(time_off.refresh_time_off(spark, sf001))
+
+
+def test_staging_prune_runs_only_when_due(spark, sf001, tmp_dir):
+    out = os.path.join(tmp_dir, "pruned")
+    assert time_off.run_staging_prune(spark, table_path(sf001, "timeoff_stage"), out)
+    assert rows(spark.read.parquet(out)) == rows(time_off.prune_time_off_staging(spark, sf001))
+    assert not time_off.run_staging_prune(spark, out, os.path.join(tmp_dir, "again"))
