@@ -41,14 +41,18 @@ def current_versions(log: DataFrame, key: str = "id", synced: str = "_synced") -
     return latest_per_key(log, [key], [synced])
 
 
+def live_winners(winners: DataFrame, exclude: Sequence[str] = EXCLUDED_PROFILE_IDS) -> DataFrame:
+    """Winning versions whose ``_deleted`` is false (true or NULL removes the id) and id not excluded."""
+    return winners.where((F.col("_deleted") == F.lit(False)) & ~F.col("id").isin(list(exclude)))
+
+
 def live_profiles(log: DataFrame, exclude: Sequence[str] = EXCLUDED_PROFILE_IDS) -> DataFrame:
     """Current profile table: winners whose ``_deleted`` is false and id not excluded.
 
     Ranking happens before filtering, so a newest tombstone (or NULL flag)
     removes the id even when older versions were live.
     """
-    winners = current_versions(log)
-    return winners.where((F.col("_deleted") == F.lit(False)) & ~F.col("id").isin(list(exclude)))
+    return live_winners(current_versions(log), exclude)
 
 
 def current_groups(log: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ from pyspark.sql.types import (
 
 from tablesync.operators import latest_batch, latest_batch_per_feed, latest_per_key, mirror_actions, prune_history
 from tablesync.plans import devices, duty_logs, profiles, telematics, time_off
-from tablesync.session import new_work_dir, read_table
+from tablesync.session import cut_lineage, new_work_dir, read_table
 from tablesync.streaming.state import VersionedTable
 
 
@@ -130,9 +130,9 @@ def exception_feed_job(
 # Keyed state in the state store
 
 
-def _overwrite_sink(table_path: str, transform: Callable[[DataFrame], DataFrame] = lambda d: d):
+def _overwrite_sink(table_path: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(table_path)
+        batch.write.mode("overwrite").parquet(table_path)
 
     return sink
 
@@ -146,20 +146,28 @@ def load_counts_job(stream: DataFrame, table_path: str, checkpoint: str, availab
     return _start(writer, checkpoint, available_now)
 
 
+# Hash buckets of a latest-per-key table; a trigger rewrites only the buckets its keys fall in.
+KEY_BUCKETS = 64
+
+
 def latest_per_key_job(
     stream: DataFrame,
     table_path: str,
     checkpoint: str,
     key: str = "id",
     synced: str = "_synced",
-    publish: Callable[[DataFrame], DataFrame] = lambda d: d,
+    buckets: int = KEY_BUCKETS,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep each key's newest version (tombstones included) in state; publish the table each trigger.
-
-    A version arriving after a newer one never replaces it; ``publish``
-    filters the winners into the table (e.g. dropping tombstones), so a late
-    older live version cannot revive a deleted key.
+    """Keep each key's newest version (tombstones included) in state and in a bucketed table.
+
+    A version arriving after a newer one never replaces it. The aggregate
+    runs in update mode, so each trigger sees only the keys that received
+    rows; their winners replace those keys in the table, and only the hash
+    buckets they fall in are rewritten (dynamic partition overwrite). The
+    table keeps tombstoned winners, so a late older live version cannot revive
+    a deleted key; readers filter with :func:`read_latest_per_key`. A
+    replayed trigger rewrites the same buckets with the same rows.
     """
     cols = stream.columns
     payload = [c for c in cols if c != key]
@@ -167,12 +175,47 @@ def latest_per_key_job(
         F.max_by(F.struct(*[F.col(c) for c in payload]), F.struct(F.col(synced))).alias("_w")
     )
     flat = winners.select(F.col(key), *[F.col(f"_w.{c}").alias(c) for c in payload])
-    writer = flat.writeStream.outputMode("complete").foreachBatch(
-        _overwrite_sink(table_path, lambda d: publish(d.select(*cols)))
-    )
+    spark = stream.sparkSession
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        changed = cut_lineage(
+            batch.select(*cols).withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+        )
+        if _has_table(spark, table_path):
+            touched = changed.select("_bucket").distinct()
+            previous = spark.read.parquet(table_path).join(touched, on="_bucket", how="left_semi")
+            kept = previous.join(changed.select(key), on=key, how="left_anti")
+            nxt = cut_lineage(kept.unionByName(changed))
+        else:
+            nxt = changed
+        (
+            nxt.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_bucket")
+            .parquet(table_path)
+        )
+
+    writer = flat.writeStream.outputMode("update").foreachBatch(sink)
     return _start(writer, checkpoint, available_now)
 
 
+def _has_table(spark: SparkSession, path: str) -> bool:
+    """Whether a bucketed table has been written at ``path`` (some ``_bucket=`` folder exists)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return False
+    return any(s.isDirectory() and s.getPath().getName().startswith("_bucket=") for s in fs.listStatus(p))
+
+
+def read_latest_per_key(
+    spark: SparkSession, table_path: str, publish: Callable[[DataFrame], DataFrame] = lambda d: d
+) -> DataFrame:
+    """The table maintained by :func:`latest_per_key_job`, filtered by ``publish`` (e.g. live rows only)."""
+    return publish(spark.read.parquet(table_path).drop("_bucket"))
+
+
 # ---------------------------------------------------------------------------
 # Table state derived from the previous state (foreachBatch + versioned tables)
 
@@ -359,13 +402,9 @@ def stream_latest_profile(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "stream_latest_profile")
     stream = file_stream(spark, root, _glob("profile_log"))
 
-    def publish(winners: DataFrame) -> DataFrame:
-        return winners.where(
-            (F.col("_deleted") == F.lit(False)) & ~F.col("id").isin(profiles.EXCLUDED_PROFILE_IDS)
-        )
-
-    run_to_end(latest_per_key_job(stream, f"{work}/table", f"{work}/checkpoint", publish=publish))
-    return spark.read.parquet(f"{work}/table").select(*profiles.PROFILE_SUMMARY_COLUMNS)
+    run_to_end(latest_per_key_job(stream, f"{work}/table", f"{work}/checkpoint"))
+    table = read_latest_per_key(spark, f"{work}/table", profiles.live_winners)
+    return table.select(*profiles.PROFILE_SUMMARY_COLUMNS)
 
 
 def stream_group_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -373,7 +412,7 @@ def stream_group_refresh(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "stream_group_refresh")
     stream = file_stream(spark, root, _glob("group_log"))
     run_to_end(latest_per_key_job(stream, f"{work}/table", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/table")
+    return read_latest_per_key(spark, f"{work}/table").select(*stream.columns)
 
 
 def stream_refresh_time_off(spark: SparkSession, root: str) -> DataFrame:

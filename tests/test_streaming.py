@@ -87,20 +87,17 @@ def test_latest_profile_ignores_late_older_versions(spark, sf001, tmp_dir):
     cut = log.agg(F.percentile_approx("_synced", 0.5)).first()[0]
     newer, older = log.where(F.col("_synced") >= cut), log.where(F.col("_synced") < cut)
     out, ckpt = os.path.join(tmp_dir, "table"), os.path.join(tmp_dir, "ckpt")
-
-    def publish(w):
-        return w.where((F.col("_deleted") == F.lit(False)) & ~F.col("id").isin(profiles.EXCLUDED_PROFILE_IDS))
-
-    run_in_two_phases(spark, newer, older, lambda s: jobs.latest_per_key_job(s, out, ckpt, publish=publish), tmp_dir)
-    same_rows(spark.read.parquet(out), profiles.live_profiles(log))
+    run_in_two_phases(spark, newer, older, lambda s: jobs.latest_per_key_job(s, out, ckpt, buckets=4), tmp_dir)
+    got = jobs.read_latest_per_key(spark, out, profiles.live_winners).select(*log.columns)
+    same_rows(got, profiles.live_profiles(log))
 
 
 def test_group_stream(spark, sf001, tmp_dir):
     log = read_table(spark, sf001, "group_log")
     first, second = log.where(F.col("count") % 2 == 0), log.where(~(F.col("count") % 2 == 0) | F.col("count").isNull())
     out, ckpt = os.path.join(tmp_dir, "table"), os.path.join(tmp_dir, "ckpt")
-    run_in_two_phases(spark, first, second, lambda s: jobs.latest_per_key_job(s, out, ckpt), tmp_dir)
-    same_rows(spark.read.parquet(out), profiles.current_groups(log))
+    run_in_two_phases(spark, first, second, lambda s: jobs.latest_per_key_job(s, out, ckpt, buckets=3), tmp_dir)
+    same_rows(jobs.read_latest_per_key(spark, out).select(*log.columns), profiles.current_groups(log))
 
 
 def test_duty_log_projection_once_per_version(spark, sf001, tmp_dir):
