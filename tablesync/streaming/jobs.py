@@ -178,22 +178,26 @@ def latest_per_key_job(
     spark = stream.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        changed = cut_lineage(
-            batch.select(*cols).withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-        )
-        if _has_table(spark, table_path):
-            touched = changed.select("_bucket").distinct()
-            previous = spark.read.parquet(table_path).join(touched, on="_bucket", how="left_semi")
-            kept = previous.join(changed.select(key), on=key, how="left_anti")
-            nxt = cut_lineage(kept.unionByName(changed))
-        else:
-            nxt = changed
-        (
-            nxt.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
-            .parquet(table_path)
-        )
+        bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+        changed = batch.select(*cols).withColumn("_bucket", bucket).persist()
+        try:
+            if _has_table(spark, table_path):
+                touched = changed.select("_bucket").distinct()
+                previous = spark.read.parquet(table_path).join(touched, on="_bucket", how="left_semi")
+                kept = previous.join(changed.select(key), on=key, how="left_anti")
+                # Materialised before the buckets it was read from are replaced.
+                nxt = cut_lineage(kept.unionByName(changed))
+            else:
+                nxt = changed
+            (
+                nxt.repartition("_bucket")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("_bucket")
+                .parquet(table_path)
+            )
+        finally:
+            changed.unpersist()
 
     writer = flat.writeStream.outputMode("update").foreachBatch(sink)
     return _start(writer, checkpoint, available_now)
