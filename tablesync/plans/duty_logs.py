@@ -146,15 +146,15 @@ def _rows_per_driver(logs: DataFrame) -> DataFrame:
 def repeated_logs(logs: DataFrame) -> DataFrame:
     """(id, version) pairs landed more than once, and whether all copies are identical.
 
-    Identical means the smallest and greatest full row of the pair are equal
-    (NULL equal to NULL), which needs no distinct count.
+    Two hash aggregations: distinct full rows with their counts (NULL equal to
+    NULL), then per (id, version) the copies and the number of distinct rows.
     """
-    row = F.struct(*[F.col(c) for c in logs.columns])
+    per_row = logs.groupBy(*logs.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (
-        logs.groupBy("id", "version")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+        per_row.groupBy("id", "version")
+        .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_distinct"))
         .where(F.col("copies") > 1)
-        .select("id", "version", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
+        .select("id", "version", "copies", (F.col("_distinct") == 1).alias("identical"))
     )
 
 
