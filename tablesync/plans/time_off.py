@@ -72,10 +72,19 @@ def apply_rolling_batch(target: DataFrame, stage: DataFrame) -> DataFrame:
     return merge_upsert(target.select(*EVENT_COLUMNS), kept, KEY, TIME_OFF_COLUMNS)
 
 
-def refresh_time_off_table(target: DataFrame, stage: DataFrame, cutoff: str = SOFT_DELETE_CUTOFF) -> DataFrame:
-    """Next state of the current time-off table: rolling upsert, then soft deletes."""
+def refresh_time_off_table(
+    target: DataFrame, stage: DataFrame, cutoff: str = SOFT_DELETE_CUTOFF, skip_if_empty: bool = False
+) -> DataFrame:
+    """Next state of the current time-off table: rolling upsert, then soft deletes.
+
+    An empty latest full report flags every in-scope request as deleted; with
+    ``skip_if_empty`` the soft-delete step is skipped in that case instead.
+    """
     merged = apply_rolling_batch(target, stage)
-    return reconcile_soft_deletes(merged, full_report_keys(stage), KEY, in_scope(cutoff))
+    keys = full_report_keys(stage)
+    if skip_if_empty and keys.isEmpty():
+        return merged
+    return reconcile_soft_deletes(merged, keys, KEY, in_scope(cutoff))
 
 
 def reconcile_deletes(target: DataFrame, stage: DataFrame, cutoff: str = SOFT_DELETE_CUTOFF) -> DataFrame:

@@ -208,3 +208,23 @@ def test_with_ref_ids_lookup_and_per_row_agree(spark):
     assert [r["driver_id"] for r in looked_up] == [r["driver_id"] for r in per_row] == [
         "b1", "b2", None, None, "b1", "b2", None
     ]
+
+
+def test_refresh_can_skip_soft_deletes_without_a_full_report(spark):
+    cols = ", ".join(f"{c} string" for c in ["feed"]) + ", " + ", ".join(
+        f"{c} {t}" for c, t in [
+            ("_batch", "bigint"), ("_index", "bigint"), ("_synced", "timestamp_ntz"), ("legal_first_name", "string"),
+            ("approved", "boolean"), ("guid", "string"), ("date_updated", "string"), ("job_title", "string"),
+            ("last_name", "string"), ("days_off", "double"), ("units", "string"), ("record_id", "string"),
+            ("type", "string"), ("employee_notes", "string"), ("date_submitted", "string"),
+            ("manager_notes", "string"), ("leave_start", "date"), ("leave_end", "date"),
+        ]
+    )
+    stage = spark.createDataFrame([], cols)
+    target = stage.drop("feed").withColumn("record_deleted", F.lit(None).cast("boolean"))
+    target = target.unionByName(
+        spark.createDataFrame([("k", "2024-03-01")], "record_id string, date_submitted string"), allowMissingColumns=True
+    )
+    flagged = time_off.refresh_time_off_table(target, stage).first()["record_deleted"]
+    kept = time_off.refresh_time_off_table(target, stage, skip_if_empty=True).first()["record_deleted"]
+    assert (flagged, kept) == (True, None)
