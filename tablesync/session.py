@@ -25,12 +25,12 @@ def checkpoint_base(spark: SparkSession) -> str:
     the warehouse location, and registers that as the checkpoint folder so that
     ``DataFrame.checkpoint()`` works.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or context_dir
     if not base:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = f"{warehouse.rstrip('/')}/_tablesync_work"
+    if not context_dir:
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
