@@ -188,3 +188,25 @@ def test_csv_drops_stream_by_position(spark, tmp_dir):
     jobs.run_to_end(jobs.ingest_job(stream, out, ckpt))
     rows = sorted((r["farm_name"], r["head_count"]) for r in spark.read.parquet(out).collect())
     assert rows == [("Farm 0", 10), ("Farm 1", 11)]
+
+
+def test_latest_per_key_stream_tombstones_and_late_versions(spark, tmp_dir):
+    import datetime as dt
+
+    schema = "id string, _synced timestamp_ntz, _deleted boolean, name string"
+    t = [dt.datetime(2024, 1, d) for d in range(1, 5)]
+    # Made-up change-log rows arriving in three loads.
+    loads = [
+        [("a", t[0], False, "a1"), ("b", t[0], False, "b1"), ("c", t[1], False, "c2")],
+        [("a", t[2], True, "a3"), ("b", t[2], False, "b3")],          # a is deleted, b updated
+        [("a", t[1], False, "a2"), ("b", t[1], False, "b2"), ("d", t[3], None, "d4")],  # late older versions
+    ]
+    landing, out, ckpt = (os.path.join(tmp_dir, n) for n in ("landing", "table", "ckpt"))
+    for rows in loads:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        stream = jobs.file_stream(spark, landing, "*.parquet", spark.createDataFrame([], schema).schema, 1)
+        jobs.run_to_end(jobs.latest_per_key_job(stream, out, ckpt, buckets=2))
+    live = jobs.read_latest_per_key(spark, out, lambda w: w.where(F.col("_deleted") == F.lit(False)))
+    assert sorted((r["id"], r["name"]) for r in live.collect()) == [("b", "b3"), ("c", "c2")]
+    everything = sorted((r["id"], r["name"]) for r in jobs.read_latest_per_key(spark, out).collect())
+    assert everything == [("a", "a3"), ("b", "b3"), ("c", "c2"), ("d", "d4")]
