@@ -86,3 +86,29 @@ def test_soft_delete_reconcile_is_idempotent(spark, rows):
     once = reconcile_soft_deletes(target, keys, "record_id", time_off.in_scope())
     twice = reconcile_soft_deletes(once, keys, "record_id", time_off.in_scope())
     assert collect(once) == collect(twice)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(0, 2), st.one_of(st.none(), st.sampled_from("abcdefg")),
+                          st.one_of(st.none(), st.sampled_from("abcdefgx"))), max_size=14))
+def test_page_walk_matches_a_direct_walk_on_any_links(spark, links):
+    from tablesync.operators import follow_chain
+
+    # one row per (listing, token), as landed pages promise
+    pages = list({(lst, tok): (lst, tok, nxt) for lst, tok, nxt in links}.values())
+    expected = []
+    for lst in sorted({p[0] for p in pages}):
+        nxt_of = {tok: nxt for l2, tok, nxt in pages if l2 == lst}
+        if None not in nxt_of:
+            continue
+        tok, seen, n = None, set(), 1
+        while tok in nxt_of and tok not in seen:
+            seen.add(tok)
+            expected.append((lst, tok, n))
+            n += 1
+            tok = nxt_of[tok]
+            if tok is None:
+                break
+    df = spark.createDataFrame(pages, "listing long, page_token string, nextPageToken string")
+    got = [tuple(r) for r in follow_chain(df, ["listing"], "page_token", "nextPageToken").collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
