@@ -146,16 +146,21 @@ def _rows_per_driver(logs: DataFrame) -> DataFrame:
 def repeated_logs(logs: DataFrame) -> DataFrame:
     """(id, version) pairs landed more than once, and whether all copies are identical.
 
-    Two hash aggregations: distinct full rows with their counts (NULL equal to
-    NULL), then per (id, version) the copies and the number of distinct rows.
+    Repeated pairs are found on the narrow (id, version) key first; only their
+    rows (a small share of the table) are then grouped by every column to
+    count distinct rows (NULL equal to NULL). NULL ids and versions compare as
+    values throughout.
     """
-    per_row = logs.groupBy(*logs.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        per_row.groupBy("id", "version")
-        .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_distinct"))
-        .where(F.col("copies") > 1)
-        .select("id", "version", "copies", (F.col("_distinct") == 1).alias("identical"))
+    pairs = (
+        logs.groupBy("id", "version").agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
+        .select(F.col("id").alias("_rid"), F.col("version").alias("_rversion"))
     )
+    cond = [logs["id"].eqNullSafe(pairs["_rid"]), logs["version"].eqNullSafe(pairs["_rversion"])]
+    repeated = logs.join(pairs, cond, "left_semi")
+    per_row = repeated.groupBy(*logs.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return per_row.groupBy("id", "version").agg(
+        F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_distinct")
+    ).select("id", "version", "copies", (F.col("_distinct") == 1).alias("identical"))
 
 
 def orphan_drivers(logs: DataFrame, users: DataFrame) -> DataFrame:
