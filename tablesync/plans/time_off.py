@@ -140,17 +140,22 @@ def diff_full_reports(stage: DataFrame) -> DataFrame:
 def key_collisions(target: DataFrame, stage: DataFrame) -> DataFrame:
     """Keys a merge could apply ambiguously: repeated record ids in the target or within one staging batch.
 
-    Two aggregation levels (distinct full rows, then per key) keep every step
-    partially aggregated.
+    Every step is a partially aggregated hash aggregation; the wide grouping by
+    all columns runs only over the rows of repeated keys.
     """
 
     def collide(df: DataFrame, groups: list[str]) -> DataFrame:
-        cols = df.columns
-        per_row = df.where(F.col(KEY).isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-        return (
-            per_row.groupBy(*groups, KEY)
-            .agg(F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
-            .where(F.col("row_count") > 1)
+        keyed = df.where(F.col(KEY).isNotNull())
+        # Repeated keys are found on the narrow key first; only their rows are grouped by every column.
+        repeated = (
+            keyed.groupBy(*groups, KEY).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1)
+            .select(*[F.col(c).alias(f"_r_{c}") for c in [*groups, KEY]])
+        )
+        cond = [keyed[c].eqNullSafe(repeated[f"_r_{c}"]) for c in [*groups, KEY]]
+        rows = keyed.join(repeated, cond, "left_semi")
+        per_row = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        return per_row.groupBy(*groups, KEY).agg(
+            F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")
         )
 
     t = collide(target, []).select(
