@@ -140,13 +140,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """The row key, ``doc_id, n_shingles`` and ``component_id`` of every row of ``docs``.
+    """The row key, ``doc_id, n_shingles, component_id`` and ``kept`` of every row of ``docs``.
 
     A component holds the documents connected by links of at least ``similarity``
     between the sets of ``words``-word shingles; its id is its smallest ``doc_id``.
     Texts that are null or have no words are linked with nothing. A null
     ``doc_id`` counts as the smallest and gives a null ``component_id``. Rows that
-    share a ``doc_id`` are linked by their texts alone.
+    share a ``doc_id`` are linked by their texts alone. ``kept`` marks the first row of
+    each component; rows without a link are all marked.
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "signatures")
@@ -170,14 +171,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     exact = members.select(*ROW_KEY, "unit", "node").join(texts, ROW_KEY).groupBy("unit").applyInArrow(_exact_links(words, similarity), "node long, to long")
 
     found = signed.join(connected_components(exact), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    lowest = found.where("node IS NOT NULL").groupBy("component").agg(F.min(ROW_KEY[0]).alias("lowest"))
-    named = found.join(lowest, "component", "left").withColumn("lowest", F.coalesce("lowest", ROW_KEY[0]))
-    ids = {"doc_id": ROW_KEY[0], "component_id": "lowest"}
-    doc_id, component_id = (F.when(F.col(key) != -(2**63), F.col(key)).alias(name) for name, key in ids.items())
-    return named.select(*ROW_KEY, doc_id, "n_shingles", component_id)
+    own = F.struct(*ROW_KEY)
+    lowest = found.where("node IS NOT NULL").groupBy("component").agg(F.min(own).alias("lowest"))
+    named = found.join(lowest, "component", "left").withColumn("lowest", F.coalesce("lowest", own))
+    ids = {"doc_id": F.col(ROW_KEY[0]), "component_id": F.col(f"lowest.{ROW_KEY[0]}")}
+    doc_id, component_id = (F.when(key != -(2**63), key).alias(name) for name, key in ids.items())
+    return named.select(*ROW_KEY, doc_id, "n_shingles", component_id, (own == F.col("lowest")).alias("kept"))
+
+
+def keep_one_per_group(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
+    """``docs`` with the first document of each group of near-duplicates, with all its columns.
+
+    Documents without near-duplicates stay. Of rows equal in id and text, one stays.
+    """
+    kept = near_duplicates(docs, words, similarity).where("kept").select(*ROW_KEY)
+    return with_row_key(docs).join(kept, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY).drop(*ROW_KEY)
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate component of every document, by three-word shingles and a similarity of 0.85."""
     found = near_duplicates(read_table(spark, root, "documents"), words=3, similarity=0.85)
-    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
