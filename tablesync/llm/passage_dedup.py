@@ -32,6 +32,8 @@ from tablesync.session import new_work_dir, read_table
 
 #: Bytes under a trigger's rolling hash.
 TRIGGER = 40
+#: Bytes of text parsed at once; the parse takes some 80 bytes of memory for each.
+PARSED = 2 << 20
 #: Phrases whose passages one task compares at once.
 UNIT = 20_000
 
@@ -92,7 +94,7 @@ def _phrases(docs: DataFrame, width: int) -> DataFrame:
     """First occurrences of phrases per portion; later ones as finished spans, with a null phrase."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in portions(batches, "text"):
+        for part in portions(batches, "text", PARSED):
             part = _distinct(part)
             found = parse([text or b"" for text in part["text"].to_pylist()], width)
             key, tag = part[ROW_KEY[0]].to_numpy(), part["tag"].to_numpy()
