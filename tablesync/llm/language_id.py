@@ -125,7 +125,7 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     hosts = pages.groupBy("suffix", "domain", "host").agg(_sums("by_text", n).alias("host_n"))
     domains = hosts.groupBy("suffix", "domain").agg(_sums("host_n", n).alias("domain_n"))
     suffixes = domains.groupBy("suffix").agg(_sums("domain_n", n).alias("suffix_n"))
-    overall = np.array(suffixes.agg(_sums("suffix_n", n)).first()[0] or [0.0] * n) + 1
+    overall = np.array([x or 0.0 for x in suffixes.agg(_sums("suffix_n", n)).first()[0]]) + 1
     overall = F.array(*[F.lit(float(x)) for x in overall / overall.sum()])
     priors = suffixes.withColumn("suffix_p", _smoothed("suffix_n", overall)).join(domains, "suffix")
     priors = priors.withColumn("domain_p", _smoothed("domain_n", F.col("suffix_p"))).join(hosts, ["suffix", "domain"])
@@ -134,7 +134,7 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     # How often pages of each language carry a declaration.
     declared = pages.groupBy("declared").agg(_sums("by_text", n).alias("declared_n"))
     totals = declared.agg(_sums("declared_n", n), F.count("*")).first()
-    pages_of, kinds = totals[0] or [0.0] * n, totals[1]
+    pages_of, kinds = [x or 0.0 for x in totals[0]], totals[1]
     rates = F.array(*[F.log((F.get(F.col("declared_n"), F.lit(i)) + 0.5) / (pages_of[i] + 0.5 * max(1, kinds))) for i in range(n)])
     rates = small_side(declared.select("declared", rates.alias("rates")))
 
