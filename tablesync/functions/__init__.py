@@ -6,7 +6,6 @@ from tablesync.functions.json_refs import (
     json_member,
     json_object_state,
     ref_id,
-    with_ref_ids,
 )
 from tablesync.functions.keys import (
     base_key,
@@ -47,5 +46,4 @@ __all__ = [
     "utc_date",
     "utc_wall",
     "variant_key",
-    "with_ref_ids",
 ]

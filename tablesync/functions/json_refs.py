@@ -91,27 +91,3 @@ def json_object_state(text, members: list[str]) -> Column:
         .when(missing, F.lit("missing"))
         .otherwise(F.lit("ok"))
     )
-
-
-# Largest number of distinct raw texts whose parsed ids are broadcast as a lookup table.
-MAX_BROADCAST_TEXTS = 1_000_000
-
-
-def with_ref_ids(df, columns: dict[str, str], max_distinct: int = MAX_BROADCAST_TEXTS):
-    """Add reference-id columns (``{output: raw JSON column}``), parsing each distinct text once.
-
-    Raw reference texts repeat heavily (one per driver or device), so when a
-    column has at most ``max_distinct`` distinct texts (checked with a bounded
-    count on the pruned column), the texts are parsed once and joined back as
-    a broadcast lookup. Beyond that bound every row is parsed in place, which
-    needs no shuffle.
-    """
-    out = df
-    for name, raw in columns.items():
-        texts = df.select(F.col(raw).alias("_text")).where(F.col("_text").isNotNull()).distinct()
-        if texts.limit(max_distinct + 1).count() <= max_distinct:
-            lookup = texts.select("_text", ref_id("_text").alias(name))
-            out = out.join(F.broadcast(lookup), out[raw] == lookup["_text"], "left").drop("_text")
-        else:
-            out = out.withColumn(name, ref_id(raw))
-    return out

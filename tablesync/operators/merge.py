@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SRC = "_src_marker"
@@ -26,13 +26,17 @@ def merge_upsert(
     Every listed column is overwritten on a match, NULLs and older values
     included (never coalesced). Target columns not listed keep their values on
     a match and are NULL on insert. NULL keys never match. Repeated target keys
-    stay repeated and are each updated; the source must hold at most one row per
-    key (see :func:`tablesync.operators.versions.latest_per_key`).
+    stay repeated and are each updated; a key that the source holds more than once
+    stops the job (see :func:`tablesync.operators.versions.latest_per_key`).
     Returns the target's columns in the target's order.
     """
     cols = list(update_cols) if update_cols is not None else [c for c in source.columns if c in target.columns]
     t = target.alias("t")
-    s = source.select(*[F.col(c) for c in cols], F.lit(True).alias(_SRC)).alias("s")
+    # Counted on the partitioning that the join needs anyway.
+    repeated = F.col(key).isNotNull() & (F.count(F.lit(1)).over(Window.partitionBy(key)) > 1)
+    message = F.concat(F.lit("more than one source row for key "), F.col(key).cast("string"))
+    once = F.when(repeated, F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
+    s = source.select(*[F.col(c) for c in cols], once.alias(_SRC)).alias("s")
     joined = t.join(s, F.col(f"t.{key}") == F.col(f"s.{key}"), "full_outer")
     matched = F.col(f"s.{_SRC}").isNotNull()
     out = []

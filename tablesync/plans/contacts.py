@@ -10,7 +10,7 @@ contact wins when an external id is held twice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions import base_key, first_non_empty
@@ -281,10 +281,18 @@ def request_bodies(chunked: DataFrame, contact_bodies: DataFrame) -> DataFrame:
 
     Creates list ``contactPerson`` bodies, updates map resource names to
     bodies (with the etag) plus field masks, deletes list resource names. Each
-    chunk is at most one request's worth of rows.
+    chunk is at most one request's worth of rows. A person in several groups has
+    several rows under one external id; the plan's rows for that id take them in turn.
     """
-    person = contact_bodies.select("external_id", "person").dropDuplicates(["external_id"])
-    rows = chunked.join(person, on="external_id", how="left")
+    same_id = Window.partitionBy("external_id")
+    person = contact_bodies.select(
+        "external_id", "person", (F.row_number().over(same_id.orderBy(F.to_json("person"))) - 1).alias("_turn"),
+        F.count(F.lit(1)).over(same_id).alias("_turns"),
+    )
+    turns = person.select("external_id", "_turns").distinct()
+    order = F.row_number().over(Window.partitionBy("external_id", "resource_name").orderBy("batch_no")) - 1
+    rows = chunked.join(turns, on="external_id", how="left").withColumn("_turn", F.pmod(order, F.coalesce("_turns", F.lit(1))))
+    rows = rows.drop("_turns").join(person.drop("_turns"), on=["external_id", "_turn"], how="left")
     with_etag = F.col("person").withField("etag", F.col("etag"))
     grouped = rows.groupBy("action", "send_order", "batch_no").agg(
         F.collect_list(F.struct(F.col("person").alias("contactPerson"))).alias("_creates"),

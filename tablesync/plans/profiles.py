@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync.operators import latest_per_key, prune_history
-from tablesync.session import read_table
+from tablesync.session import new_work_dir, read_table
+from tablesync.sources.tables import drain_staging
 
 # HR system accounts that are never mirrored into the profile table.
 EXCLUDED_PROFILE_IDS = [
@@ -62,16 +63,18 @@ def current_groups(log: DataFrame) -> DataFrame:
 
 def groups_of_type(log: DataFrame, group_type: str = WORK_LOCATION_TYPE) -> DataFrame:
     """Ids of current groups of one type (exact, case-sensitive)."""
-    return current_groups(log).where(F.col("group_type_id") == F.lit(group_type)).select("id")
+    versions = current_groups(log.select("id", "_synced", "group_type_id"))
+    return versions.where(F.col("group_type_id") == F.lit(group_type)).select("id")
 
 
 def recent_profiles(log: DataFrame, limit: int = RECENT_PROFILE_LIMIT) -> DataFrame:
     """The ``limit`` current profiles updated most recently, ranked (NULL last, ties by id)."""
     order = [F.col("updated_at").desc_nulls_last(), F.col("id").asc()]
-    top = current_versions(log).orderBy(*order).limit(limit)
+    columns = ["id", "updated_at", "user_status", "first_name", "last_name", "email"]
+    top = current_versions(log.select(*columns, "_synced")).orderBy(*order).limit(limit)
     # The ranking window runs over the bounded top list only.
     rank = F.row_number().over(Window.orderBy(*order)).cast("int")
-    return top.select(rank.alias("rank"), "id", "updated_at", "user_status", "first_name", "last_name", "email")
+    return top.select(rank.alias("rank"), *columns)
 
 
 def version_stats(log: DataFrame) -> DataFrame:
@@ -120,7 +123,8 @@ def _groups(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Current profile table (summary columns)."""
-    return live_profiles(_profiles(spark, root)).select(*PROFILE_SUMMARY_COLUMNS)
+    log = _profiles(spark, root).select(*dict.fromkeys([*PROFILE_SUMMARY_COLUMNS, "_synced", "_deleted"]))
+    return live_profiles(log).select(*PROFILE_SUMMARY_COLUMNS)
 
 
 def refresh_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -155,17 +159,15 @@ def profile_version_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_work_locations(spark: SparkSession, root: str) -> DataFrame:
     """Work-location links of every current profile, with the main location marked."""
-    return work_locations(live_profiles(_profiles(spark, root)), _groups(spark, root))
+    log = _profiles(spark, root).select("id", "_synced", "_deleted", "team_positions")
+    return work_locations(live_profiles(log), _groups(spark, root))
 
 
 def drain_profile_groups(spark: SparkSession, root: str) -> DataFrame:
-    """Next state of the profile-to-group table: everything in its staging table.
-
-    Staging here is the group change log; see
-    :func:`tablesync.sources.tables.drain_staging` for the step that writes the
-    table and empties staging, and skips both when staging is empty.
-    """
-    return _groups(spark, root)
+    """The profile-to-group table after its staging table, here the group change log, was drained into it."""
+    work, staging = new_work_dir(spark, "profile-groups"), _groups(spark, root)
+    drained = drain_staging(staging, f"{work}/table", f"{work}/staging")
+    return spark.read.parquet(f"{work}/table") if drained else staging
 
 
 # ---------------------------------------------------------------------------

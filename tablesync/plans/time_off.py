@@ -72,19 +72,12 @@ def apply_rolling_batch(target: DataFrame, stage: DataFrame) -> DataFrame:
     return merge_upsert(target.select(*EVENT_COLUMNS), kept, KEY, TIME_OFF_COLUMNS)
 
 
-def refresh_time_off_table(
-    target: DataFrame, stage: DataFrame, cutoff: str = SOFT_DELETE_CUTOFF, skip_if_empty: bool = False
-) -> DataFrame:
+def refresh_time_off_table(target: DataFrame, stage: DataFrame, cutoff: str = SOFT_DELETE_CUTOFF) -> DataFrame:
     """Next state of the current time-off table: rolling upsert, then soft deletes.
 
-    An empty latest full report flags every in-scope request as deleted; with
-    ``skip_if_empty`` the soft-delete step is skipped in that case instead.
+    An empty latest full report flags every in-scope request as deleted.
     """
-    merged = apply_rolling_batch(target, stage)
-    keys = full_report_keys(stage)
-    if skip_if_empty and keys.isEmpty():
-        return merged
-    return reconcile_soft_deletes(merged, keys, KEY, in_scope(cutoff))
+    return reconcile_soft_deletes(apply_rolling_batch(target, stage), full_report_keys(stage), KEY, in_scope(cutoff))
 
 
 def reconcile_deletes(target: DataFrame, stage: DataFrame, cutoff: str = SOFT_DELETE_CUTOFF) -> DataFrame:
@@ -179,7 +172,7 @@ def retype_submit_date(table: DataFrame) -> DataFrame:
     c = F.col("date_submitted")
     as_date = (
         F.when(c.isNull(), F.lit(None).cast("date"))
-        .when(c.rlike(_SUBMIT_DATE_SHAPE), F.to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
+        .when(c.rlike(_SUBMIT_DATE_SHAPE) & F.try_to_timestamp(c).isNotNull(), F.to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
         .otherwise(F.raise_error(F.concat(F.lit("date_submitted is not a date: "), c)).cast("date"))
     )
     return retype_column(table, "date_submitted", as_date)

@@ -21,13 +21,15 @@ def checkpoint_base(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
     Uses ``spark.checkpoint.dir`` (or the SparkContext checkpoint folder) as the
-    cluster names it. Only when neither is set does it fall back to a folder in
-    the warehouse location, and registers that as the checkpoint folder so that
+    cluster names it. Only a local session may leave both unset; it gets a folder
+    in the warehouse location, registered as the checkpoint folder so that
     ``DataFrame.checkpoint()`` works.
     """
     context_dir = spark.sparkContext.getCheckpointDir()
     base = spark.conf.get("spark.checkpoint.dir", None) or context_dir
     if not base:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = f"{warehouse.rstrip('/')}/_tablesync_work"
     if not context_dir:

@@ -13,6 +13,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.operators.numbering import number_rows
+from tablesync.session import cut_lineage
+
 
 def overwrite_table(df: DataFrame, path: str) -> None:
     """Replace a table whole (delete all rows, insert the new ones)."""
@@ -28,11 +31,12 @@ def append_table(df: DataFrame, path: str, by_name_of: DataFrame | None = None)
 def stamp_batch(df: DataFrame, batch: int, as_of: datetime, index_order: list[str] | None = None) -> DataFrame:
     """Add loader metadata: ``_batch``, ``_index`` (position in the batch) and ``_synced``.
 
-    ``_index`` is unique within the batch; it follows ``index_order`` when
+    ``_index`` counts the batch's rows from 0; it follows ``index_order`` when
     given, else the input's partition order.
     """
-    idx = F.monotonically_increasing_id()
-    out = df.withColumn("_batch", F.lit(batch).cast("bigint")).withColumn("_index", idx)
+    ordered = df.orderBy(*index_order) if index_order else df
+    out = number_rows(cut_lineage(ordered), "_index").withColumn("_batch", F.lit(batch).cast("bigint"))
+    out = out.select(*df.columns, "_batch", "_index")
     return out.withColumn("_synced", F.lit(as_of).cast("timestamp_ntz"))
 
 
@@ -144,15 +148,13 @@ def read_paged_records(
     page_col: str,
     records_col: str,
     page_size: int | None = None,
-    max_pages: int | None = None,
 ) -> DataFrame:
     """Concatenate the record arrays of numbered response pages, stopping where paging stops.
 
     Per group (one paged listing), paging ends at the first page that lacks
     the records key (NULL records) or, with ``page_size``, holds fewer
-    records; that short page's records still count. ``max_pages`` caps the
-    pages read, as the extract's request limit does. Returns one row per
-    record with its page and position.
+    records; that short page's records still count. Returns one row per record
+    with its page and position.
     """
     records = F.col(records_col)
     ends = records.isNull()
@@ -164,8 +166,6 @@ def read_paged_records(
     bounded = pages.join(stop, on=group_cols, how="left").where(
         F.col("_last_page").isNull() | (F.col(page_col) <= F.col("_last_page"))
     )
-    if max_pages is not None:
-        bounded = bounded.where(F.col(page_col) <= F.lit(max_pages))
     return bounded.select(*group_cols, page_col, F.posexplode(records_col).alias("_pos", "record"))
 
 

@@ -36,7 +36,7 @@ from pyspark.sql.types import (
 
 from tablesync.operators import latest_batch, latest_batch_per_feed, latest_per_key, mirror_actions, prune_history
 from tablesync.plans import devices, duty_logs, profiles, telematics, time_off
-from tablesync.session import cut_lineage, new_work_dir, read_table
+from tablesync.session import cut_lineage, new_work_dir, read_table, table_path
 from tablesync.streaming.state import VersionedTable
 
 
@@ -84,6 +84,16 @@ def file_stream(
     return reader.format(fmt).load(folder)
 
 
+def table_stream(spark: SparkSession, root: str, table: str, schema: StructType | None = None) -> DataFrame:
+    """Stream the files of a table of ``root``, each file once, whether it is a single file or a folder of part files.
+
+    The path is a pattern that only the table's own name matches: a stream
+    accepts a single file as a match of a pattern, but not as its plain path.
+    """
+    schema = schema or read_table(spark, root, table).schema
+    return spark.readStream.schema(schema).parquet(f"{table_path(root, table)[:-1]}[t]")
+
+
 def _start(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
@@ -238,10 +248,9 @@ def latest_batch_view_job(
     late changes nothing.
     """
     schema = stream.schema
-    spark = stream.sparkSession
+    view = VersionedTable(stream.sparkSession, view_path)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        view = VersionedTable(spark, view_path)
         combined = view.read(schema, before=batch_id).unionByName(batch.where(F.col("_batch").isNotNull()))
         nxt = latest_batch(combined) if feeds is None else latest_batch_per_feed(combined, feeds)
         view.write(nxt, batch_id)
@@ -266,13 +275,12 @@ def stream_apply_job(
     and ``prune(staging)`` second, each as the trigger's version, so a replayed
     trigger recomputes and overwrites the same versions.
     """
-    spark = stream.sparkSession
     stage_schema = stream.schema
     target_schema = initial_target.schema
+    target = VersionedTable(stream.sparkSession, target_path)
+    staging = VersionedTable(stream.sparkSession, staging_path)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        target = VersionedTable(spark, target_path)
-        staging = VersionedTable(spark, staging_path)
         if target.latest_version(batch_id) is None:
             previous = initial_target
         else:
@@ -339,12 +347,11 @@ def device_mirror_job(
     device. Each trigger writes the location table's next state and the
     update/insert/delete actions against the previous one.
     """
-    spark = events.sparkSession
+    state, table, actions = (
+        VersionedTable(events.sparkSession, path) for path in (f"{state_path}/state", location_path, f"{state_path}/actions")
+    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        state = VersionedTable(spark, f"{state_path}/state")
-        table = VersionedTable(spark, location_path)
-        actions = VersionedTable(spark, f"{state_path}/actions")
         prev = state.read(_POSITION_SCHEMA, before=batch_id)
         combined = prev.unionByName(batch)
         status = combined.where((F.col("kind") == "status") & F.col("_batch").isNotNull())
@@ -373,14 +380,10 @@ def read_versioned(spark: SparkSession, path: str, schema: StructType) -> DataFr
 # Table-level entry points: run each job over the landed table in ``root``.
 
 
-def _glob(table: str) -> str:
-    return f"{table}.parquet"
-
-
 def ingest_time_off_stream(spark: SparkSession, root: str) -> DataFrame:
     """Time-off staging as ingested from landed files, each file once."""
     work = new_work_dir(spark, "ingest_time_off_stream")
-    stream = file_stream(spark, root, _glob("timeoff_stage"), TIMEOFF_STAGE_SCHEMA)
+    stream = table_stream(spark, root, "timeoff_stage", TIMEOFF_STAGE_SCHEMA)
     run_to_end(ingest_job(stream, f"{work}/table", f"{work}/checkpoint"))
     return spark.read.schema(TIMEOFF_STAGE_SCHEMA).parquet(f"{work}/table")
 
@@ -388,7 +391,7 @@ def ingest_time_off_stream(spark: SparkSession, root: str) -> DataFrame:
 def stream_load_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running load audit of time-off staging."""
     work = new_work_dir(spark, "stream_load_counts")
-    stream = file_stream(spark, root, _glob("timeoff_stage"), TIMEOFF_STAGE_SCHEMA)
+    stream = table_stream(spark, root, "timeoff_stage", TIMEOFF_STAGE_SCHEMA)
     run_to_end(load_counts_job(stream, f"{work}/table", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/table")
 
@@ -396,7 +399,7 @@ def stream_load_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_latest_batch(spark: SparkSession, root: str) -> DataFrame:
     """The latest-batch view of each time-off feed, maintained from the stream."""
     work = new_work_dir(spark, "stream_latest_batch")
-    stream = file_stream(spark, root, _glob("timeoff_stage"), TIMEOFF_STAGE_SCHEMA)
+    stream = table_stream(spark, root, "timeoff_stage", TIMEOFF_STAGE_SCHEMA)
     run_to_end(latest_batch_view_job(stream, f"{work}/view", f"{work}/checkpoint"))
     return read_versioned(spark, f"{work}/view", TIMEOFF_STAGE_SCHEMA)
 
@@ -404,7 +407,7 @@ def stream_latest_batch(spark: SparkSession, root: str) -> DataFrame:
 def stream_latest_profile(spark: SparkSession, root: str) -> DataFrame:
     """The current profile table, maintained from the change-log stream."""
     work = new_work_dir(spark, "stream_latest_profile")
-    stream = file_stream(spark, root, _glob("profile_log"))
+    stream = table_stream(spark, root, "profile_log")
 
     run_to_end(latest_per_key_job(stream, f"{work}/table", f"{work}/checkpoint"))
     table = read_latest_per_key(spark, f"{work}/table", profiles.live_winners)
@@ -414,7 +417,7 @@ def stream_latest_profile(spark: SparkSession, root: str) -> DataFrame:
 def stream_group_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The current group table, maintained from the change-log stream."""
     work = new_work_dir(spark, "stream_group_refresh")
-    stream = file_stream(spark, root, _glob("group_log"))
+    stream = table_stream(spark, root, "group_log")
     run_to_end(latest_per_key_job(stream, f"{work}/table", f"{work}/checkpoint"))
     return read_latest_per_key(spark, f"{work}/table").select(*stream.columns)
 
@@ -423,7 +426,7 @@ def stream_refresh_time_off(spark: SparkSession, root: str) -> DataFrame:
     """The time-off table after applying every arriving staging load."""
     work = new_work_dir(spark, "stream_refresh_time_off")
     initial = read_table(spark, root, "timeoff_events").select(*time_off.EVENT_COLUMNS)
-    stream = file_stream(spark, root, _glob("timeoff_stage"), TIMEOFF_STAGE_SCHEMA)
+    stream = table_stream(spark, root, "timeoff_stage", TIMEOFF_STAGE_SCHEMA)
     run_to_end(refresh_time_off_job(stream, initial, f"{work}/target", f"{work}/staging", f"{work}/checkpoint"))
     return read_versioned(spark, f"{work}/target", initial.schema)
 
@@ -431,7 +434,7 @@ def stream_refresh_time_off(spark: SparkSession, root: str) -> DataFrame:
 def stream_device_status_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The device-status snapshot table, replaced per trigger by the newest batch seen."""
     work = new_work_dir(spark, "stream_device_status_snapshot")
-    stream = file_stream(spark, root, _glob("device_status_log"))
+    stream = table_stream(spark, root, "device_status_log")
     run_to_end(latest_batch_view_job(stream, f"{work}/view", f"{work}/checkpoint", feeds=None))
     return read_versioned(spark, f"{work}/view", stream.schema)
 
@@ -440,7 +443,7 @@ def stream_device_mirror(spark: SparkSession, root: str) -> DataFrame:
     """The location table mirrored from streaming status snapshots and device records."""
     work = new_work_dir(spark, "stream_device_mirror")
     events = device_events(
-        file_stream(spark, root, _glob("device_status_log")), file_stream(spark, root, _glob("fleet_feed"))
+        table_stream(spark, root, "device_status_log"), table_stream(spark, root, "fleet_feed")
     )
     run_to_end(device_mirror_job(events, f"{work}/locations", f"{work}/state", f"{work}/checkpoint"))
     return read_versioned(spark, f"{work}/locations", LOCATION_SCHEMA)
@@ -449,7 +452,7 @@ def stream_device_mirror(spark: SparkSession, root: str) -> DataFrame:
 def stream_duty_log_projection(spark: SparkSession, root: str) -> DataFrame:
     """Duty logs flattened as they land, once per log version."""
     work = new_work_dir(spark, "stream_duty_log_projection")
-    stream = file_stream(spark, root, _glob("hos_logs"))
+    stream = table_stream(spark, root, "hos_logs")
     run_to_end(duty_log_projection_job(stream, f"{work}/table", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/table")
 
@@ -457,7 +460,7 @@ def stream_duty_log_projection(spark: SparkSession, root: str) -> DataFrame:
 def stream_exception_feed(spark: SparkSession, root: str) -> DataFrame:
     """Exception events of the configured rules with known drivers, forwarded as they land."""
     work = new_work_dir(spark, "stream_exception_feed")
-    stream = file_stream(spark, root, _glob("fleet_feed"))
+    stream = table_stream(spark, root, "fleet_feed")
     run_to_end(exception_feed_job(stream, f"{work}/table", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/table")
 
@@ -465,7 +468,7 @@ def stream_exception_feed(spark: SparkSession, root: str) -> DataFrame:
 def stream_refresh_profiles(spark: SparkSession, root: str) -> DataFrame:
     """The current profile table, refreshed per arriving change-log load with the log pruned after each run."""
     work = new_work_dir(spark, "stream_refresh_profiles")
-    stream = file_stream(spark, root, _glob("profile_log"))
+    stream = table_stream(spark, root, "profile_log")
     empty = spark.createDataFrame([], stream.schema)
     run_to_end(stream_apply_job(
         stream,

@@ -5,6 +5,9 @@ it to ``<path>/v=<batch id>``; Spark's ``_SUCCESS`` marker says the version is
 complete. A replayed micro-batch reads the newest complete version *below* its
 own id, so it recomputes the same state and overwrites its own version:
 the sink is exactly-once even though ``foreachBatch`` is at-least-once.
+
+The newest two versions are kept. Older ones are removed once a later one is
+complete, but only those that the same job object wrote.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._written: list[int] = []
 
     def _versions(self) -> list[int]:
         jvm = self.spark.sparkContext._jvm
@@ -48,3 +52,8 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        self._written = [v for v in self._written if v != version] + [version]
+        for old in self._written[:-2]:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/v={old}")
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self._written = self._written[-2:]

@@ -197,20 +197,7 @@ def test_dates_and_local_time_across_daylight_saving(spark):
             assert [r[0] for r in rows] == [e[0] for e in expected]
 
 
-def test_with_ref_ids_lookup_and_per_row_agree(spark):
-    from tablesync.functions import with_ref_ids
-
-    # Made-up raw references, repeated as landed logs repeat them.
-    texts = ['{"id": "b1"}', '"b2"', "{}", None, '{"id": "b1"}', '"b2"', "broken"]
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, driver string")
-    looked_up = with_ref_ids(df, {"driver_id": "driver"}).orderBy("n").collect()
-    per_row = with_ref_ids(df, {"driver_id": "driver"}, max_distinct=0).orderBy("n").collect()
-    assert [r["driver_id"] for r in looked_up] == [r["driver_id"] for r in per_row] == [
-        "b1", "b2", None, None, "b1", "b2", None
-    ]
-
-
-def test_refresh_can_skip_soft_deletes_without_a_full_report(spark):
+def test_refresh_without_a_full_report_flags_every_request(spark):
     cols = ", ".join(f"{c} string" for c in ["feed"]) + ", " + ", ".join(
         f"{c} {t}" for c, t in [
             ("_batch", "bigint"), ("_index", "bigint"), ("_synced", "timestamp_ntz"), ("legal_first_name", "string"),
@@ -226,5 +213,27 @@ def test_refresh_can_skip_soft_deletes_without_a_full_report(spark):
         spark.createDataFrame([("k", "2024-03-01")], "record_id string, date_submitted string"), allowMissingColumns=True
     )
     flagged = time_off.refresh_time_off_table(target, stage).first()["record_deleted"]
-    kept = time_off.refresh_time_off_table(target, stage, skip_if_empty=True).first()["record_deleted"]
-    assert (flagged, kept) == (True, None)
+    assert flagged is True
+
+
+def test_merge_rejects_repeated_source_keys(spark):
+    target = spark.createDataFrame([("a", 1)], "k string, v int")
+    twice = spark.createDataFrame([("a", 2), ("a", 3)], "k string, v int")
+    with pytest.raises(Exception, match="more than one source row"):
+        merge_upsert(target, twice, "k").collect()
+    nulls = spark.createDataFrame([(None, 2), (None, 3)], "k string, v int")
+    assert merge_upsert(target, nulls, "k").count() == 3
+
+
+def test_chunks_need_a_size_for_every_group(spark):
+    rows = spark.createDataFrame([("a",), ("b",)], "action string")
+    with pytest.raises(ValueError, match="'b'"):
+        assign_chunks(rows, "action", {"a": 5})
+
+
+def test_submit_dates_with_an_impossible_time_stop_the_job(spark):
+    ok = spark.createDataFrame([("2024-02-01 23:59:59",), ("2024-02-01",), (None,)], "date_submitted string")
+    assert [str(r[0]) for r in time_off.retype_submit_date(ok).collect()] == ["2024-02-01", "2024-02-01", "None"]
+    # Deliberately corrupted for the test.
+    with pytest.raises(Exception, match="not a date"):
+        time_off.retype_submit_date(spark.createDataFrame([("2024-02-01 99:99:99",)], "date_submitted string")).collect()

@@ -56,8 +56,6 @@ def test_paged_records_stop_at_short_or_empty_page(spark):
     )
     got = sorted(tuple(r) for r in read_paged_records(pages, ["listing"], "page", "records", page_size=2).collect())
     assert got == [("p", 1, 0, "a"), ("p", 1, 1, "b"), ("p", 2, 0, "c"), ("q", 1, 0, "x"), ("q", 1, 1, "y")]
-    capped = read_paged_records(pages, ["listing"], "page", "records", page_size=2, max_pages=1)
-    assert capped.count() == 4
 
 
 def test_entity_feed_and_iso_text(spark, tmp_dir):

@@ -210,3 +210,21 @@ def test_latest_per_key_stream_tombstones_and_late_versions(spark, tmp_dir):
     assert sorted((r["id"], r["name"]) for r in live.collect()) == [("b", "b3"), ("c", "c2")]
     everything = sorted((r["id"], r["name"]) for r in jobs.read_latest_per_key(spark, out).collect())
     assert everything == [("a", "a3"), ("b", "b3"), ("c", "c2"), ("d", "d4")]
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_dir):
+    """The same rows come from a table in one file and from its copy in several part files."""
+    for table in ("timeoff_stage", "group_log"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").repartition(3).write.parquet(f"{tmp_dir}/{table}.parquet")
+    for job in (jobs.ingest_time_off_stream, jobs.stream_latest_batch, jobs.stream_group_refresh):
+        found = job(spark, tmp_dir)
+        assert found.count() > 0
+        same_rows(found, job(spark, sf001))
+
+
+def test_versioned_table_keeps_two_versions(spark, tmp_dir):
+    table = jobs.VersionedTable(spark, f"{tmp_dir}/table")
+    for version in range(5):
+        table.write(spark.range(version + 1), version)
+    assert table._versions() == [3, 4]
+    assert table.read(spark.range(1).schema).count() == 5
