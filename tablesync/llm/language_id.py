@@ -10,7 +10,6 @@ whole tables.
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterable, Iterator
 

@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text that a worker holds as Python objects at once; a longer text makes a portion of its own.
-PORTION_BYTES = 8 << 20
+#: Bytes of text that a worker holds at once, as objects and arrays that can take 80 times their memory.
+#: A longer text makes a portion of its own.
+PORTION_BYTES = 2 << 20
 
 
 def portions(batches: Iterable[pa.RecordBatch], column: str, limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
