@@ -31,8 +31,8 @@ from tablesync.session import cut_lineage, new_work_dir, read_table
 BANDS, BAND_REGISTERS = 20, 4
 #: An estimate may be this much lower than the true similarity: over four standard errors at 0.8.
 ESTIMATE_MARGIN = 0.18
-#: Members of a group that one task compares.
-BLOCK = 1024
+#: Members of a group that one task compares, and the shingles that they hold on average.
+BLOCK, MEMBER_SHINGLES = 1024, 2048
 
 
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
@@ -99,7 +99,8 @@ def _exact_links(words: int, similarity: float):
 
     def link(unit: pa.Table) -> pa.Table:
         nodes = unit["node"].to_numpy()
-        shingles, sizes = shingle_sets(unit["text"].to_pylist(), words)
+        sets = [shingle_sets(part["text"].to_pylist(), words) for part in portions(unit.to_batches(), "text")]
+        shingles, sizes = (np.concatenate(parts) for parts in zip(*sets, strict=True))
         _, shingles = np.unique(shingles, return_inverse=True)
         bounds = np.concatenate([[0], np.cumsum(sizes)])
         marked = np.zeros(int(shingles.max(initial=0)) + 1, np.int32)
@@ -165,8 +166,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     likely = members.join(classes.select("node", "n_shingles", "registers"), "node").groupBy("unit").applyInArrow(_likely_links(similarity), "node long, to long")
 
     clusters = connected_components(likely)
-    sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
-    members = _in_blocks(clusters.join(sizes, "component"), "component", F.col("size")).join(classes.select("node", "first.*"), "node")
+    clusters = clusters.join(classes.select("node", "n_shingles", "first.*"), "node")
+    sizes = clusters.groupBy("component").agg(F.greatest(F.count("*"), F.sum("n_shingles") / MEMBER_SHINGLES).alias("size"))
+    members = _in_blocks(clusters.join(sizes, "component"), "component", F.col("size"))
     texts = with_row_key(docs.select("doc_id", "text")).select(*ROW_KEY, F.col("text").cast("binary").alias("text")).dropDuplicates(ROW_KEY)
     exact = members.select(*ROW_KEY, "unit", "node").join(texts, ROW_KEY).groupBy("unit").applyInArrow(_exact_links(words, similarity), "node long, to long")
 
