@@ -102,3 +102,38 @@ def test_combine_csv_widens_numbers_and_falls_back_to_text(spark, tmp_dir):
     df = combine_csv(spark, drop)
     assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [("id", "string"), ("v", "double")]
     assert sorted(tuple(r) for r in df.collect()) == [("1", 2.5), ("x7", 3.0)]
+
+
+def test_combine_csv_reads_names_with_spaces_and_brackets(spark, tmp_dir):
+    drop = os.path.join(tmp_dir, "drop")
+    os.makedirs(drop)
+    for name, text in {"a.csv": "x,y\n1,2\n", "b c.csv": "y,z\n3,4\n", "d [1]%20.csv": '"x","z, w"\n5,6\n', "e.csv": ""}.items():
+        with open(os.path.join(drop, name), "w") as f:
+            f.write(text)
+    df = combine_csv(spark, drop)
+    assert df.columns == ["x", "y", "z", "z, w"]
+    assert sorted(map(tuple, df.collect()), key=str) == [(1, 2, None, None), (5, None, None, 6), (None, 3, 4, None)]
+
+
+def test_parquet_to_csv_isolates_broken_data_and_can_run_again(spark, tmp_dir):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tablesync.sources.files import parquet_to_csv
+
+    drop, out = os.path.join(tmp_dir, "drop"), os.path.join(tmp_dir, "out")
+    os.makedirs(drop)
+    pq.write_table(pa.table({"a": [1, 2], "b": ["x", None]}), os.path.join(drop, "x y.parquet"))
+    pq.write_table(pa.table({"a": pa.array([], pa.int64())}), os.path.join(drop, "none.parquet"))
+    # Deliberately corrupted for the test: the footer is whole, the data pages are not.
+    broken = os.path.join(drop, "broken.parquet")
+    pq.write_table(pa.table({"a": list(range(1000))}), broken)
+    with open(broken, "r+b") as f:
+        f.seek(4)
+        f.write(b"\xff" * 600)
+    for _ in range(2):
+        report = {r[0]: (r[1], r[2]) for r in parquet_to_csv(spark, drop, out).collect()}
+        assert report == {"x y.parquet": ("converted", 2), "none.parquet": ("converted", 0), "broken.parquet": ("failed", 0)}
+        back = spark.read.option("header", True).csv(os.path.join(out, "x y.csv"))
+        assert sorted(map(tuple, back.collect())) == [("1", "x"), ("2", None)]
+        assert spark.read.option("header", True).csv(os.path.join(out, "none.csv")).columns == ["a"]
