@@ -201,6 +201,15 @@ def _items(*pairs: tuple[Column, Column]) -> Column:
     return F.when(F.size(arr) > 0, arr)
 
 
+PHONES = "array<struct<value:string,type:string,metadata:struct<primary:boolean>>>"
+
+
+def _phone(column: str, kind: str, primary: bool = False) -> Column:
+    """One phone number of a contact; JSON text leaves out the mark of those that are not the primary one."""
+    mark = F.struct(F.lit(True).alias("primary")) if primary else F.lit(None).cast("struct<primary:boolean>")
+    return F.struct(F.col(column).alias("value"), F.lit(kind).alias("type"), mark.alias("metadata"))
+
+
 def relations(family_info: Column) -> Column:
     """Array of {person, type} from family-information JSON; NULL unless a JSON array."""
     v = F.try_parse_json(family_info)
@@ -230,11 +239,11 @@ def contact_body(organization: str = DEFAULT_ORGANIZATION) -> Column:
     has_group = _non_empty(F.col("group_name"))
     phones = F.coalesce(
         _items(
-            (_non_empty(F.col("mobile_phone")), F.struct(F.col("mobile_phone").alias("value"), F.lit("mobile").alias("type"))),
-            (_non_empty(F.col("office_direct_dial")), F.struct(F.col("office_direct_dial").alias("value"), F.lit("work").alias("type"))),
-            (executive & _non_empty(F.col("home_phone")), F.struct(F.col("home_phone").alias("value"), F.lit("home").alias("type"))),
+            (_non_empty(F.col("mobile_phone")), _phone("mobile_phone", "mobile", primary=True)),
+            (_non_empty(F.col("office_direct_dial")), _phone("office_direct_dial", "work")),
+            (executive & _non_empty(F.col("home_phone")), _phone("home_phone", "home")),
         ),
-        F.array().cast("array<struct<value:string,type:string>>"),
+        F.array().cast(PHONES),
     )
     emails = _items(
         (_non_empty(F.col("email")), F.struct(F.col("email").alias("value"), F.lit("work").alias("type"))),
@@ -508,7 +517,8 @@ def nested_contact_body(organization: str = DEFAULT_ORGANIZATION) -> Column:
     """Nested directory contact for a desired contact built from a current HR profile.
 
     Given name is the preferred name, else the first name; the organization
-    always carries the job title and the main work location; the mobile phone
+    always carries the job title and the main work location, which is the last
+    of those that the contact lists; the mobile phone
     is listed for active people even when empty; executive contacts add home
     phone, birthday, personal email, the home address and the emergency contact
     as a relation when one is named.
@@ -518,11 +528,11 @@ def nested_contact_body(organization: str = DEFAULT_ORGANIZATION) -> Column:
     given = first_non_empty("preferred_name", "first_name")
     phones = F.coalesce(
         _items(
-            (F.col("active_employee"), F.struct(F.col("mobile_phone").alias("value"), F.lit("mobile").alias("type"))),
-            (_non_empty(F.col("office_direct_dial")), F.struct(F.col("office_direct_dial").alias("value"), F.lit("work").alias("type"))),
-            (executive & _non_empty(F.col("home_phone")), F.struct(F.col("home_phone").alias("value"), F.lit("home").alias("type"))),
+            (F.col("active_employee"), _phone("mobile_phone", "mobile", primary=True)),
+            (_non_empty(F.col("office_direct_dial")), _phone("office_direct_dial", "work")),
+            (executive & _non_empty(F.col("home_phone")), _phone("home_phone", "home")),
         ),
-        F.array().cast("array<struct<value:string,type:string>>"),
+        F.array().cast(PHONES),
     )
     emails = _items(
         (F.lit(True), F.struct(F.col("email").alias("value"), F.lit("work").alias("type"))),
@@ -544,14 +554,17 @@ def nested_contact_body(organization: str = DEFAULT_ORGANIZATION) -> Column:
         )).alias("names"),
         emails.alias("emailAddresses"),
         F.array(F.struct(
-            F.lit(organization).alias("name"), F.col("job_title").alias("title"), F.col("work_location").alias("location"),
+            F.lit(organization).alias("name"), F.col("job_title").alias("title"), F.try_element_at("work_locations", F.lit(-1)).alias("location"),
         )).alias("organizations"),
         phones.alias("phoneNumbers"),
         F.array(F.struct(F.struct(label.alias("contactGroupResourceName")).alias("contactGroupMembership"))).alias("memberships"),
-        F.array_compact(F.array(
-            F.when(F.col("work_location").isNotNull(), F.struct(F.lit("Work Location").alias("key"), F.col("work_location").alias("value"))),
-            F.struct(F.lit(EXTERNAL_ID_KEY).alias("key"), F.col("external_id").alias("value")),
-        )).alias("userDefined"),
+        F.concat(
+            F.coalesce(
+                F.transform("work_locations", lambda title: F.struct(F.lit("Work Location").alias("key"), title.alias("value"))),
+                F.array().cast("array<struct<key:string,value:string>>"),
+            ),
+            F.array(F.struct(F.lit(EXTERNAL_ID_KEY).alias("key"), F.col("external_id").alias("value"))),
+        ).alias("userDefined"),
         F.when(executive, F.array(address)).alias("addresses"),
         F.when(executive & F.col("dob").isNotNull(), F.array(birthday)).alias("birthdays"),
         F.when(executive & _non_empty(F.col("emergency_contact")), F.array(relation)).alias("relations"),
@@ -561,11 +574,12 @@ def nested_contact_body(organization: str = DEFAULT_ORGANIZATION) -> Column:
 def nested_bodies(profile_log: DataFrame, group_log: DataFrame, organization: str = DEFAULT_ORGANIZATION) -> DataFrame:
     """Every desired contact of the current HR profiles with its nested body."""
     profiles = live_profiles(profile_log)
-    main = work_locations(profiles, group_log).where(F.col("is_main")).select(
-        F.col("profile_id").alias("id"), F.col("location_title").alias("work_location")
+    in_order = F.array_sort(F.collect_list(F.when(F.col("location_title").isNotNull(), F.struct("link_pos", "location_title"))))
+    places = work_locations(profiles, group_log).groupBy(F.col("profile_id").alias("id")).agg(
+        in_order.getField("location_title").alias("work_locations")
     )
     status = F.when(F.col("user_status") == "active", F.lit(True)).when(F.col("user_status") == "inactive", F.lit(False))
-    people = profiles.withColumn("active_employee", status).join(main, on="id", how="left")
+    people = profiles.withColumn("active_employee", status).join(places, on="id", how="left")
     people = people.withColumn("job_title", F.get_json_object("team_positions", "$[0].title"))
     desired = desired_contacts(people)
     return desired.select("id", "external_id", "contact_type", nested_contact_body(organization).alias("person")).withColumn(

@@ -237,3 +237,25 @@ def test_submit_dates_with_an_impossible_time_stop_the_job(spark):
     # Deliberately corrupted for the test.
     with pytest.raises(Exception, match="not a date"):
         time_off.retype_submit_date(spark.createDataFrame([("2024-02-01 99:99:99",)], "date_submitted string")).collect()
+
+
+def test_nested_contacts_list_every_work_location(spark, sf001):
+    import json
+
+    from tablesync.plans import contacts, profiles
+
+    groups = read_table(spark, sf001, "group_log").withColumn("group_type_id", F.lit(profiles.WORK_LOCATION_TYPE))
+    places = [(r["id"], r["title"]) for r in profiles.current_groups(groups).where("title IS NOT NULL").orderBy("id").limit(2).collect()]
+    # Made-up team links: two work locations around a group that does not exist.
+    teams = json.dumps([{"team": places[1][0], "title": "a"}, {"team": "none", "title": "b"}, {"team": places[0][0], "title": "c"}])
+    people = read_table(spark, sf001, "profile_log").withColumn("team_positions", F.lit(teams))
+    links = profiles.work_locations(profiles.live_profiles(people), groups)
+    assert {tuple(r)[1:] for r in links.collect()} == {(0, *places[1], False), (2, *places[0], True)}
+    found = contacts.nested_bodies(people, groups).collect()
+    assert found
+    for row in found:
+        person = row["person"]
+        assert [tuple(u) for u in person["userDefined"]] == [
+            ("Work Location", places[1][1]), ("Work Location", places[0][1]), ("GUID", row["external_id"])]
+        assert person["organizations"][0]["location"] == places[0][1]
+        assert all((p["metadata"] is not None) == (p["type"] == "mobile") for p in person["phoneNumbers"])
