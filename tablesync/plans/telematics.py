@@ -224,19 +224,13 @@ def run_telematics_extract(
     """Append the device-status snapshot and the entity records as one load batch; return the cursor.
 
     The entity records are written in one pass, partitioned by entity and
-    batch (``<out_root>/records/entity=<name>/_batch=<n>``); the snapshot goes to
-    ``<out_root>/DeviceStatusInfo``. A retried batch replaces its own partitions.
+    batch (``<out_root>/records/_batch=<n>/entity=<name>``); the snapshot goes to
+    ``<out_root>/DeviceStatusInfo``. A retried batch replaces its own partition.
     """
     from tablesync.operators import latest_batch
-    from tablesync.sources.tables import append_feed_batch, stamp_batch
+    from tablesync.sources.tables import append_feed_batch, stamp_batch, write_batch
 
     records = telematics_records(spark.read.parquet(feed_path), spark.read.parquet(users_path), as_of)
-    (
-        stamp_batch(records, batch, as_of)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("entity", "_batch")
-        .parquet(f"{out_root.rstrip('/')}/records")
-    )
+    write_batch(stamp_batch(records, batch, as_of), f"{out_root.rstrip('/')}/records", batch, ["entity"])
     snapshot = latest_batch(status).drop("_batch", "_index", "_synced")
     return append_feed_batch({"DeviceStatusInfo": snapshot}, out_root, batch, as_of)
\ No newline at end of file

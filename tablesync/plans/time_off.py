@@ -75,9 +75,23 @@ def apply_rolling_batch(target: DataFrame, stage: DataFrame) -> DataFrame:
 def refresh_time_off_table(target: DataFrame, stage: DataFrame, cutoff: str = SOFT_DELETE_CUTOFF) -> DataFrame:
     """Next state of the current time-off table: rolling upsert, then soft deletes.
 
-    An empty latest full report flags every in-scope request as deleted.
+    Equals :func:`apply_rolling_batch` followed by :func:`reconcile_deletes`, but
+    joins the current table once: the rolling rows and the full report's keys,
+    both small beside it, are joined with each other first. An empty latest full
+    report flags every in-scope request as deleted.
     """
-    return reconcile_soft_deletes(apply_rolling_batch(target, stage), full_report_keys(stage), KEY, in_scope(cutoff))
+    rolling = latest_per_key(latest_feed_batch(stage, "rolling"), [KEY], ["_index"], columns=TIME_OFF_COLUMNS)
+    rolling = rolling.select(KEY, *[F.col(c).alias(f"_new_{c}") for c in TIME_OFF_COLUMNS], F.lit(True).alias("_rolled"))
+    reported = full_report_keys(stage).distinct().withColumn("_reported", F.lit(True))
+    changes = rolling.join(reported, KEY, "full_outer").withColumnRenamed(KEY, "_change_key")
+    current = target.select(*EVENT_COLUMNS, F.lit(True).alias("_current"))
+    joined = current.join(changes, F.col(KEY) == F.col("_change_key"), "full_outer")
+    table = joined.where(F.col("_current") | F.col("_rolled")).select(
+        *[F.when(F.col("_rolled"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in TIME_OFF_COLUMNS],
+        "record_deleted", "_reported",
+    )
+    flag = F.when(in_scope(cutoff) & F.col(KEY).isNotNull(), F.col("_reported").isNull()).otherwise(F.col("record_deleted"))
+    return table.select(*TIME_OFF_COLUMNS, flag.alias("record_deleted"))
 
 
 def reconcile_deletes(target: DataFrame, stage: DataFrame, cutoff: str = SOFT_DELETE_CUTOFF) -> DataFrame:
@@ -418,7 +432,7 @@ def run_time_off_refresh_bucketed(
 ) -> None:
     """As :func:`run_time_off_refresh`, for a current table kept as a catalog table bucketed by ``record_id``.
 
-    The upsert join reads the bucketed table without an exchange; the next
+    The refresh reads the bucketed table without an exchange; the next
     state is saved bucketed the same way, so every refresh stays shuffle-free
     on the large side. Spark reuses the buckets only when there are at least
     as many as ``spark.sql.shuffle.partitions``, which is the default count.

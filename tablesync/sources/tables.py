@@ -7,7 +7,7 @@ given by the caller, and staging is pruned only after the target is written.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,21 +40,21 @@ def stamp_batch(df: DataFrame, batch: int, as_of: datetime, index_order: list[st
     return out.withColumn("_synced", F.lit(as_of).cast("timestamp_ntz"))
 
 
+def write_batch(stamped: DataFrame, path: str, batch: int, partition_by: Sequence[str] = ()) -> None:
+    """Write a stamped load batch to its own partition ``<path>/_batch=<n>``.
+
+    A retried batch replaces what it wrote before, also when it now has no rows.
+    """
+    stamped.drop("_batch").write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path.rstrip('/')}/_batch={batch}")
+
+
 def append_feed_batch(tables: Mapping[str, DataFrame], root: str, batch: int, as_of: datetime) -> datetime:
     """Append several feeds as one load batch under one cursor; returns ``as_of`` as the next cursor.
 
-    Each feed goes to ``<root>/<name>`` partitioned by ``_batch``; dynamic
-    partition overwrite makes a retried batch replace its own partition
-    instead of appending twice.
+    Each feed goes to ``<root>/<name>``, partitioned by ``_batch`` (see :func:`write_batch`).
     """
     for name, df in tables.items():
-        (
-            stamp_batch(df, batch, as_of)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_batch")
-            .parquet(f"{root.rstrip('/')}/{name}")
-        )
+        write_batch(stamp_batch(df, batch, as_of), f"{root.rstrip('/')}/{name}", batch)
     return as_of
 
 

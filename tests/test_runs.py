@@ -109,11 +109,39 @@ def test_telematics_extract_appends_stamped_batch(spark, sf001, tmp_dir):
 def test_report_extract_writes_feeds_and_rejects(spark, sf001, tmp_dir):
     rejects = report.run_report_extract(spark, table_path(sf001, "report_pages"), tmp_dir, 1, dt.datetime(2025, 1, 1))
     extracted = report.extract_time_off_report(spark, sf001)
-    written = sum(spark.read.parquet(os.path.join(tmp_dir, f"time_off_{f}")).count() for f in ("rolling", "full"))
-    assert written == extracted.count()
+    stage = spark.read.parquet(os.path.join(tmp_dir, "timeoff_stage"))
+    assert rows(stage.select("feed", "record_id")) == rows(extracted.select("report", "record_id"))
+    assert sorted(r[0] for r in stage.select("_index").collect()) == list(range(stage.count()))
     assert spark.read.parquet(os.path.join(tmp_dir, "rejects")).count() == rejects.count()
 
 
+def test_extracted_report_feeds_the_refresh(spark, sf001, tmp_dir):
+    labels = ["GUID", "Date Submitted", "Date Updated", "Leave Start", "Leave End", "Approved", "Days Off"]
+
+    def page(no, *cells):
+        return "rolling", dt.datetime(2024, 6, 2, tzinfo=dt.timezone.utc), no, [([{"label": x} for x in labels], list(cells))]
+
+    def cells(guid, days):  # made-up requests of one day
+        return [guid, "2024-06-01", "2024-06-01 09:00 AM", "2024-07-01", "2024-07-02", "true", days]
+
+    schema = spark.read.parquet(table_path(sf001, "report_pages")).schema
+    pages = [page(2, cells("a", "3.0"), cells("b", "")), page(1, cells("a", "1.0"), cells("a", "2.0"))]
+    spark.createDataFrame(pages, schema).repartition(2).write.parquet(f"{tmp_dir}/pages")
+    report.run_report_extract(spark, f"{tmp_dir}/pages", tmp_dir, 7, dt.datetime(2025, 1, 1))
+    events = spark.read.parquet(table_path(sf001, "timeoff_events"))
+    events.limit(0).write.parquet(f"{tmp_dir}/events")
+    time_off.run_time_off_refresh(spark, f"{tmp_dir}/events", f"{tmp_dir}/timeoff_stage", f"{tmp_dir}/new", f"{tmp_dir}/pruned")
+    found = spark.read.parquet(f"{tmp_dir}/new")
+    assert [f.dataType for f in found.schema] == [f.dataType for f in events.schema]
+    assert sorted(tuple(r) for r in found.select("guid", "days_off", "approved", "_batch", "record_deleted").collect()) == [
+        ("a", 3.0, True, 7, True), ("b", None, True, 7, True)]
+
+    # A retry that finds nothing clears the batch.
+    spark.createDataFrame([], schema).write.parquet(f"{tmp_dir}/none")
+    report.run_report_extract(spark, f"{tmp_dir}/none", tmp_dir, 7, dt.datetime(2025, 1, 1))
+    assert spark.read.parquet(f"{tmp_dir}/timeoff_stage").count() == 0
+
+
 def test_contact_sync_writes_plan_and_request_bodies(spark, sf001, tmp_dir):
     box = contacts.run_contact_sync_plan(
         spark, table_path(sf001, "contact_people"), table_path(sf001, "contact_pages"), tmp_dir
@@ -145,14 +173,15 @@ def test_bucketed_time_off_refresh_does_not_shuffle_the_table(spark, sf001, tmp_
     stage = spark.read.parquet(table_path(sf001, "timeoff_stage"))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        df = time_off.apply_rolling_batch(spark.table("timeoff_events_b"), stage)
-        df.write.format("noop").mode("overwrite").save()
-        plan = df._jdf.queryExecution().executedPlan().toString()
+        for refresh, moved in ((time_off.apply_rolling_batch, 1), (time_off.refresh_time_off_table, 3)):
+            df = refresh(spark.table("timeoff_events_b"), stage)
+            df.write.format("noop").mode("overwrite").save()
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("timeoff_events_b[") == 1 and "Bucketed: true" in plan
+            # Only the incoming batch, the reported keys and what comes of joining them move.
+            assert plan.count("Exchange hashpartitioning(") == moved
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    scan = [line for line in plan.splitlines() if "timeoff_events_b[" in line][0]
-    assert "Bucketed: true" in scan
-    assert plan.count("Exchange hashpartitioning(record_id") == 1  # only the incoming batch moves
     time_off.run_time_off_refresh_bucketed(
         spark, "timeoff_events_b", table_path(sf001, "timeoff_stage"), "timeoff_events_b2", os.path.join(tmp_dir, "s")
     )
