@@ -159,13 +159,20 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFr
     words. Items without words match nothing, a null ``item_id`` is left out of
     ``hit_items``, and rows that share an ``item_id`` count as one item.
     """
+    return _searched(docs, items, window)
+
+
+def _searched(docs: DataFrame, items: DataFrame, window: int, clean: bool = False) -> DataFrame:
+    """The rows of :func:`find_passages`; with ``clean`` their texts lose the hit stretches in the same pass."""
     spans = "array<struct<start:int,end:int>>"
     names = ["n_words", "hits", "hit_items"]
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in names]
     found = docs.select(*rest, F.lit(0).cast("long").alias("n_words"), F.array().cast(spans).alias("hits"), F.array().cast("array<bigint>").alias("hit_items"))
-    for block in _blocks(items):
-        found = found.mapInArrow(_matcher(block, window), found.schema)
-    return found
+    matchers = [_matcher(block, window) for block in _blocks(items)]
+    for matcher in matchers[:-1]:
+        found = found.mapInArrow(matcher, found.schema)
+    last = matchers[-1]
+    return found.mapInArrow((lambda batches: _without_hits(last(batches))) if clean else last, found.schema)
 
 
 def _matcher(block: list[tuple[int, list[bytes]]], window: int):
@@ -186,6 +193,16 @@ def _matcher(block: list[tuple[int, list[bytes]]], window: int):
     return match
 
 
+def _without_hits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in batches:
+        texts = [
+            _clean(text, [(s["start"], s["end"]) for s in hits]).decode() if hits else text and text.decode()
+            for text, hits in zip(part["text"].cast(pa.binary()).to_pylist(), part["hits"].to_pylist(), strict=True)
+        ]
+        place = part.schema.get_field_index("text")
+        yield part.set_column(place, part.schema.field(place), pa.array(texts, part.schema.field(place).type))
+
+
 def _union(before: list[dict], spans: list[tuple[int, int]]) -> list[dict]:
     merged: list[list[int]] = []
     for start, end in sorted([*((s["start"], s["end"]) for s in before), *spans]):
@@ -208,18 +225,8 @@ def contaminated(share: float = 0.05) -> Column:
 
 def remove_passages(docs: DataFrame, items: DataFrame, window: int = 13, share: float = 0.05) -> DataFrame:
     """``docs`` without contaminated rows, and without the hit stretches in the texts of the others."""
-    columns = docs.columns
-    found = find_passages(docs, items, window).where(~contaminated(share))
-
-    def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in portions(batches, "text"):
-            texts = [
-                _clean(text, [(s["start"], s["end"]) for s in hits]).decode() if hits else text and text.decode()
-                for text, hits in zip(part["text"].cast(pa.binary()).to_pylist(), part["hits"].to_pylist(), strict=True)
-            ]
-            yield part.set_column(part.schema.get_field_index("text"), part.schema.field("text"), pa.array(texts, part.schema.field("text").type))
-
-    return found.mapInArrow(clean, found.schema).select(*[F.col(f"`{c}`") for c in columns])
+    found = _searched(docs, items, window, clean=True).where(~contaminated(share))
+    return found.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
