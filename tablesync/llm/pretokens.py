@@ -13,8 +13,8 @@ import re
 
 import numpy as np
 
-#: Cached pre-tokens of a worker; beyond it the cache starts anew, which bounds memory.
-CACHE_ENTRIES = 1_000_000
+#: Pre-tokens that a worker remembers, and their characters; beyond either it starts anew, which bounds memory.
+CACHE_ENTRIES, CACHE_CHARS = 1_000_000, 50_000_000
 
 _WIDE_SPACE = re.compile(r"^ | \s| $")
 _BOUNDARY = re.compile(r"(?<=\S)(?= )")
@@ -25,18 +25,28 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class _Index(dict):
-    """Numbers each new key and remembers it until it has been counted."""
+class KeyNumbers(dict):
+    """Numbers each new pre-token key and remembers it until it has been taken."""
 
     def __init__(self):
         super().__init__()
         self.new: list = []
+        self.chars = 0
 
     def __missing__(self, key):
         self[key] = number = len(self)
         self.new.append(key)
         return number
 
+    def take_new(self) -> list:
+        """The keys numbered since the last call, in order."""
+        keys, self.new = self.new, []
+        self.chars += sum(len(key[0]) if isinstance(key, tuple) else len(key) for key in keys)
+        return keys
+
+    def full(self) -> bool:
+        return len(self) > CACHE_ENTRIES or self.chars > CACHE_CHARS
+
 
 def split_text(text: str) -> list:
     """The pre-token keys of one text.
@@ -58,19 +68,18 @@ class PieceCounts:
 
     def __init__(self, count):
         self._count = count
-        self._index, self._counts = _Index(), np.zeros(0, np.int64)
+        self._index, self._counts = KeyNumbers(), np.zeros(0, np.int64)
 
     def of_texts(self, texts: list[str]) -> np.ndarray:
         """Pieces of each text: its pre-token frequencies joined with the pre-tokens' counts, summed."""
-        if len(self._index) > CACHE_ENTRIES:
-            self._index, self._counts = _Index(), np.zeros(0, np.int64)
+        if self._index.full():
+            self._index, self._counts = KeyNumbers(), np.zeros(0, np.int64)
         number, found = self._index.__getitem__, []
         for text in texts:
             keys = split_text(text)
             found.append(np.fromiter(map(number, keys), np.int64, len(keys)))
-        if self._index.new:
-            self._counts = np.concatenate([self._counts, self._count(self._index.new)])
-            self._index.new = []
+        if new := self._index.take_new():
+            self._counts = np.concatenate([self._counts, self._count(new)])
         return np.array([self._counts[numbers].sum() for numbers in found], np.int64)
 
 

@@ -1,64 +1,100 @@
 """Token ids of whole texts under a ``tokenizers`` file.
 
-A byte-level BPE file is run by ``tiktoken``, which gives the same ids several
-times faster from the same vocabulary; any other file by ``tokenizers`` itself.
+A worker encodes each distinct pre-token once and puts the ids of a text together
+from those of its pre-tokens (:mod:`tablesync.llm.pretokens` says why this gives
+the same ids). Texts are encoded whole if the file's tokenizer is not byte-level
+BPE with the usual split pattern.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
 
 import numpy as np
 
-#: The split pattern of byte-level pre-tokenizers, written without backtracking.
-BYTE_LEVEL_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+from tablesync.llm.pretokens import KeyNumbers, split_text
 
+#: Pre-tokens that are encoded in one call.
+BATCH = 4096
 
-def _byte_letters() -> dict[str, int]:
-    """The letter that stands for each byte in byte-level vocabularies: printable ones for themselves, then from U+0100 on."""
-    own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = [byte for byte in range(256) if byte not in own]
-    return {chr(byte): byte for byte in own} | {chr(0x100 + i): byte for i, byte in enumerate(rest)}
 
-
-def _merges_follow_ids(model: dict) -> bool:
-    """Whether merges are listed in the order of the ids that they make, as tiktoken ranks them."""
-    pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-    made = [model["vocab"]["".join(pair)] for pair in pairs]
-    return all(a < b for a, b in zip(made, made[1:], strict=False))
-
-
-def load_encoder(path: str) -> Callable[[str], np.ndarray]:
-    """A function from a text to its ids, without begin or end tokens."""
+def _splits_at_spaces(path: str) -> bool:
+    """Whether a tokenizer file is byte-level BPE that keeps to the pre-tokens of ``split_text``."""
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    model, split = spec["model"], spec.get("pre_tokenizer") or {}
-    plain = split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space") and not spec.get("normalizer")
-    if plain and model["type"] == "BPE" and _merges_follow_ids(model):
-        import tiktoken
-
-        letters = _byte_letters()
-        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        ranks = {bytes(letters[c] for c in piece): i for piece, i in model["vocab"].items() if piece not in special}
-        fast = tiktoken.Encoding(path, pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        return lambda text: fast.encode_to_numpy(text, allowed_special="all")
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    slow = Tokenizer.from_file(path)
-    return lambda text: np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
-
-
-_encoders: dict[str, Callable[[str], np.ndarray]] = {}
+    split = spec.get("pre_tokenizer") or {}
+    spaced = any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec.get("added_tokens") or [])
+    return spec["model"]["type"] == "BPE" and split.get("type") == "ByteLevel" and bool(split.get("use_regex")) and not split.get("add_prefix_space") and not spec.get("normalizer") and not spaced
+
+
+class TokenIds:
+    """The ids of every pre-token met so far."""
+
+    def __init__(self, path: str, end_id: int):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self._model, self._end_id = Tokenizer.from_file(path), end_id
+        self._model.no_truncation()
+        self._model.no_padding()
+        self._split = split_text if _splits_at_spaces(path) else lambda text: [(text,)]
+        vocabulary = self._model.get_vocab()
+        #: Per id, whether its piece starts with a space, as byte-level vocabularies write it.
+        self._opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._opens[[i for piece, i in vocabulary.items() if piece[0] == "\u0120"]] = True
+        self._clear()
+
+    def _clear(self) -> None:
+        # Number 0 stands for the end of a text.
+        self._numbers = KeyNumbers()
+        self._numbers[None] = 0
+        self._ids, self._starts, self._sizes = np.array([self._end_id], np.uint32), np.array([0]), np.array([1])
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self._model.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _learn(self, keys: list) -> None:
+        """Encode new keys. Those without white space at their ends or spaces are encoded many at a time."""
+        starts, sizes = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+        parts, base = [self._ids], len(self._ids)
+        plain = np.array([isinstance(key, str) and key != "" and " " not in key and key.strip() == key for key in keys])
+        together = np.flatnonzero(plain)
+        groups = [together[i : i + BATCH] for i in range(0, len(together), BATCH)]
+        for group in [*groups, *np.flatnonzero(~plain).reshape(-1, 1)]:
+            named = [keys[i] for i in group]
+            ids = self._encode(named[0][0] if isinstance(named[0], tuple) else " " + " ".join(named))
+            # A piece that starts with a space starts the next of several keys.
+            first = np.flatnonzero(self._opens[ids]) if plain[group[0]] else np.array([0])
+            starts[group], sizes[group] = base + first, np.diff(first, append=len(ids))
+            parts.append(ids)
+            base += len(ids)
+        self._ids = np.concatenate(parts)
+        self._starts, self._sizes = np.concatenate([self._starts, starts]), np.concatenate([self._sizes, sizes])
+
+    def of_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, the end id after each text, and how many belong to each text."""
+        if self._numbers.full():
+            self._clear()
+        number, found = self._numbers.__getitem__, []
+        for text in texts:
+            keys = self._split(text)
+            keys.append(None)
+            found.append(np.fromiter(map(number, keys), np.int64, len(keys)))
+        if new := self._numbers.take_new():
+            self._learn(new)
+        numbers = np.concatenate(found)
+        sizes = self._sizes[numbers]
+        ends = np.cumsum(sizes)
+        ids = self._ids[np.repeat(self._starts[numbers] - ends + sizes, sizes) + np.arange(ends[-1])]
+        return ids, np.diff(ends[np.cumsum([len(x) for x in found]) - 1], prepend=0)
+
+
+_known: dict[tuple[str, int], TokenIds] = {}
 
 
 def encode_texts(path: str, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, ``end_id`` after each text, and how many belong to each text."""
-    if path not in _encoders:
-        _encoders[path] = load_encoder(path)
-    encode, end = _encoders[path], np.array([end_id], np.uint32)
-    ids = [part for text in texts for part in (encode(text), end)]
-    return np.concatenate(ids), np.array([len(x) + 1 for x in ids[::2]], np.int64)
+    if (path, end_id) not in _known:
+        _known[path, end_id] = TokenIds(path, end_id)
+    return _known[path, end_id].of_texts(texts)
