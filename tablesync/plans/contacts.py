@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablesync.functions import base_key, first_non_empty
 from tablesync.operators import assign_chunks, follow_chain
 from tablesync.plans.profiles import live_profiles, work_locations
-from tablesync.session import read_table
+from tablesync.session import new_work_dir, read_table, table_path
 
 # Key of the userDefined entry holding the external id, and the list suffixes.
 EXTERNAL_ID_KEY = "GUID"
@@ -337,19 +337,22 @@ def _inactive(people: DataFrame) -> DataFrame:
 
 
 def plan_contact_sync(spark: SparkSession, root: str) -> DataFrame:
-    """Directory creates, updates and deletes from the flat HR people view."""
-    people = _people(spark, root)
-    return plan_sync(desired_contacts(people), _entries(spark, root), _inactive(people))
+    """Directory creates, updates and deletes from the flat HR people view, written before any request is."""
+    work = new_work_dir(spark, "contact-sync")
+    run_contact_sync_plan(spark, table_path(root, "contact_people"), table_path(root, "contact_pages"), work)
+    return spark.read.parquet(f"{work}/plan")
 
 
 def contact_plan_summary(spark: SparkSession, root: str) -> DataFrame:
     """Planned changes per action."""
-    return plan_summary(plan_contact_sync(spark, root))
+    people = _people(spark, root)
+    return plan_summary(plan_sync(desired_contacts(people), _entries(spark, root), _inactive(people)))
 
 
 def contact_request_outbox(spark: SparkSession, root: str) -> DataFrame:
-    """Request chunks of the plan within the per-call limits."""
-    return outbox(chunk_plan(plan_contact_sync(spark, root)))
+    """Request chunks of the plan within the per-call limits, each with its request body written."""
+    work = new_work_dir(spark, "contact-sync")
+    return run_contact_sync_plan(spark, table_path(root, "contact_people"), table_path(root, "contact_pages"), work)
 
 
 def existing_contact_ids(spark: SparkSession, root: str) -> DataFrame:

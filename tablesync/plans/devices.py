@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.operators import latest_batch, latest_per_key, mirror_actions, second_latest_batch
-from tablesync.session import read_table
+from tablesync.session import new_work_dir, read_table, table_path
+from tablesync.sources.tables import replace_with_latest_batch
 
 LOCATION_COLUMNS = ["device_id", "latitude", "longitude", "is_communicating", "speed", "device_name"]
 
@@ -85,13 +86,15 @@ def _status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sync_device_locations(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the mirrored location table: latest named device positions."""
-    return named_positions(_status(spark, root), read_table(spark, root, "fleet_feed"))
+    """The mirrored location table as written: latest named device positions."""
+    path = new_work_dir(spark, "locations")
+    run_location_sync(spark, table_path(root, "device_status_log"), table_path(root, "fleet_feed"), None, path)
+    return spark.read.parquet(path)
 
 
 def non_communicating_devices(spark: SparkSession, root: str) -> DataFrame:
     """Devices of the newest snapshot that are not communicating."""
-    rows = sync_device_locations(spark, root)
+    rows = named_positions(_status(spark, root), read_table(spark, root, "fleet_feed"))
     return rows.where(~F.coalesce(F.col("is_communicating"), F.lit(False))).select(
         "device_id", "device_name", "is_communicating"
     )
@@ -108,8 +111,10 @@ def device_mirror_actions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_device_status_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The snapshot table's next state: the latest batch (empty staging changes nothing)."""
-    return latest_batch(_status(spark, root))
+    """The snapshot table as replaced by the latest batch, before staging is pruned; empty staging changes nothing."""
+    work, staging = new_work_dir(spark, "device-status"), _status(spark, root)
+    replaced = replace_with_latest_batch(spark, staging, f"{work}/table", f"{work}/stage")
+    return spark.read.parquet(f"{work}/table") if replaced else staging
 
 
 def device_status_latest_sync(spark: SparkSession, root: str) -> DataFrame:

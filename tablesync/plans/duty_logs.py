@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tablesync.functions import local_date, local_time_text, ref_id, utc_date
 from tablesync.functions.times import FLEET_TIME_ZONE
 from tablesync.operators import latest_per_key
-from tablesync.session import read_table
+from tablesync.session import new_work_dir, read_table, table_path
+from tablesync.sources.tables import written
 
 # Default run time of the scheduled refresh and how far back it reads logs.
 DEFAULT_AS_OF = datetime(2024, 12, 31, 12, 0, 0, tzinfo=timezone.utc)
@@ -196,18 +197,26 @@ def _logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_driver_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Duty-log table: the last four days of logs, flattened."""
-    return project_duty_logs(logs_since(_logs(spark, root)))
+    """The duty-log table as written: the last four days of logs, flattened. The driver table is replaced in the same run."""
+    work = new_work_dir(spark, "duty-logs")
+    run_driver_log_refresh(spark, table_path(root, "hos_logs"), table_path(root, "fleet_users"), f"{work}/logs", f"{work}/drivers")
+    return spark.read.parquet(f"{work}/logs")
 
 
 def validate_duty_log_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """The windowed duty-log rows with reject flags and reasons."""
-    return validate_duty_logs(project_duty_logs(logs_since(_logs(spark, root))))
+    """The windowed duty-log rows with reject flags and reasons, read from the table and the rejects kept apart from it."""
+    work = new_work_dir(spark, "duty-logs")
+    run_driver_log_refresh(
+        spark, table_path(root, "hos_logs"), table_path(root, "fleet_users"), f"{work}/logs", f"{work}/drivers", rejects_path=f"{work}/rejects"
+    )
+    rejects = spark.read.parquet(f"{work}/rejects")
+    loaded = spark.read.parquet(f"{work}/logs").withColumns({"rejected": F.lit(False), "reasons": F.array().cast("array<string>")})
+    return loaded.select(*rejects.columns).unionByName(rejects)
 
 
 def refresh_fleet_drivers(spark: SparkSession, root: str) -> DataFrame:
-    """Driver table from all telematics users."""
-    return project_drivers(read_table(spark, root, "fleet_users"))
+    """The driver table as written, from all telematics users."""
+    return written(project_drivers(read_table(spark, root, "fleet_users")), "drivers")
 
 
 def driver_daily_log_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync.operators import latest_per_key, prune_history
-from tablesync.session import new_work_dir, read_table
-from tablesync.sources.tables import drain_staging
+from tablesync.session import new_work_dir, read_table, table_path
+from tablesync.sources.tables import drain_staging, written
 
 # HR system accounts that are never mirrored into the profile table.
 EXCLUDED_PROFILE_IDS = [
@@ -122,19 +122,22 @@ def _groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """Current profile table (summary columns)."""
-    log = _profiles(spark, root).select(*dict.fromkeys([*PROFILE_SUMMARY_COLUMNS, "_synced", "_deleted"]))
-    return live_profiles(log).select(*PROFILE_SUMMARY_COLUMNS)
+    """The current profile table (summary columns), written before its change log is pruned."""
+    work = new_work_dir(spark, "profiles")
+    run_profile_refresh(spark, table_path(root, "profile_log"), f"{work}/table", f"{work}/log")
+    return spark.read.parquet(f"{work}/table").select(*PROFILE_SUMMARY_COLUMNS)
 
 
 def refresh_groups(spark: SparkSession, root: str) -> DataFrame:
-    """Current group table."""
-    return current_groups(_groups(spark, root))
+    """The current group table, written before its change log is pruned."""
+    work = new_work_dir(spark, "groups")
+    run_group_refresh(spark, table_path(root, "group_log"), f"{work}/table", f"{work}/log")
+    return spark.read.parquet(f"{work}/table")
 
 
 def prune_profile_history(spark: SparkSession, root: str) -> DataFrame:
-    """Profile change log after pruning (summary columns)."""
-    return prune_history(_profiles(spark, root), "id").select(*PROFILE_SUMMARY_COLUMNS)
+    """The pruned profile change log as written (summary columns)."""
+    return written(prune_history(_profiles(spark, root), "id"), "profile-log").select(*PROFILE_SUMMARY_COLUMNS)
 
 
 def prune_group_history(spark: SparkSession, root: str) -> DataFrame:

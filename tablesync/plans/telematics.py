@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions import is_known_reference, iso_utc_text, ref_id, utc_date
-from tablesync.session import read_table
+from tablesync.session import new_work_dir, read_table, table_path
 
 DEFAULT_AS_OF = datetime(2024, 12, 31, 12, 0, 0, tzinfo=timezone.utc)
 EVENT_LOOKBACK = timedelta(hours=4)
@@ -143,8 +143,11 @@ def _feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_telematics(spark: SparkSession, root: str) -> DataFrame:
-    """All records of the periodic telematics extract, serialised."""
-    return telematics_records(_feed(spark, root), read_table(spark, root, "fleet_users"))
+    """All records of the periodic telematics extract, serialised, as landed in a stamped batch."""
+    work = new_work_dir(spark, "telematics")
+    run_telematics_extract(spark, table_path(root, "fleet_feed"), table_path(root, "fleet_users"), read_table(spark, root, "device_status_log"), work, 1)
+    columns = telematics_records(_feed(spark, root), read_table(spark, root, "fleet_users")).columns
+    return spark.read.parquet(f"{work}/records").select(*columns)
 
 
 def exception_events_for_rules(spark: SparkSession, root: str) -> DataFrame:

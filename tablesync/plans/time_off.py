@@ -21,7 +21,8 @@ from tablesync.operators import (
     reconcile_soft_deletes,
     retype_column,
 )
-from tablesync.session import read_table
+from tablesync.session import new_work_dir, read_table, table_path
+from tablesync.sources.tables import written
 
 FEEDS = ("rolling", "full")
 # Requests submitted after this day (compared as text) are checked against the full report.
@@ -217,13 +218,15 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_time_off(spark: SparkSession, root: str) -> DataFrame:
-    """The current time-off table after applying the latest rolling batch and full report."""
-    return refresh_time_off_table(_events(spark, root), _stage(spark, root))
+    """The time-off table after the latest rolling batch and full report, written before staging is pruned."""
+    work = new_work_dir(spark, "time-off")
+    run_time_off_refresh(spark, table_path(root, "timeoff_events"), table_path(root, "timeoff_stage"), f"{work}/table", f"{work}/stage")
+    return spark.read.parquet(f"{work}/table")
 
 
 def time_off_audit_by_date(spark: SparkSession, root: str) -> DataFrame:
     """Load audit after the refresh: records and soft deletes per leave start."""
-    return audit_by_leave_start(refresh_time_off(spark, root))
+    return audit_by_leave_start(refresh_time_off_table(_events(spark, root), _stage(spark, root)))
 
 
 def time_off_latest_rolling(spark: SparkSession, root: str) -> DataFrame:
@@ -237,8 +240,8 @@ def reconcile_time_off_deletes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prune_time_off_staging(spark: SparkSession, root: str) -> DataFrame:
-    """Staging rows that survive pruning."""
-    return prune_staging(_stage(spark, root))
+    """The pruned staging table as written."""
+    return written(prune_staging(_stage(spark, root)), "time-off-stage")
 
 
 def full_report_diff(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.operators.numbering import number_rows
-from tablesync.session import cut_lineage
+from tablesync.session import cut_lineage, new_work_dir
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:
@@ -22,6 +22,13 @@ def overwrite_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a new table in the shared work folder and read back."""
+    path = new_work_dir(df.sparkSession, name)
+    overwrite_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def append_table(df: DataFrame, path: str, by_name_of: DataFrame | None = None) -> None:
     """Append rows; with ``by_name_of`` the rows are first arranged in that table's column order."""
     out = df.select(*by_name_of.columns) if by_name_of is not None else df

@@ -2,7 +2,9 @@
 
 import pytest
 
+from tablesync.operators import latest_batch, prune_history
 from tablesync.plans import contacts, devices, duty_logs, profiles, report, telematics, time_off, vehicles
+from tablesync.session import read_table
 
 BATCH_QUERIES = [
     time_off.refresh_time_off, time_off.time_off_audit_by_date, time_off.time_off_latest_rolling,
@@ -21,6 +23,24 @@ BATCH_QUERIES = [
     telematics.exception_counts_by_rule_day, telematics.violations_for_users, vehicles.refresh_vehicles,
     vehicles.vehicle_json_quality,
 ]
+# What the queries above write before they return the written table.
+WRITTEN_ROWS = {
+    "time_off": lambda read: time_off.refresh_time_off_table(read("timeoff_events"), read("timeoff_stage")),
+    "time_off_stage": lambda read: time_off.prune_staging(read("timeoff_stage")),
+    "profiles": lambda read: profiles.live_profiles(read("profile_log")),
+    "profile_log": lambda read: prune_history(read("profile_log"), "id"),
+    "groups": lambda read: profiles.current_groups(read("group_log")),
+    "contact_plan": lambda read: contacts.plan_sync(
+        contacts.desired_contacts(read("contact_people")), contacts.existing_entries(read("contact_pages")),
+        read("contact_people").where("NOT active_employee").select("id"),
+    ),
+    "duty_logs": lambda read: duty_logs.validate_duty_logs(duty_logs.project_duty_logs(duty_logs.logs_since(read("hos_logs")))),
+    "drivers": lambda read: duty_logs.project_drivers(read("fleet_users")),
+    "locations": lambda read: devices.named_positions(read("device_status_log"), read("fleet_feed")),
+    "device_status": lambda read: latest_batch(read("device_status_log")),
+    "telematics": lambda read: telematics.telematics_records(read("fleet_feed"), read("fleet_users")),
+    "vehicles": lambda read: vehicles.flatten_vehicles(read("vehicle_records")),
+}
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
 
@@ -36,6 +56,13 @@ def test_plan_stays_in_the_jvm_without_cartesian_joins(spark, sf001, query):
         assert node not in text, f"{node} in plan of {query.__name__}"
 
 
+@pytest.mark.parametrize("name", WRITTEN_ROWS)
+def test_plan_of_written_rows_stays_in_the_jvm(spark, sf001, name):
+    text = plan_text(WRITTEN_ROWS[name](lambda table: read_table(spark, sf001, table)))
+    for node in FORBIDDEN:
+        assert node not in text, f"{node} in plan of {name}"
+
+
 def test_duty_log_counts_read_only_needed_columns(spark, sf001):
     df = duty_logs.driver_daily_log_counts(spark, sf001)
     text = df._jdf.queryExecution().executedPlan().toString()
@@ -52,9 +79,6 @@ def test_latest_batch_filter_is_pushed_to_the_scan(spark, sf001):
 def test_latest_batch_prunes_partitions_of_a_batch_partitioned_table(spark, sf001, tmp_dir):
     import os
 
-    from tablesync.operators import latest_batch
-    from tablesync.session import read_table
-
     status = read_table(spark, sf001, "device_status_log")
     path = os.path.join(tmp_dir, "staging")
     status.write.partitionBy("_batch").parquet(path)
