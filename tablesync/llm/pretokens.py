@@ -16,7 +16,7 @@ import numpy as np
 #: Pre-tokens that a worker remembers, and their characters; beyond either it starts anew, which bounds memory.
 CACHE_ENTRIES, CACHE_CHARS = 1_000_000, 50_000_000
 
-_WIDE_SPACE = re.compile(r"^ | \s| $")
+_WIDE_SPACE = re.compile(r" (?:\s|\Z)")
 _BOUNDARY = re.compile(r"(?<=\S)(?= )")
 
 
@@ -54,7 +54,7 @@ def split_text(text: str) -> list:
     A key leaves out the space that its pre-token starts with. The first
     pre-token is kept as it is, in a 1-tuple.
     """
-    if _WIDE_SPACE.search(text):
+    if text.startswith(" ") or _WIDE_SPACE.search(text):
         first, *rest = _BOUNDARY.split(text)
         parts = [first, *(part[1:] for part in rest)]
     else:

@@ -16,7 +16,7 @@ import numpy as np
 from tablesync.llm.pretokens import KeyNumbers, split_text
 
 #: Pre-tokens that are encoded in one call.
-BATCH = 4096
+BATCH = 512
 
 
 def _splits_at_spaces(path: str) -> bool:
