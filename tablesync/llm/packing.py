@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm.portions import binary_column, portions, texts_of
+from tablesync.llm.portions import binary_column, portions
 from tablesync.llm.pretokens import tokenizer_file
 from tablesync.llm.token_ids import encode_texts
 from tablesync.session import read_table
@@ -132,7 +132,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, piece:
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = TaskContext.get().partitionId() << 36
         for part in portions(batches, "text"):
-            ids, counts = encode_texts(tokenizer, texts_of(part, "text"), end_id)
+            ids, counts = encode_texts(tokenizer, part["text"], end_id)
             plan = plan_pieces(counts, capacity, piece)
             # Pieces in the order of their ids, so that one buffer holds them all.
             order = np.lexsort((plan["start"], plan["doc"]))

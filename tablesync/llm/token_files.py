@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync.llm.huffman import Codebook, code_lengths
-from tablesync.llm.portions import binary_column, portions, texts_of
+from tablesync.llm.portions import binary_column, portions
 from tablesync.llm.pretokens import tokenizer_file
 from tablesync.llm.token_ids import encode_texts
 from tablesync.session import new_work_dir, read_table
@@ -51,7 +51,7 @@ def _from_planes(values: list[bytes], sizes: np.ndarray) -> np.ndarray:
 def _tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in portions(batches, "text"):
-            ids, counts = encode_texts(tokenizer, texts_of(part, "text"), end_id)
+            ids, counts = encode_texts(tokenizer, part["text"], end_id)
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(counts), _planes(ids, counts)], ["doc_id", "n_tokens", "ids"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

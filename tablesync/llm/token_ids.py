@@ -1,100 +1,85 @@
 """Token ids of whole texts under a ``tokenizers`` file.
 
-A worker encodes each distinct pre-token once and puts the ids of a text together
-from those of its pre-tokens (:mod:`tablesync.llm.pretokens` says why this gives
-the same ids). Texts are encoded whole if the file's tokenizer is not byte-level
-BPE with the usual split pattern.
+A worker encodes each distinct key of its texts once and puts the ids of a text
+together from those of its keys (:mod:`tablesync.llm.token_keys` says why this
+gives the same ids). Texts are encoded whole if the file's tokenizer is not
+byte-level BPE with the usual split pattern.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from tablesync.llm.pretokens import KeyNumbers, split_text
+from tablesync.llm.token_keys import KeyIds, token_keys
 
-#: Pre-tokens that are encoded in one call.
-BATCH = 512
+#: Keys that are encoded in one call.
+BATCH = 64
 
+_ONE_WORD = re.compile(r" ?\S+")
 
-def _splits_at_spaces(path: str) -> bool:
-    """Whether a tokenizer file is byte-level BPE that keeps to the pre-tokens of ``split_text``."""
+
+def _special_strings(path: str) -> list[str] | None:
+    """The strings that a file's tokenizer takes out first; None if texts cannot be cut for it."""
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    split = spec.get("pre_tokenizer") or {}
-    spaced = any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec.get("added_tokens") or [])
-    return spec["model"]["type"] == "BPE" and split.get("type") == "ByteLevel" and bool(split.get("use_regex")) and not split.get("add_prefix_space") and not spec.get("normalizer") and not spaced
+    split, added = spec.get("pre_tokenizer") or {}, spec.get("added_tokens") or []
+    usual = spec["model"]["type"] == "BPE" and split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space") and not spec.get("normalizer")
+    spaced = any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)
+    return [t["content"] for t in added] if usual and not spaced else None
 
 
 class TokenIds:
-    """The ids of every pre-token met so far."""
+    """Encodes columns of texts with one tokenizer file."""
 
-    def __init__(self, path: str, end_id: int):
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self._model, self._end_id = Tokenizer.from_file(path), end_id
+        self._model = Tokenizer.from_file(path)
         self._model.no_truncation()
         self._model.no_padding()
-        self._split = split_text if _splits_at_spaces(path) else lambda text: [(text,)]
-        vocabulary = self._model.get_vocab()
-        #: Per id, whether its piece starts with a space, as byte-level vocabularies write it.
-        self._opens = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._opens[[i for piece, i in vocabulary.items() if piece[0] == "\u0120"]] = True
-        self._clear()
-
-    def _clear(self) -> None:
-        # Number 0 stands for the end of a text.
-        self._numbers = KeyNumbers()
-        self._numbers[None] = 0
-        self._ids, self._starts, self._sizes = np.array([self._end_id], np.uint32), np.array([0]), np.array([1])
+        self._special = _special_strings(path)
+        self._line = self._encode("\n")
+        self._known = KeyIds(self._encode_keys)
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self._model.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def _learn(self, keys: list) -> None:
-        """Encode new keys. Those without white space at their ends or spaces are encoded many at a time."""
+    def _encode_keys(self, keys: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Encode single words many at a time, on lines of their own, and all other keys one by one."""
         starts, sizes = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
-        parts, base = [self._ids], len(self._ids)
-        plain = np.array([isinstance(key, str) and key != "" and " " not in key and key.strip() == key for key in keys])
-        together = np.flatnonzero(plain)
-        groups = [together[i : i + BATCH] for i in range(0, len(together), BATCH)]
-        for group in [*groups, *np.flatnonzero(~plain).reshape(-1, 1)]:
-            named = [keys[i] for i in group]
-            ids = self._encode(named[0][0] if isinstance(named[0], tuple) else " " + " ".join(named))
-            # A piece that starts with a space starts the next of several keys.
-            first = np.flatnonzero(self._opens[ids]) if plain[group[0]] else np.array([0])
-            starts[group], sizes[group] = base + first, np.diff(first, append=len(ids))
+        is_word = np.array([self._special is not None and _ONE_WORD.fullmatch(key) is not None for key in keys], bool)
+        words = np.flatnonzero(is_word)
+        parts, base = [], 0
+        for group in [*(words[at : at + BATCH] for at in range(0, len(words), BATCH)), *np.flatnonzero(~is_word).reshape(-1, 1)]:
+            ids = self._encode("\n".join([keys[i] for i in group]))
+            breaks = np.flatnonzero(ids == self._line[0]) if is_word[group[0]] else np.zeros(0, np.int64)
+            first = np.concatenate([[0], breaks + 1])
+            starts[group], sizes[group] = base + first, np.append(breaks, len(ids)) - first
             parts.append(ids)
             base += len(ids)
-        self._ids = np.concatenate(parts)
-        self._starts, self._sizes = np.concatenate([self._starts, starts]), np.concatenate([self._sizes, sizes])
-
-    def of_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, the end id after each text, and how many belong to each text."""
-        if self._numbers.full():
-            self._clear()
-        number, found = self._numbers.__getitem__, []
-        for text in texts:
-            keys = self._split(text)
-            keys.append(None)
-            found.append(np.fromiter(map(number, keys), np.int64, len(keys)))
-        if new := self._numbers.take_new():
-            self._learn(new)
-        numbers = np.concatenate(found)
-        sizes = self._sizes[numbers]
-        ends = np.cumsum(sizes)
-        ids = self._ids[np.repeat(self._starts[numbers] - ends + sizes, sizes) + np.arange(ends[-1])]
-        return ids, np.diff(ends[np.cumsum([len(x) for x in found]) - 1], prepend=0)
-
-
-_known: dict[tuple[str, int], TokenIds] = {}
-
-
-def encode_texts(path: str, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts in a row, ``end_id`` after each text, and how many belong to each text."""
-    if (path, end_id) not in _known:
-        _known[path, end_id] = TokenIds(path, end_id)
-    return _known[path, end_id].of_texts(texts)
+        return np.concatenate(parts), starts, sizes
+
+    def of_texts(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, ``end_id`` after each text, and how many belong to each text."""
+        if self._special is None:
+            keys, per_text = pc.fill_null(texts, ""), np.ones(len(texts), np.int64)
+        else:
+            keys, per_text = token_keys(texts, self._special)
+        return self._known.of_keys(keys, per_text, end_id)
+
+
+_known: dict[str, TokenIds] = {}
+
+
+def encode_texts(path: str, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in a row, ``end_id`` after each text, and how many belong to each text. A null text is empty."""
+    if path not in _known:
+        _known[path] = TokenIds(path)
+    return _known[path].of_texts(texts, end_id)
