@@ -1,10 +1,11 @@
 """How the sources of each language differ in the words that they use.
 
-Words are counted through the chunks between white space. Every portion of
-documents is reduced to its distinct chunks, each chunk of the whole corpus is
-split into terms once, and its terms are joined back to its counts. Whether a
-term is in enough documents mostly follows from the counts of its chunks alone:
-documents are only told apart for terms where it does not.
+Words are counted through the chunks between white space, in lower case and
+without other characters at their ends. Every portion of documents is reduced to
+its distinct chunks, each chunk of the whole corpus is split into terms once, and
+its terms are joined back to its counts. Whether a term is in enough documents
+mostly follows from the counts of its chunks alone: documents are only told apart
+for terms where it does not.
 """
 
 from __future__ import annotations
@@ -14,12 +15,14 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesync.llm.portions import portions
 from tablesync.llm.token_keys import string_array, text_bytes
-from tablesync.session import new_work_dir, read_table
+from tablesync.session import read_table
+from tablesync.sources.tables import written
 
 #: A term: ASCII letters and all characters beyond ASCII.
 TERM = r"([^\x00-\x40\x5B-\x60\x7B-\x7F]+)"
@@ -32,30 +35,40 @@ SCALE = 1_000_000_000
 #: Shares of sources and terms that one task compares.
 BLOCK_CELLS = 4_000_000
 
+#: Bytes of text whose chunks are counted together.
+PORTION_BYTES = 8 << 20
+
 _SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_LOWER = np.array([ord(chr(byte).lower()) if byte < 128 else byte for byte in range(256)], np.uint8)
+_IN_TERM = np.array([byte >= 128 or chr(byte).isalpha() for byte in range(256)])
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The stretches between ASCII white space of all texts in a row, and the text of each."""
+    """The chunks of all texts in a row that hold a term, from their first term to their last, and the text of each."""
     data, offsets = text_bytes(texts)
-    filled = ~_SPACE[data]
-    starts = filled.copy()
-    starts[1:] &= ~filled[:-1]
-    edges = offsets[:-1][offsets[:-1] < len(data)]
-    starts[edges] = filled[edges]
-    starts = np.flatnonzero(starts)
-    return string_array(data[filled], np.cumsum(filled)[starts] - 1), np.searchsorted(offsets, starts, side="right") - 1
+    breaks = _SPACE[data].astype(np.int32)
+    breaks[offsets[:-1][offsets[:-1] < len(data)]] += 1
+    at = np.flatnonzero(_IN_TERM[data])
+    chunk = np.cumsum(breaks, dtype=np.int32)[at]
+    first, last = at[np.diff(chunk, prepend=-1) != 0], at[np.diff(chunk, append=-1) != 0]
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[first] += 1
+    edges[last + 1] -= 1
+    sizes = last + 1 - first
+    kept = _LOWER[data[np.cumsum(edges[:-1], dtype=np.int8).astype(bool)]]
+    return string_array(kept, np.cumsum(sizes) - sizes), np.searchsorted(offsets, first, side="right") - 1
 
 
 def count_chunks(docs: DataFrame, min_docs: int) -> DataFrame:
-    """Per portion of documents, and language, source and chunk in it: occurrences ``n``, documents ``docs`` and their ``rows``.
+    """Per portion of documents, and language, source and chunk in it: occurrences ``n``, documents ``docs`` and their ``places``.
 
-    ``rows`` numbers the input rows; it is left empty from ``min_docs`` documents on.
+    ``portion`` and a place in it identify an input row. From ``min_docs`` documents on, ``places`` is left empty.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in portions(batches, "text"):
+        portion = TaskContext.get().partitionId() << 32
+        for part in portions(batches, "text", PORTION_BYTES):
+            portion += 1
             chunks, text = _chunks(part["text"])
             coded, langs, sources = chunks.dictionary_encode(), part["lang"].dictionary_encode(), part["source"].dictionary_encode()
             group = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
@@ -66,29 +79,26 @@ def count_chunks(docs: DataFrame, min_docs: int) -> DataFrame:
                 continue
             in_docs = np.diff(first, append=len(chunk))
             few = in_docs < min_docs
-            rows = part["row"].to_numpy()[text[np.repeat(few, in_docs)]]
+            places = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(in_docs * few)]).astype(np.int32), text[np.repeat(few, in_docs)].astype(np.int32))
             group, chunk = np.divmod(chunk[first], len(coded.dictionary))
             lang, source = np.divmod(group, len(sources.dictionary))
-            columns = [langs.dictionary.take(pa.array(lang)), sources.dictionary.take(pa.array(source)), coded.dictionary.take(pa.array(chunk)), pa.array(np.add.reduceat(n, first)), pa.array(in_docs)]
-            ends = np.concatenate([[0], np.cumsum(in_docs * few)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(ends, rows)], ["lang", "source", "chunk", "n", "docs", "rows"])
-
-    return docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(count, "lang string, source string, chunk string, n long, docs long, rows array<long>")
-
+            names = [column.dictionary.take(pa.array(codes)) for column, codes in ((langs, lang), (sources, source), (coded, chunk))]
+            yield pa.RecordBatch.from_arrays([*names, pa.array(np.add.reduceat(n, first)), pa.array(in_docs), pa.repeat(portion, len(first)), places], ["lang", "source", "chunk", "n", "docs", "portion", "places"])
 
-def _terms(chunk: Column) -> Column:
-    return F.regexp_extract_all(F.translate(chunk, _UPPER, _LOWER), F.lit(TERM), F.lit(1))
+    return docs.mapInArrow(count, "lang string, source string, chunk string, n long, docs long, portion long, places array<int>")
 
 
-def _kept_terms(counts: DataFrame, by_term: DataFrame, chunk_terms: DataFrame, min_docs: int) -> DataFrame:
+def _kept_terms(counts: DataFrame, chunk_terms: DataFrame, min_docs: int) -> DataFrame:
     """``lang, term`` of all terms that at least ``min_docs`` documents of the language hold."""
-    bounds = by_term.groupBy("lang", "term").agg(F.max("least").alias("least"), F.sum("most").alias("most"))
-    sure = bounds.where(F.col("least") >= min_docs).select("lang", "term")
-    unsure = bounds.where((F.col("least") < min_docs) & (F.col("most") >= min_docs)).select("lang", "term")
-    # All chunks of these terms are in fewer documents, so every count has its rows.
-    held = unsure.join(chunk_terms, "term").join(counts.select("lang", "chunk", "rows"), ["lang", "chunk"])
-    documents = held.select("lang", "term", F.explode("rows").alias("row")).distinct()
-    return sure.unionByName(documents.groupBy("lang", "term").count().where(F.col("count") >= min_docs).select("lang", "term"))
+    # A term is in as many documents as its most frequent chunk at least, as all its chunks together at most.
+    bounds = chunk_terms.groupBy("lang", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most")).where(F.col("most") >= min_docs)
+    bounds = written(bounds, "term-bounds")
+    # All chunks of a term that is left open are in fewer documents, so every count has its places.
+    unsure = bounds.where(F.col("least") < min_docs).join(chunk_terms, ["lang", "term"]).select("lang", "chunk", "term")
+    held = counts.select("lang", "chunk", "portion", "places").join(unsure, ["lang", "chunk"])
+    documents = held.select("lang", "term", "portion", F.explode("places").alias("place")).distinct()
+    enough = documents.groupBy("lang", "term").count().where(F.col("count") >= min_docs)
+    return bounds.where(F.col("least") >= min_docs).select("lang", "term").unionByName(enough.select("lang", "term"))
 
 
 def _share(n: Column, total: Column, terms: Column) -> Column:
@@ -125,23 +135,17 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = 50)
     ``source`` counts as empty. Sources without terms take part. An empty table gives
     no rows. Other columns are not read.
     """
-    spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "source-terms")
     docs = docs.select(*[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("lang", "source", "text")])
-    count_chunks(docs, min_docs).write.parquet(f"{path}/chunks")
-    counts = spark.read.parquet(f"{path}/chunks")
-
-    counts.select("chunk").distinct().select("chunk", _terms(F.col("chunk")).alias("terms")).where(F.size("terms") > 0).write.parquet(f"{path}/terms")
-    split = spark.read.parquet(f"{path}/terms")
-    by_chunk = counts.groupBy("chunk", "lang", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    # A term is in as many documents as its most frequent chunk at least, as all its chunks together at most.
-    by_chunk = by_chunk.withColumn("least", F.sum("docs").over(Window.partitionBy("chunk", "lang")))
-    found = by_chunk.join(split, "chunk").select("lang", "source", F.explode("terms").alias("term"), "n", "docs", "least")
-    found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("most"), F.max("least").alias("least")).write.parquet(f"{path}/by-source")
-    by_source = spark.read.parquet(f"{path}/by-source")
-
-    kept = _kept_terms(counts, by_source, split.select("chunk", F.explode(F.array_distinct("terms")).alias("term")), min_docs)
-    by_source.join(kept, ["lang", "term"]).select("lang", "source", "term", "n").write.parquet(f"{path}/kept")
-    cells = spark.read.parquet(f"{path}/kept")
+    counts = written(count_chunks(docs, min_docs), "chunk-counts")
+    by_chunk = counts.groupBy("chunk", "lang").agg(F.sum("docs").alias("docs"))
+    split = by_chunk.groupBy("chunk").agg(F.collect_list(F.struct("lang", "docs")).alias("langs"))
+    split = written(split.select("chunk", "langs", F.regexp_extract_all("chunk", F.lit(TERM), F.lit(1)).alias("terms")), "chunk-terms")
+    chunk_terms = split.select("chunk", F.inline("langs"), "terms").select("chunk", "lang", "docs", F.explode("terms").alias("term"))
+
+    # A chunk with a term twice is joined twice, which counts every occurrence.
+    kept = chunk_terms.join(_kept_terms(counts, chunk_terms, min_docs), ["lang", "term"]).select("lang", "chunk", "term")
+    found = counts.select("lang", "source", "chunk", "n").join(kept, ["lang", "chunk"])
+    cells = written(found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n")), "term-counts")
 
     groups = docs.select("lang", "source").distinct()
     totals = cells.groupBy("lang", "source").agg(F.sum("n").alias("total"))
