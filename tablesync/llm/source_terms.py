@@ -32,8 +32,8 @@ MIN_DOCS = 30
 SMOOTHING = 5
 #: Shares are whole numbers of this part of one.
 SCALE = 1_000_000_000
-#: Shares of sources and terms that one task compares.
-BLOCK_CELLS = 4_000_000
+#: Shares that are compared at once, and terms at least: every block gives a row per pair of sources.
+BLOCK_CELLS, BLOCK_TERMS = 100_000, 64
 
 #: Bytes of text whose chunks are counted together.
 PORTION_BYTES = 8 << 20
@@ -94,7 +94,7 @@ def _kept_terms(counts: DataFrame, chunk_terms: DataFrame, min_docs: int) -> Dat
     bounds = chunk_terms.groupBy("lang", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most")).where(F.col("most") >= min_docs)
     bounds = written(bounds, "term-bounds")
     # All chunks of a term that is left open are in fewer documents, so every count has its places.
-    unsure = bounds.where(F.col("least") < min_docs).join(chunk_terms, ["lang", "term"]).select("lang", "chunk", "term")
+    unsure = written(bounds.where(F.col("least") < min_docs).join(chunk_terms, ["lang", "term"]).select("lang", "chunk", "term"), "open-terms")
     held = counts.select("lang", "chunk", "portion", "places").join(unsure, ["lang", "chunk"])
     documents = held.select("lang", "term", "portion", F.explode("places").alias("place")).distinct()
     enough = documents.groupBy("lang", "term").count().where(F.col("count") >= min_docs)
@@ -142,8 +142,8 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = 50)
     split = written(split.select("chunk", "langs", F.regexp_extract_all("chunk", F.lit(TERM), F.lit(1)).alias("terms")), "chunk-terms")
     chunk_terms = split.select("chunk", F.inline("langs"), "terms").select("chunk", "lang", "docs", F.explode("terms").alias("term"))
 
-    # A chunk with a term twice is joined twice, which counts every occurrence.
-    kept = chunk_terms.join(_kept_terms(counts, chunk_terms, min_docs), ["lang", "term"]).select("lang", "chunk", "term")
+    # A chunk with a term twice is joined twice, which counts every occurrence. Few chunks are left: written first, they have a size that Spark knows.
+    kept = written(chunk_terms.join(_kept_terms(counts, chunk_terms, min_docs), ["lang", "term"]).select("lang", "chunk", "term"), "kept-chunks")
     found = counts.select("lang", "source", "chunk", "n").join(kept, ["lang", "chunk"])
     cells = written(found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n")), "term-counts")
 
@@ -153,7 +153,8 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = 50)
     langs = by_lang.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
     sizes = groups.groupBy("lang").agg(F.count("*").alias("sources")).join(langs, "lang", "left").fillna(0, ["terms", "lang_total"])
     groups = groups.join(totals, ["lang", "source"], "left").fillna(0, ["total"]).join(sizes, "lang")
-    groups = groups.withColumn("blocks", F.ceil(F.col("terms") * F.col("sources") / BLOCK_CELLS))
+    blocks = F.ceil(F.least(F.col("terms") * F.col("sources") / BLOCK_CELLS, F.col("terms") / BLOCK_TERMS))
+    groups = written(groups.withColumn("blocks", blocks), "source-sizes")
 
     shares = cells.join(groups, ["lang", "source"]).withColumn("share", _share(F.col("n"), F.col("total"), F.col("terms")))
     return _pairs(groups, shares).unionByName(_own_terms(shares, by_lang, top))

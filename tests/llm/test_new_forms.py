@@ -88,6 +88,7 @@ def divergence(docs, min_docs, top):
 
 def test_source_terms_equal_a_plain_version(spark, odd_docs, no_docs, monkeypatch):
     monkeypatch.setattr("tablesync.llm.source_terms.BLOCK_CELLS", 300)
+    monkeypatch.setattr("tablesync.llm.source_terms.BLOCK_TERMS", 5)
     rows = [(r.lang or "", f"s{i % 4}", r.text or "") for i, r in enumerate(odd_docs.select("lang", "text").collect())]
     rows += [("en", "s9", None), ("xx", None, None), ("xx", "a", "--"), ("en", "s1", "x-x-X Foo/foo,foo'é")]
     docs = spark.createDataFrame(rows, "lang string, source string, text string").repartition(5)
