@@ -36,7 +36,7 @@ SCALE = 1_000_000_000
 BLOCK_CELLS, BLOCK_TERMS = 100_000, 64
 
 #: Bytes of text whose chunks are counted together.
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 16 << 20
 
 _SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 _LOWER = np.array([ord(chr(byte).lower()) if byte < 128 else byte for byte in range(256)], np.uint8)
@@ -94,8 +94,9 @@ def _kept_terms(counts: DataFrame, chunk_terms: DataFrame, min_docs: int) -> Dat
     bounds = chunk_terms.groupBy("lang", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most")).where(F.col("most") >= min_docs)
     bounds = written(bounds, "term-bounds")
     # All chunks of a term that is left open are in fewer documents, so every count has its places.
+    # The chunks on this side are few beside the counts: hashing them saves sorting the counts.
     unsure = written(bounds.where(F.col("least") < min_docs).join(chunk_terms, ["lang", "term"]).select("lang", "chunk", "term"), "open-terms")
-    held = counts.select("lang", "chunk", "portion", "places").join(unsure, ["lang", "chunk"])
+    held = counts.select("lang", "chunk", "portion", "places").join(unsure.hint("shuffle_hash"), ["lang", "chunk"])
     documents = held.select("lang", "term", "portion", F.explode("places").alias("place")).distinct()
     enough = documents.groupBy("lang", "term").count().where(F.col("count") >= min_docs)
     return bounds.where(F.col("least") >= min_docs).select("lang", "term").unionByName(enough.select("lang", "term"))
@@ -144,7 +145,7 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = 50)
 
     # A chunk with a term twice is joined twice, which counts every occurrence. Few chunks are left: written first, they have a size that Spark knows.
     kept = written(chunk_terms.join(_kept_terms(counts, chunk_terms, min_docs), ["lang", "term"]).select("lang", "chunk", "term"), "kept-chunks")
-    found = counts.select("lang", "source", "chunk", "n").join(kept, ["lang", "chunk"])
+    found = counts.select("lang", "source", "chunk", "n").join(kept.hint("shuffle_hash"), ["lang", "chunk"])
     cells = written(found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n")), "term-counts")
 
     groups = docs.select("lang", "source").distinct()
