@@ -55,6 +55,17 @@ def write_batch(stamped: DataFrame, path: str, batch: int, partition_by: Sequenc
     stamped.drop("_batch").write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path.rstrip('/')}/_batch={batch}")
 
 
+def write_runs(stamped: DataFrame, path: str, partition_by: Sequence[str] = ("_batch",), whole: bool = True) -> DataFrame:
+    """Write rows stamped with several batch numbers, a partition per batch, and return the table.
+
+    With ``whole`` the table is replaced; without, only the batches that ``stamped``
+    has, so that a run can be repeated.
+    """
+    mode = "static" if whole else "dynamic"
+    stamped.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*partition_by).parquet(path)
+    return stamped.sparkSession.read.schema(stamped.schema).parquet(path).select(*stamped.columns)
+
+
 def append_feed_batch(tables: Mapping[str, DataFrame], root: str, batch: int, as_of: datetime) -> datetime:
     """Append several feeds as one load batch under one cursor; returns ``as_of`` as the next cursor.
 
@@ -149,33 +160,6 @@ def read_entity_feed(spark: SparkSession, root: str, entity: str, schema) -> Dat
     return spark.read.schema(schema).json(f"{root.rstrip('/')}/{entity}")
 
 
-def read_paged_records(
-    pages: DataFrame,
-    group_cols: list[str],
-    page_col: str,
-    records_col: str,
-    page_size: int | None = None,
-) -> DataFrame:
-    """Concatenate the record arrays of numbered response pages, stopping where paging stops.
-
-    Per group (one paged listing), paging ends at the first page that lacks
-    the records key (NULL records) or, with ``page_size``, holds fewer
-    records; that short page's records still count. Returns one row per record
-    with its page and position.
-    """
-    records = F.col(records_col)
-    ends = records.isNull()
-    if page_size is not None:
-        ends = ends | (F.size(records) < F.lit(page_size))
-    stop = pages.where(ends).groupBy(*group_cols).agg(
-        F.min(F.when(records.isNull(), F.col(page_col) - 1).otherwise(F.col(page_col))).alias("_last_page")
-    )
-    bounded = pages.join(stop, on=group_cols, how="left").where(
-        F.col("_last_page").isNull() | (F.col(page_col) <= F.col("_last_page"))
-    )
-    return bounded.select(*group_cols, page_col, F.posexplode(records_col).alias("_pos", "record"))
-
-
 def save_bucketed(df: DataFrame, table: str, key: str, buckets: int, mode: str = "overwrite") -> None:
     """Save a catalog table bucketed and sorted by ``key``.
 

@@ -107,39 +107,53 @@ def test_telematics_extract_appends_stamped_batch(spark, sf001, tmp_dir):
 
 
 def test_report_extract_writes_feeds_and_rejects(spark, sf001, tmp_dir):
-    rejects = report.run_report_extract(spark, table_path(sf001, "report_pages"), tmp_dir, 1, dt.datetime(2025, 1, 1))
+    pages = spark.read.parquet(table_path(sf001, "report_pages"))
+    cursor = report.run_report_extract(spark, table_path(sf001, "report_pages"), tmp_dir)
+    assert cursor == pages.agg(F.max("run_at")).first()[0]
     extracted = report.extract_time_off_report(spark, sf001)
     stage = spark.read.parquet(os.path.join(tmp_dir, "timeoff_stage"))
     assert rows(stage.select("feed", "record_id")) == rows(extracted.select("report", "record_id"))
-    assert sorted(r[0] for r in stage.select("_index").collect()) == list(range(stage.count()))
+    batches = stage.groupBy("feed", "_batch").agg(F.sort_array(F.collect_list("_index")).alias("found")).collect()
+    assert all(b.found == list(range(len(b.found))) for b in batches)
+    assert {b.feed for b in batches} == {"rolling", "full"} and max(b._batch for b in batches) > 1
+    rejects = report.time_off_report_rejects(spark, sf001)
     assert spark.read.parquet(os.path.join(tmp_dir, "rejects")).count() == rejects.count()
 
 
 def test_extracted_report_feeds_the_refresh(spark, sf001, tmp_dir):
     labels = ["GUID", "Date Submitted", "Date Updated", "Leave Start", "Leave End", "Approved", "Days Off"]
 
-    def page(no, *cells):
-        return "rolling", dt.datetime(2024, 6, 2, tzinfo=dt.timezone.utc), no, [([{"label": x} for x in labels], list(cells))]
+    def page(no, *cells, day=2):
+        return "rolling", dt.datetime(2024, 6, day, tzinfo=dt.timezone.utc), no, [([{"label": x} for x in labels], list(cells))]
 
     def cells(guid, days):  # made-up requests of one day
         return [guid, "2024-06-01", "2024-06-01 09:00 AM", "2024-07-01", "2024-07-02", "true", days]
 
     schema = spark.read.parquet(table_path(sf001, "report_pages")).schema
-    pages = [page(2, cells("a", "3.0"), cells("b", "")), page(1, cells("a", "1.0"), cells("a", "2.0"))]
+    pages = [page(2, cells("a", " 3.0 "), cells("b", "three")), page(1, cells("a", "1.0"), cells("a", "2.0")), page(1, cells("c", "1"), day=1)]
     spark.createDataFrame(pages, schema).repartition(2).write.parquet(f"{tmp_dir}/pages")
-    report.run_report_extract(spark, f"{tmp_dir}/pages", tmp_dir, 7, dt.datetime(2025, 1, 1))
+    cursor = report.run_report_extract(spark, f"{tmp_dir}/pages", tmp_dir)
     events = spark.read.parquet(table_path(sf001, "timeoff_events"))
     events.limit(0).write.parquet(f"{tmp_dir}/events")
     time_off.run_time_off_refresh(spark, f"{tmp_dir}/events", f"{tmp_dir}/timeoff_stage", f"{tmp_dir}/new", f"{tmp_dir}/pruned")
     found = spark.read.parquet(f"{tmp_dir}/new")
     assert [f.dataType for f in found.schema] == [f.dataType for f in events.schema]
     assert sorted(tuple(r) for r in found.select("guid", "days_off", "approved", "_batch", "record_deleted").collect()) == [
-        ("a", 3.0, True, 7, True), ("b", None, True, 7, True)]
-
-    # A retry that finds nothing clears the batch.
+        ("a", 3.0, True, 2, True), ("b", None, True, 2, True)]
+
+    # The next extract adds the batches of later runs only, however often it is repeated.
+    later = spark.createDataFrame([page(1, cells("d", "4"), day=3)], schema)
+    later.write.mode("append").parquet(f"{tmp_dir}/pages")
+    for _ in range(2):
+        assert report.run_report_extract(spark, f"{tmp_dir}/pages", tmp_dir, since=cursor) > cursor
+        stage = spark.read.parquet(f"{tmp_dir}/timeoff_stage")
+        assert sorted(map(tuple, stage.select("_batch", "_index", "guid").collect())) == [
+            (1, 0, "c"), (2, 0, "a"), (2, 1, "a"), (2, 2, "a"), (2, 3, "b"), (3, 0, "d")]
+
+    # An extract of everything that finds nothing clears the table.
     spark.createDataFrame([], schema).write.parquet(f"{tmp_dir}/none")
-    report.run_report_extract(spark, f"{tmp_dir}/none", tmp_dir, 7, dt.datetime(2025, 1, 1))
-    assert spark.read.parquet(f"{tmp_dir}/timeoff_stage").count() == 0
+    assert report.run_report_extract(spark, f"{tmp_dir}/none", tmp_dir) is None
+    assert not [name for name in os.listdir(f"{tmp_dir}/timeoff_stage") if name.startswith("feed=")]
 
 
 def test_contact_sync_writes_plan_and_request_bodies(spark, sf001, tmp_dir):

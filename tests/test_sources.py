@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions import parse_iso_seconds, timestamps_to_iso
 from tablesync.sources.files import combine_csv, load_csv_positional, read_parquet_folder, write_csv
-from tablesync.sources.tables import read_entity_feed, read_paged_records
+from tablesync.sources.tables import read_entity_feed
 
 
 def test_combine_csv_matches_headers_by_name(spark, tmp_dir):
@@ -47,17 +47,6 @@ def test_read_parquet_folder_keeps_file_names(spark, tmp_dir):
     assert len(names) == 1 and next(iter(names)).endswith(".parquet")
 
 
-def test_paged_records_stop_at_short_or_empty_page(spark):
-    # Made-up landed response pages of two paged listings.
-    pages = spark.createDataFrame(
-        [("p", 1, ["a", "b"]), ("p", 2, ["c"]), ("p", 3, ["d", "e"]),
-         ("q", 1, ["x", "y"]), ("q", 2, None), ("q", 3, ["z", "w"])],
-        "listing string, page long, records array<string>",
-    )
-    got = sorted(tuple(r) for r in read_paged_records(pages, ["listing"], "page", "records", page_size=2).collect())
-    assert got == [("p", 1, 0, "a"), ("p", 1, 1, "b"), ("p", 2, 0, "c"), ("q", 1, 0, "x"), ("q", 1, 1, "y")]
-
-
 def test_entity_feed_and_iso_text(spark, tmp_dir):
     root = os.path.join(tmp_dir, "feeds")
     os.makedirs(os.path.join(root, "Trip"))
