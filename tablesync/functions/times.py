@@ -53,6 +53,12 @@ def local_date(ts, tz: str = FLEET_TIME_ZONE) -> Column:
     return _epoch_day(F.unix_micros(F.from_utc_timestamp(as_col(ts), tz)))
 
 
+def local_midnight(day, tz: str = FLEET_TIME_ZONE) -> Column:
+    """The instant at which a calendar date starts in time zone ``tz`` (independent of the session time zone)."""
+    utc = F.timestamp_micros(F.unix_date(as_col(day)).cast("bigint") * F.lit(_MICROS_PER_DAY))
+    return F.to_utc_timestamp(utc, tz)
+
+
 def local_time_text(ts, tz: str = FLEET_TIME_ZONE) -> Column:
     """Local time as 'yyyy-MM-dd hh:mm:ss AM' (12-hour, zero-padded, upper-case marker)."""
     return F.date_format(local_wall(ts, tz), "yyyy-MM-dd hh:mm:ss a")

@@ -14,6 +14,8 @@ from tablesync.operators import latest_batch, latest_per_key, mirror_actions, se
 from tablesync.session import new_work_dir, read_table, table_path
 from tablesync.sources.tables import replace_with_latest_batch
 
+# What decides between rows of one device in a snapshot, from the most important on.
+POSITION_ORDER = ["_index", "_synced", "dateTime", "latitude", "longitude", "is_communicating", "speed"]
 LOCATION_COLUMNS = ["device_id", "latitude", "longitude", "is_communicating", "speed", "device_name"]
 
 
@@ -26,20 +28,18 @@ def device_names(feed: DataFrame) -> DataFrame:
 
 
 def latest_positions(status: DataFrame) -> DataFrame:
-    """Devices of the highest batch, one row each.
-
-    The highest ``_index`` wins; a tie on ``_index`` goes to the newest load time.
-    """
+    """Devices of the highest batch, one row each: the greatest by ``POSITION_ORDER``, NULL lowest."""
     rows = latest_batch(status).where(F.col("device.id").isNotNull()).select(
         F.col("device.id").alias("device_id"),
         "_index",
         "_synced",
+        "dateTime",
         "latitude",
         "longitude",
         F.col("isDeviceCommunicating").alias("is_communicating"),
         "speed",
     )
-    return latest_per_key(rows, ["device_id"], ["_index", "_synced"]).drop("_index", "_synced")
+    return latest_per_key(rows, ["device_id"], POSITION_ORDER).drop("_index", "_synced", "dateTime")
 
 
 def named_positions(status: DataFrame, feed: DataFrame) -> DataFrame:
@@ -117,6 +117,13 @@ def refresh_device_status_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{work}/table") if replaced else staging
 
 
+def device_status_pruned_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Device-status staging as pruned after the snapshot table was replaced: the last batch, and rows without one."""
+    work, staging = new_work_dir(spark, "device-status"), _status(spark, root)
+    replaced = replace_with_latest_batch(spark, staging, f"{work}/table", f"{work}/stage")
+    return spark.read.parquet(f"{work}/stage") if replaced else staging
+
+
 def device_status_latest_sync(spark: SparkSession, root: str) -> DataFrame:
     """Staged rows tied on the newest load time."""
     return latest_sync_rows(_status(spark, root))
@@ -130,10 +137,11 @@ _LATEST_BATCH = "SELECT * FROM device_status_log WHERE _batch = (SELECT max(_bat
 
 _NAMED_POSITIONS = f"""
 WITH flat AS MATERIALIZED (
-  SELECT device.id AS device_id, _index, _synced, latitude, longitude, isDeviceCommunicating AS is_communicating, speed
+  SELECT device.id AS device_id, _index, _synced, dateTime, latitude, longitude, isDeviceCommunicating AS is_communicating, speed
   FROM ({_LATEST_BATCH})),
 src AS (
-  SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY _index DESC, _synced DESC NULLS LAST) AS rn FROM flat WHERE device_id IS NOT NULL),
+  SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY _index DESC NULLS LAST, _synced DESC NULLS LAST, dateTime DESC NULLS LAST,
+    latitude DESC NULLS LAST, longitude DESC NULLS LAST, is_communicating DESC NULLS LAST, speed DESC NULLS LAST) AS rn FROM flat WHERE device_id IS NOT NULL),
 names AS (
   SELECT id AS device_id, name AS device_name FROM (
     SELECT id, name, row_number() OVER (PARTITION BY id ORDER BY dateTime DESC, name DESC NULLS LAST) AS rn
@@ -175,6 +183,11 @@ FROM n FULL OUTER JOIN o ON n.device_id = o.device_id
 
 LATEST_SNAPSHOT_SQL = _LATEST_BATCH
 
+PRUNED_DEVICE_STATUS_SQL = """
+SELECT * FROM device_status_log
+WHERE _batch IS NULL OR _batch = (SELECT max(_batch) FROM device_status_log)
+"""
+
 LATEST_SYNC_ROWS_SQL = "SELECT * FROM device_status_log WHERE _synced = (SELECT max(_synced) FROM device_status_log)"
 
 

@@ -88,6 +88,31 @@ def version_stats(log: DataFrame) -> DataFrame:
     )
 
 
+def validity_periods(log: DataFrame, values: Sequence[str] = ("user_status", "employee_type")) -> DataFrame:
+    """How long each profile held the same values: one row per unbroken run of live versions.
+
+    A period runs from the load time of its first version to that of the profile's
+    next version after it, live or not, and stays open without one. A tombstone or
+    a NULL flag ends the profile until a later live version. Copies of a version
+    (same id and load time) count once. NULL values equal each other.
+    """
+    versions = log.select("id", "_synced", "_deleted", *values).dropDuplicates(["id", "_synced"])
+    in_order = Window.partitionBy("id").orderBy("_synced")
+    live = F.coalesce(~F.col("_deleted"), F.lit(False))
+    held = F.struct(live.alias("live"), *values)
+    dated = versions.select(
+        "id", "_synced", *values, live.alias("_live"), F.lead("_synced").over(in_order).alias("_next"),
+        held.eqNullSafe(F.lag(held).over(in_order)).alias("_same"),
+    )
+    run = F.count_if(~F.col("_same")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    periods = dated.withColumn("_run", run).where("_live").groupBy("id", "_run", *values).agg(
+        F.min("_synced").alias("valid_from"),
+        F.max_by(F.struct("_next"), "_synced").getField("_next").alias("valid_to"),
+        F.count(F.lit(1)).alias("versions"),
+    )
+    return periods.select("id", "valid_from", "valid_to", *values, "versions")
+
+
 def team_links(profiles: DataFrame) -> DataFrame:
     """A profile's group links in order, from its ``team_positions`` JSON array."""
     teams = F.from_json("team_positions", "array<struct<team:string,title:string>>")
@@ -160,6 +185,11 @@ def profile_version_stats(spark: SparkSession, root: str) -> DataFrame:
     return version_stats(_profiles(spark, root))
 
 
+def profile_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each employee's status and employment type over time, as validity periods."""
+    return validity_periods(_profiles(spark, root))
+
+
 def resolve_work_locations(spark: SparkSession, root: str) -> DataFrame:
     """Work-location links of every current profile, with the main location marked."""
     log = _profiles(spark, root).select("id", "_synced", "_deleted", "team_positions")
@@ -218,6 +248,17 @@ FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY _synced DESC NULLS L
 GROUP BY id
 """
 
+PROFILE_PERIODS_SQL = """
+WITH versions AS (SELECT DISTINCT ON (id, _synced) id, _synced, coalesce(NOT _deleted, false) AS live, user_status, employee_type FROM profile_log),
+numbered AS (
+  SELECT *, lead(_synced) OVER w AS next_synced, row_number() OVER w AS place,
+         row_number() OVER (PARTITION BY id, live, user_status, employee_type ORDER BY _synced) AS place_among_equals
+  FROM versions WINDOW w AS (PARTITION BY id ORDER BY _synced))
+SELECT id, min(_synced) AS valid_from, CASE WHEN count(next_synced) = count(*) THEN max(next_synced) END AS valid_to,
+       user_status, employee_type, count(*) AS versions
+FROM numbered WHERE live GROUP BY id, user_status, employee_type, place - place_among_equals
+"""
+
 
 # ---------------------------------------------------------------------------
 # Runs: write the current table, then prune the change log.

@@ -9,15 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions import is_known_reference, iso_utc_text, ref_id, utc_date
+from tablesync.operators import latest_batch
 from tablesync.session import new_work_dir, read_table, table_path
+from tablesync.sources.tables import append_feed_batch
 
 DEFAULT_AS_OF = datetime(2024, 12, 31, 12, 0, 0, tzinfo=timezone.utc)
 EVENT_LOOKBACK = timedelta(hours=4)
+# Device records are read from a longer window: they change rarely.
+DEVICE_LOOKBACK = timedelta(hours=36)
 # Exception rules forwarded by the extract: the built-in safety rules, then three custom rule ids.
 SAFETY_RULES = [
     "RuleOverspeedPostedId",
@@ -69,39 +74,34 @@ def user_violations(feed: DataFrame, users: DataFrame, start: datetime, end: dat
     return violations.join(known, violations["user.id"] == known["_uid"], "left_semi")
 
 
-def telematics_records(
+def telematics_feeds(
     feed: DataFrame,
     users: DataFrame,
+    status: DataFrame,
     as_of: datetime = DEFAULT_AS_OF,
     lookback: timedelta = EVENT_LOOKBACK,
     rules: Sequence[str] = SAFETY_RULES,
-) -> DataFrame:
-    """All records of one extract run, in the serialised feed layout.
+    with_devices: bool = False,
+    with_users: bool = False,
+) -> dict[str, DataFrame]:
+    """The whole records of one extract run, by entity.
 
-    Inspections and trips in the window with a known driver, and rule
-    exceptions since the window start with a known driver, come from one
-    pushed-down scan; violations of known users take a semi join.
+    Inspections and trips in the window with a known driver, exceptions of the listed
+    rules since its start, violations of known users, and the last device-status
+    snapshot. On request also the devices active from the last 36 hours on, and all
+    users, which carry no time.
     """
     start = as_of - lookback
-    entity_col = F.col("entity")
-    recent = feed.where(in_window(start) & entity_col.isin("DVIRLog", "Trip", "ExceptionEvent"))
-    keep = is_known_reference("driver") & (
-        (entity_col.isin("DVIRLog", "Trip") & (F.col("dateTime") <= F.lit(as_of)))
-        | ((entity_col == F.lit("ExceptionEvent")) & F.col("rule.id").isin(list(rules)))
-    )
-    return serialise(recent.where(keep)).unionByName(serialise(user_violations(feed, users, start, as_of)))
-
-
-def telematics_feeds(
-    feed: DataFrame,
-    users: DataFrame,
-    as_of: datetime = DEFAULT_AS_OF,
-    lookback: timedelta = EVENT_LOOKBACK,
-    rules: Sequence[str] = SAFETY_RULES,
-) -> dict[str, DataFrame]:
-    """The extract's records split per entity (each a filter of :func:`telematics_records`)."""
-    records = telematics_records(feed, users, as_of, lookback, rules)
-    return {name: records.where(F.col("entity") == F.lit(name)) for name in FEED_ENTITIES}
+    known = is_known_reference("driver")
+    feeds = {name: entity(feed, name).where(in_window(start, as_of) & known) for name in ("DVIRLog", "Trip")}
+    feeds["ExceptionEvent"] = rule_events(feed, start, rules)
+    feeds["DutyStatusViolation"] = user_violations(feed, users, start, as_of)
+    feeds["DeviceStatusInfo"] = latest_batch(status).drop("_batch", "_index", "_synced")
+    if with_devices:
+        feeds["Device"] = entity(feed, "Device").where(in_window(as_of - DEVICE_LOOKBACK, as_of))
+    if with_users:
+        feeds["User"] = users
+    return feeds
 
 
 def serialise(records: DataFrame) -> DataFrame:
@@ -116,14 +116,6 @@ def serialise(records: DataFrame) -> DataFrame:
     )
 
 
-def union_feeds(feeds: Sequence[DataFrame]) -> DataFrame:
-    """Append feeds by column name, keeping repeats."""
-    out = feeds[0]
-    for f in feeds[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def exception_counts(feed: DataFrame) -> DataFrame:
     """Daily exception counts per rule, with distinct drivers involved."""
     events = entity(feed, "ExceptionEvent").select(
@@ -145,9 +137,25 @@ def _feed(spark: SparkSession, root: str) -> DataFrame:
 def extract_telematics(spark: SparkSession, root: str) -> DataFrame:
     """All records of the periodic telematics extract, serialised, as landed in a stamped batch."""
     work = new_work_dir(spark, "telematics")
-    run_telematics_extract(spark, table_path(root, "fleet_feed"), table_path(root, "fleet_users"), read_table(spark, root, "device_status_log"), work, 1)
-    columns = telematics_records(_feed(spark, root), read_table(spark, root, "fleet_users")).columns
-    return spark.read.parquet(f"{work}/records").select(*columns)
+    paths = [table_path(root, name) for name in ("fleet_feed", "fleet_users", "device_status_log")]
+    run_telematics_extract(spark, *paths, work, 1)
+    landed = [serialise(spark.read.parquet(f"{work}/{name}")) for name in FEED_ENTITIES]
+    return reduce(DataFrame.unionByName, landed)
+
+
+def telematics_feed_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The stamped load rows of one full extract run, users and devices included."""
+    work = new_work_dir(spark, "telematics")
+    paths = [table_path(root, name) for name in ("fleet_feed", "fleet_users", "device_status_log")]
+    run_telematics_extract(spark, *paths, work, 1, with_devices=True, with_users=True)
+
+    def rows(name: str) -> DataFrame:
+        landed = spark.read.parquet(f"{work}/{name}")
+        key = F.col("device.id") if name == "DeviceStatusInfo" else F.col("id")
+        at = iso_utc_text("dateTime") if "dateTime" in landed.columns else F.lit(None).cast("string")
+        return landed.select(F.lit(name).alias("entity"), F.col("_batch").cast("bigint").alias("_batch"), "_index", "_synced", key.alias("id"), at.alias("date_time"))
+
+    return reduce(DataFrame.unionByName, [rows(name) for name in (*FEED_ENTITIES, "DeviceStatusInfo", "Device", "User")])
 
 
 def exception_events_for_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -210,6 +218,20 @@ SELECT rule.id AS rule_id, CAST(timezone('UTC', dateTime) AS DATE) AS day, count
 FROM fleet_feed WHERE entity = 'ExceptionEvent' GROUP BY ALL
 """
 
+# Without ``_index``: which row of an entity gets which number is open.
+FEED_BATCHES_SQL = f"""
+SELECT entity, CAST(1 AS BIGINT) AS _batch, TIMESTAMP '2024-12-31 12:00:00' AS _synced, id, date_time FROM (
+  SELECT entity, id, date_time FROM ({TELEMATICS_FEEDS_SQL})
+  UNION ALL
+  SELECT entity, id, {_ISO} FROM fleet_feed
+  WHERE entity = 'Device' AND dateTime BETWEEN TIMESTAMPTZ '2024-12-30 00:00:00+00' AND {_END}
+  UNION ALL
+  SELECT 'User', id, NULL FROM fleet_users
+  UNION ALL
+  SELECT 'DeviceStatusInfo', device.id, {_ISO} FROM device_status_log
+  WHERE _batch = (SELECT max(_batch) FROM device_status_log))
+"""
+
 ALL_RULE_EVENTS_SQL = f"""
 SELECT id, dateTime, rule.id AS rule_id, json_extract_string(driver, '$.id') AS driver_id FROM fleet_feed
 WHERE entity = 'ExceptionEvent' AND rule.id IN ({_RULES}) AND {_KNOWN}
@@ -221,19 +243,14 @@ WHERE entity = 'ExceptionEvent' AND rule.id IN ({_RULES}) AND {_KNOWN}
 
 
 def run_telematics_extract(
-    spark: SparkSession, feed_path: str, users_path: str, status: DataFrame, out_root: str, batch: int,
-    as_of: datetime = DEFAULT_AS_OF,
+    spark: SparkSession, feed_path: str, users_path: str, status_path: str, out_root: str, batch: int,
+    as_of: datetime = DEFAULT_AS_OF, with_devices: bool = False, with_users: bool = False,
 ) -> datetime:
-    """Append the device-status snapshot and the entity records as one load batch; return the cursor.
+    """Append each entity's whole records to its own staging table as one load batch; return the cursor.
 
-    The entity records are written in one pass, partitioned by entity and
-    batch (``<out_root>/records/_batch=<n>/entity=<name>``); the snapshot goes to
-    ``<out_root>/DeviceStatusInfo``. A retried batch replaces its own partition.
+    The tables lie in ``<out_root>/<entity>/_batch=<n>``, each with its own gapless
+    ``_index``. A retried batch replaces its own partitions.
     """
-    from tablesync.operators import latest_batch
-    from tablesync.sources.tables import append_feed_batch, stamp_batch, write_batch
-
-    records = telematics_records(spark.read.parquet(feed_path), spark.read.parquet(users_path), as_of)
-    write_batch(stamp_batch(records, batch, as_of), f"{out_root.rstrip('/')}/records", batch, ["entity"])
-    snapshot = latest_batch(status).drop("_batch", "_index", "_synced")
-    return append_feed_batch({"DeviceStatusInfo": snapshot}, out_root, batch, as_of)
\ No newline at end of file
+    tables = (spark.read.parquet(path) for path in (feed_path, users_path, status_path))
+    feeds = telematics_feeds(*tables, as_of, with_devices=with_devices, with_users=with_users)
+    return append_feed_batch(feeds, out_root, batch, as_of)

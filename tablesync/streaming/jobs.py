@@ -326,7 +326,7 @@ def device_events(status_stream: DataFrame, feed_stream: DataFrame) -> DataFrame
     status = status_stream.select(
         F.lit("status").alias("kind"), F.col("device.id").alias("device_id"), "_batch", "_index", "_synced", "latitude",
         "longitude", F.col("isDeviceCommunicating").alias("is_communicating"), "speed",
-        F.lit(None).cast("timestamp").alias("dateTime"), F.lit(None).cast("string").alias("name"),
+        "dateTime", F.lit(None).cast("string").alias("name"),
     )
     names = feed_stream.where(F.col("entity") == F.lit("Device")).select(
         F.lit("device").alias("kind"), F.col("id").alias("device_id"), F.lit(None).cast("bigint").alias("_batch"),
@@ -360,7 +360,7 @@ def device_mirror_job(
         state.write(positions.unionByName(names.select(*_POSITION_SCHEMA.fieldNames())), batch_id)
         current = state.read(_POSITION_SCHEMA, before=batch_id + 1)
         rows = latest_per_key(
-            current.where((F.col("kind") == "status") & F.col("device_id").isNotNull()), ["device_id"], ["_index", "_synced"]
+            current.where((F.col("kind") == "status") & F.col("device_id").isNotNull()), ["device_id"], devices.POSITION_ORDER
         )
         name_rows = current.where(F.col("kind") == "device").select("device_id", F.col("name").alias("device_name"))
         mirrored = rows.join(name_rows, on="device_id", how="left").select(*devices.LOCATION_COLUMNS)

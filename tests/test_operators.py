@@ -1,5 +1,6 @@
 """Operators on small hand-built tables, including odd rows, checked against brute-force answers."""
 
+import datetime as dt
 import random
 
 import pytest
@@ -259,3 +260,21 @@ def test_nested_contacts_list_every_work_location(spark, sf001):
             ("Work Location", places[1][1]), ("Work Location", places[0][1]), ("GUID", row["external_id"])]
         assert person["organizations"][0]["location"] == places[0][1]
         assert all((p["metadata"] is not None) == (p["type"] == "mobile") for p in person["phoneNumbers"])
+
+
+def test_tied_positions_do_not_depend_on_row_order(spark):
+    from tablesync.plans.devices import latest_positions
+
+    # Made-up rows of one device that differ only where a tie is settled, in both orders.
+    at, other = dt.datetime(2024, 5, 1, 10), dt.datetime(2024, 5, 1, 9)
+    base = {"_batch": 3, "_index": 1, "_synced": at, "device": ("d",), "latitude": 1.0, "longitude": 2.0, "isDeviceCommunicating": True, "speed": 5.0, "dateTime": at}
+    schema = "_batch bigint, _index bigint, _synced timestamp_ntz, device struct<id:string>, latitude double, longitude double, isDeviceCommunicating boolean, speed double, dateTime timestamp"
+    lower = {"dateTime": other, "latitude": 0.5, "longitude": None, "isDeviceCommunicating": False, "speed": None}
+    for name, value in lower.items():
+        # What comes later in the order is greater in the losing row.
+        later = {"latitude": 9.0, "longitude": 9.0, "speed": 9.0}
+        after = list(lower)[list(lower).index(name) + 1 :]
+        losing = base | {k: v for k, v in later.items() if k in after} | {name: value}
+        for rows in ([base, losing], [losing, base]):
+            found = latest_positions(spark.createDataFrame([tuple(r.values()) for r in rows], schema).coalesce(1)).collect()
+            assert [tuple(r) for r in found] == [("d", 1.0, 2.0, True, 5.0)], name

@@ -38,7 +38,12 @@ WRITTEN_ROWS = {
     "drivers": lambda read: duty_logs.project_drivers(read("fleet_users")),
     "locations": lambda read: devices.named_positions(read("device_status_log"), read("fleet_feed")),
     "device_status": lambda read: latest_batch(read("device_status_log")),
-    "telematics": lambda read: telematics.telematics_records(read("fleet_feed"), read("fleet_users")),
+    **{
+        f"telematics_{name}": lambda read, name=name: telematics.telematics_feeds(
+            read("fleet_feed"), read("fleet_users"), read("device_status_log"), with_devices=True, with_users=True
+        )[name]
+        for name in (*telematics.FEED_ENTITIES, "DeviceStatusInfo", "Device", "User")
+    },
     "vehicles": lambda read: vehicles.flatten_vehicles(read("vehicle_records")),
 }
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]

@@ -10,7 +10,7 @@ from tablesync.operators import latest_batch
 from tablesync.plans import contacts, devices, duty_logs, profiles, report, telematics, time_off, vehicles
 from tablesync.session import table_path
 from tablesync.sources.tables import drain_staging, replace_with_latest_batch
-from tests.oracle import normalise
+from tests.oracle import assert_same, normalise
 
 
 def rows(df):
@@ -89,21 +89,26 @@ def test_location_sync_mirrors_and_reports_actions(spark, sf001, tmp_dir):
 
 
 def test_telematics_extract_appends_stamped_batch(spark, sf001, tmp_dir):
-    status = spark.read.parquet(table_path(sf001, "device_status_log"))
     as_of = dt.datetime(2024, 12, 31, 12, tzinfo=dt.timezone.utc)
-    cursor = telematics.run_telematics_extract(
-        spark, table_path(sf001, "fleet_feed"), table_path(sf001, "fleet_users"), status, tmp_dir, 7, as_of
-    )
-    assert cursor == as_of
-    trips = spark.read.parquet(os.path.join(tmp_dir, "records")).where(F.col("entity") == "Trip")
-    assert {r[0] for r in trips.select("_batch").distinct().collect()} == {7}
-    n_trips = trips.count()
-    assert spark.read.parquet(os.path.join(tmp_dir, "DeviceStatusInfo")).count() == latest_batch(status).count()
+    paths = [table_path(sf001, name) for name in ("fleet_feed", "fleet_users", "device_status_log")]
     # A retried batch replaces its own partition instead of appending twice.
-    telematics.run_telematics_extract(
-        spark, table_path(sf001, "fleet_feed"), table_path(sf001, "fleet_users"), status, tmp_dir, 7, as_of
-    )
-    assert spark.read.parquet(os.path.join(tmp_dir, "records")).where(F.col("entity") == "Trip").count() == n_trips
+    for batch in (7, 8, 8):
+        assert telematics.run_telematics_extract(spark, *paths, tmp_dir, batch, as_of) == as_of
+    trips = spark.read.parquet(os.path.join(tmp_dir, "Trip")).groupBy("_batch").count().collect()
+    expected = telematics.extract_telematics(spark, sf001).where(F.col("entity") == "Trip").count()
+    assert sorted(map(tuple, trips)) == [(7, expected), (8, expected)] and expected
+    snapshot = spark.read.parquet(os.path.join(tmp_dir, "DeviceStatusInfo")).where("_batch = 7")
+    assert snapshot.count() == latest_batch(spark.read.parquet(paths[2])).count()
+    assert not os.path.exists(os.path.join(tmp_dir, "User"))
+
+
+def test_full_telematics_extract(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        root = os.path.join(data_root, folder)
+        found = telematics.telematics_feed_batches(spark, root)
+        assert_same(found.drop("_index"), root, telematics.FEED_BATCHES_SQL)
+        places = found.groupBy("entity").agg(F.sort_array(F.collect_list("_index")).alias("found")).collect()
+        assert all(p.found == list(range(len(p.found))) for p in places) and {"Trip", "User", "Device"} <= {p.entity for p in places}
 
 
 def test_report_extract_writes_feeds_and_rejects(spark, sf001, tmp_dir):
