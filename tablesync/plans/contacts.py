@@ -27,13 +27,13 @@ PROTECTED_TEXT = "00000000a001"
 # Per-call limits of the directory's batch endpoints, and the order actions are sent in.
 CHUNK_SIZES = {"update": 199, "create": 199, "delete": 500}
 SEND_ORDER = {"delete": 1, "update": 2, "create": 3}
-# Fields an update request overwrites and reads back.
-UPDATE_MASK = "names,emailAddresses,phoneNumbers,organizations,memberships,userDefined,addresses,birthdays,relations"
-READ_MASK = "names,emailAddresses,userDefined"
+# Fields of a contact, which a request writes and reads back.
+CONTACT_FIELDS = ["names", "emailAddresses", "phoneNumbers", "organizations", "memberships", "userDefined", "addresses", "birthdays", "relations"]
 DEFAULT_ORGANIZATION = "Company"
 # Contact group each list's contacts are members of.
 LIST_LABELS = {"standard": "contactGroups/standard", "executive": "contactGroups/executive"}
 
+REQUEST_SCHEMA = "action string, send_order int, batch_no int, items int, body string"
 PLAN_COLUMNS = ["action", "external_id", "contact_type", "resource_name", "etag"]
 ENTRY_ORDER = ["listing", "page_no", "pos", "_upos"]
 
@@ -240,18 +240,18 @@ def contact_body(organization: str = DEFAULT_ORGANIZATION) -> Column:
     phones = F.coalesce(
         _items(
             (_non_empty(F.col("mobile_phone")), _phone("mobile_phone", "mobile", primary=True)),
-            (_non_empty(F.col("office_direct_dial")), _phone("office_direct_dial", "work")),
+            (_non_empty(F.col("office_direct_dial")), _phone("office_direct_dial", "Office")),
             (executive & _non_empty(F.col("home_phone")), _phone("home_phone", "home")),
         ),
         F.array().cast(PHONES),
     )
     emails = _items(
-        (_non_empty(F.col("email")), F.struct(F.col("email").alias("value"), F.lit("work").alias("type"))),
-        (executive & _non_empty(F.col("personal_email")), F.struct(F.col("personal_email").alias("value"), F.lit("home").alias("type"))),
+        (_non_empty(F.col("email")), F.struct(F.col("email").alias("value"), F.lit("primary").alias("type"))),
+        (executive & _non_empty(F.col("personal_email")), F.struct(F.col("personal_email").alias("value"), F.lit("personal").alias("type"))),
     )
     address = F.struct(
         F.col("streetaddress").alias("streetAddress"), F.col("city"), F.col("region"),
-        F.col("postalcode").alias("postalCode"), F.col("countrycode").alias("countryCode"), F.lit("home").alias("type"),
+        F.col("postalcode").alias("postalCode"), F.col("countrycode").alias("countryCode"), F.lit("Home").alias("type"),
     )
     birthday = F.struct(
         F.struct(F.year("dob").alias("year"), F.month("dob").alias("month"), F.dayofmonth("dob").alias("day")).alias("date")
@@ -286,12 +286,13 @@ def bodies(people: DataFrame, organization: str = DEFAULT_ORGANIZATION) -> DataF
 
 
 def request_bodies(chunked: DataFrame, contact_bodies: DataFrame) -> DataFrame:
-    """One JSON request body per chunk, in sending order.
+    """One JSON request body per chunk, with the chunk's ``items``.
 
-    Creates list ``contactPerson`` bodies, updates map resource names to
-    bodies (with the etag) plus field masks, deletes list resource names. Each
-    chunk is at most one request's worth of rows. A person in several groups has
-    several rows under one external id; the plan's rows for that id take them in turn.
+    Creates list ``contactPerson`` bodies, updates map resource names to bodies (with
+    resource name and etag), deletes list resource names. Creates and updates name the
+    contact's fields in masks. Each chunk is at most one request's worth of rows. A
+    person in several groups has several rows under one external id; the plan's rows
+    for that id take them in turn.
     """
     same_id = Window.partitionBy("external_id")
     person = contact_bodies.select(
@@ -302,22 +303,23 @@ def request_bodies(chunked: DataFrame, contact_bodies: DataFrame) -> DataFrame:
     order = F.row_number().over(Window.partitionBy("external_id", "resource_name").orderBy("batch_no")) - 1
     rows = chunked.join(turns, on="external_id", how="left").withColumn("_turn", F.pmod(order, F.coalesce("_turns", F.lit(1))))
     rows = rows.drop("_turns").join(person.drop("_turns"), on=["external_id", "_turn"], how="left")
-    with_etag = F.col("person").withField("etag", F.col("etag"))
+    known = F.col("person").withField("resourceName", F.col("resource_name")).withField("etag", F.col("etag"))
+    update = F.when((F.col("action") == "update") & F.col("resource_name").isNotNull(), F.struct("resource_name", known))
     grouped = rows.groupBy("action", "send_order", "batch_no").agg(
-        F.collect_list(F.struct(F.col("person").alias("contactPerson"))).alias("_creates"),
-        F.map_from_entries(F.collect_list(F.when(
-            (F.col("action") == "update") & F.col("resource_name").isNotNull(), F.struct("resource_name", with_etag)
-        ))).alias("_updates"),
+        F.count(F.lit(1)).cast("int").alias("items"),
+        F.collect_list(F.when(F.col("action") == "create", F.struct(F.col("person").alias("contactPerson")))).alias("_creates"),
+        F.map_from_entries(F.collect_list(update)).alias("_updates"),
         F.collect_list("resource_name").alias("_names"),
     )
+    mask = F.lit(",".join(CONTACT_FIELDS))
     body = (
-        F.when(F.col("action") == "create", F.to_json(F.struct(F.col("_creates").alias("contacts"))))
+        F.when(F.col("action") == "create", F.to_json(F.struct(F.col("_creates").alias("contacts"), mask.alias("readMask"))))
         .when(F.col("action") == "update", F.to_json(F.struct(
-            F.col("_updates").alias("contacts"), F.lit(UPDATE_MASK).alias("updateMask"), F.lit(READ_MASK).alias("readMask"),
+            F.col("_updates").alias("contacts"), mask.alias("updateMask"), mask.alias("readMask"),
         )))
         .otherwise(F.to_json(F.struct(F.col("_names").alias("resourceNames"))))
     )
-    return grouped.select("action", "send_order", "batch_no", body.alias("body"))
+    return grouped.select("action", "send_order", "batch_no", "items", body.alias("body"))
 
 
 # ---------------------------------------------------------------------------
@@ -355,6 +357,13 @@ def contact_request_outbox(spark: SparkSession, root: str) -> DataFrame:
     return run_contact_sync_plan(spark, table_path(root, "contact_people"), table_path(root, "contact_pages"), work)
 
 
+def contact_request_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """The JSON request body of every chunk, as written for sending."""
+    work = new_work_dir(spark, "contact-sync")
+    run_contact_sync_plan(spark, table_path(root, "contact_people"), table_path(root, "contact_pages"), work)
+    return spark.read.schema(REQUEST_SCHEMA).json(f"{work}/requests")
+
+
 def existing_contact_ids(spark: SparkSession, root: str) -> DataFrame:
     """External id, resource name and etag of every directory contact carrying one."""
     return _entries(spark, root).drop("_upos")
@@ -532,19 +541,19 @@ def nested_contact_body(organization: str = DEFAULT_ORGANIZATION) -> Column:
     phones = F.coalesce(
         _items(
             (F.col("active_employee"), _phone("mobile_phone", "mobile", primary=True)),
-            (_non_empty(F.col("office_direct_dial")), _phone("office_direct_dial", "work")),
+            (_non_empty(F.col("office_direct_dial")), _phone("office_direct_dial", "Office")),
             (executive & _non_empty(F.col("home_phone")), _phone("home_phone", "home")),
         ),
         F.array().cast(PHONES),
     )
     emails = _items(
-        (F.lit(True), F.struct(F.col("email").alias("value"), F.lit("work").alias("type"))),
-        (executive & _non_empty(F.col("personal_email")), F.struct(F.col("personal_email").alias("value"), F.lit("home").alias("type"))),
+        (F.lit(True), F.struct(F.col("email").alias("value"), F.lit("primary").alias("type"))),
+        (executive & _non_empty(F.col("personal_email")), F.struct(F.col("personal_email").alias("value"), F.lit("personal").alias("type"))),
     )
     address = F.struct(
         F.concat_ws(" ", "home_address_1", "home_address_2").alias("streetAddress"), F.col("home_city").alias("city"),
         F.col("home_state_id").alias("region"), F.col("home_zip").alias("postalCode"),
-        F.col("home_country_id").alias("countryCode"), F.lit("home").alias("type"),
+        F.col("home_country_id").alias("countryCode"), F.lit("Home").alias("type"),
     )
     birthday = F.struct(
         F.struct(F.year("dob").alias("year"), F.month("dob").alias("month"), F.dayofmonth("dob").alias("day")).alias("date")

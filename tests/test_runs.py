@@ -108,7 +108,14 @@ def test_full_telematics_extract(spark, data_root):
         found = telematics.telematics_feed_batches(spark, root)
         assert_same(found.drop("_index"), root, telematics.FEED_BATCHES_SQL)
         places = found.groupBy("entity").agg(F.sort_array(F.collect_list("_index")).alias("found")).collect()
-        assert all(p.found == list(range(len(p.found))) for p in places) and {"Trip", "User", "Device"} <= {p.entity for p in places}
+        assert all(p.found == list(range(len(p.found))) for p in places) and {"Trip", "User"} <= {p.entity for p in places}
+
+        # Devices come from a longer window than events, its ends included.
+        tables = [spark.read.parquet(table_path(root, name)) for name in ("fleet_feed", "fleet_users", "device_status_log")]
+        devices_at = [r[0] for r in tables[0].where("entity = 'Device'").select("dateTime").collect()]
+        last = max(devices_at).astimezone(dt.timezone.utc)
+        recent = telematics.telematics_feeds(*tables, last, with_devices=True)["Device"].count()
+        assert recent == sum(last - dt.timedelta(hours=36) <= at.astimezone(dt.timezone.utc) <= last for at in devices_at)
 
 
 def test_report_extract_writes_feeds_and_rejects(spark, sf001, tmp_dir):
@@ -174,9 +181,9 @@ def test_contact_sync_writes_plan_and_request_bodies(spark, sf001, tmp_dir):
         if r["action"] == "delete":
             assert len(body["resourceNames"]) <= 500
         elif r["action"] == "update":
-            assert "updateMask" in body and len(body["contacts"]) <= 199
+            assert body["updateMask"] == body["readMask"] and len(body["contacts"]) <= 199
         else:
-            assert all("contactPerson" in c for c in body["contacts"])
+            assert body["readMask"].count(",") == 8 and all("contactPerson" in c for c in body["contacts"])
 
 
 def test_vehicle_refresh(spark, sf001, tmp_dir):
