@@ -22,6 +22,7 @@ from tablesync.operators import (
     retype_column,
 )
 from tablesync.session import new_work_dir, read_table, table_path
+from tablesync.sources.keyed import KeyedTable
 from tablesync.sources.tables import written
 
 FEEDS = ("rolling", "full")
@@ -224,6 +225,14 @@ def refresh_time_off(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{work}/table")
 
 
+def merge_rolling_time_off(spark: SparkSession, root: str) -> DataFrame:
+    """The stored time-off table after the latest rolling batch was merged into it, without soft deletes."""
+    work = new_work_dir(spark, "time-off-merge")
+    KeyedTable(spark, work, KEY).replace(_events(spark, root).select(*EVENT_COLUMNS))
+    run_rolling_merge(spark, work, table_path(root, "timeoff_stage"))
+    return KeyedTable(spark, work, KEY).read()
+
+
 def time_off_audit_by_date(spark: SparkSession, root: str) -> DataFrame:
     """Load audit after the refresh: records and soft deletes per leave start."""
     return audit_by_leave_start(refresh_time_off_table(_events(spark, root), _stage(spark, root)))
@@ -422,6 +431,16 @@ def run_time_off_refresh(
     overwrite_table(prune_staging(stage), new_stage_path)
 
 
+def run_rolling_merge(spark: SparkSession, table_path: str, stage_path: str) -> None:
+    """Merge the latest rolling batch into a stored table kept by ``record_id``, rewriting only the buckets it touches.
+
+    For the hourly runs between two full reports: the batch is small beside the table.
+    """
+    rolling = latest_feed_batch(spark.read.parquet(stage_path), "rolling")
+    kept = latest_per_key(rolling.where(F.col(KEY).isNotNull()), [KEY], ["_index"], columns=TIME_OFF_COLUMNS)
+    KeyedTable(spark, table_path, KEY).upsert(kept, TIME_OFF_COLUMNS)
+
+
 def run_submit_date_retype(spark: SparkSession, events_path: str, new_events_path: str) -> None:
     """Write the table with ``date_submitted`` as DATE (last column); bad text fails the run."""
     from tablesync.sources.tables import overwrite_table

@@ -37,6 +37,7 @@ from pyspark.sql.types import (
 from tablesync.operators import latest_batch, latest_batch_per_feed, latest_per_key, mirror_actions, prune_history
 from tablesync.plans import devices, duty_logs, profiles, telematics, time_off
 from tablesync.session import cut_lineage, new_work_dir, read_table, table_path
+from tablesync.sources.keyed import BUCKET_ROWS, KeyedTable
 from tablesync.streaming.state import VersionedTable
 
 
@@ -156,25 +157,21 @@ def load_counts_job(stream: DataFrame, table_path: str, checkpoint: str, availab
     return _start(writer, checkpoint, available_now)
 
 
-# Hash buckets of a latest-per-key table; a trigger rewrites only the buckets its keys fall in.
-KEY_BUCKETS = 64
-
-
 def latest_per_key_job(
     stream: DataFrame,
     table_path: str,
     checkpoint: str,
     key: str = "id",
     synced: str = "_synced",
-    buckets: int = KEY_BUCKETS,
+    bucket_rows: int = BUCKET_ROWS,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep each key's newest version (tombstones included) in state and in a bucketed table.
+    """Keep each key's newest version (tombstones included) in state and in a keyed table.
 
     A version arriving after a newer one never replaces it. The aggregate
     runs in update mode, so each trigger sees only the keys that received
     rows; their winners replace those keys in the table, and only the hash
-    buckets they fall in are rewritten (dynamic partition overwrite). The
+    buckets they fall in are rewritten. Buckets split as the table grows. The
     table keeps tombstoned winners, so a late older live version cannot revive
     a deleted key; readers filter with :func:`read_latest_per_key`. A
     replayed trigger rewrites the same buckets with the same rows.
@@ -185,49 +182,24 @@ def latest_per_key_job(
         F.max_by(F.struct(*[F.col(c) for c in payload]), F.struct(F.col(synced))).alias("_w")
     )
     flat = winners.select(F.col(key), *[F.col(f"_w.{c}").alias(c) for c in payload])
-    spark = stream.sparkSession
+    table = KeyedTable(stream.sparkSession, table_path, key, bucket_rows)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-        changed = batch.select(*cols).withColumn("_bucket", bucket).persist()
-        try:
-            if _has_table(spark, table_path):
-                touched = changed.select("_bucket").distinct()
-                previous = spark.read.parquet(table_path).join(touched, on="_bucket", how="left_semi")
-                kept = previous.join(changed.select(key), on=key, how="left_anti")
-                # Materialised before the buckets it was read from are replaced.
-                nxt = cut_lineage(kept.unionByName(changed))
-            else:
-                nxt = changed
-            (
-                nxt.repartition("_bucket")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("_bucket")
-                .parquet(table_path)
-            )
-        finally:
-            changed.unpersist()
+        changed = cut_lineage(batch.select(*cols))
+        if table.buckets():
+            table.update(changed, lambda rows: rows.join(changed.select(key), on=key, how="left_anti").unionByName(changed))
+        else:
+            table.replace(changed)
 
     writer = flat.writeStream.outputMode("update").foreachBatch(sink)
     return _start(writer, checkpoint, available_now)
 
 
-def _has_table(spark: SparkSession, path: str) -> bool:
-    """Whether a bucketed table has been written at ``path`` (some ``_bucket=`` folder exists)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return False
-    return any(s.isDirectory() and s.getPath().getName().startswith("_bucket=") for s in fs.listStatus(p))
-
-
 def read_latest_per_key(
-    spark: SparkSession, table_path: str, publish: Callable[[DataFrame], DataFrame] = lambda d: d
+    spark: SparkSession, table_path: str, publish: Callable[[DataFrame], DataFrame] = lambda d: d, key: str = "id"
 ) -> DataFrame:
     """The table maintained by :func:`latest_per_key_job`, filtered by ``publish`` (e.g. live rows only)."""
-    return publish(spark.read.parquet(table_path).drop("_bucket"))
+    return publish(KeyedTable(spark, table_path, key).read())
 
 
 # ---------------------------------------------------------------------------

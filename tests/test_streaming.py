@@ -87,7 +87,7 @@ def test_latest_profile_ignores_late_older_versions(spark, sf001, tmp_dir):
     cut = log.agg(F.percentile_approx("_synced", 0.5)).first()[0]
     newer, older = log.where(F.col("_synced") >= cut), log.where(F.col("_synced") < cut)
     out, ckpt = os.path.join(tmp_dir, "table"), os.path.join(tmp_dir, "ckpt")
-    run_in_two_phases(spark, newer, older, lambda s: jobs.latest_per_key_job(s, out, ckpt, buckets=4), tmp_dir)
+    run_in_two_phases(spark, newer, older, lambda s: jobs.latest_per_key_job(s, out, ckpt, bucket_rows=200), tmp_dir)
     got = jobs.read_latest_per_key(spark, out, profiles.live_winners).select(*log.columns)
     same_rows(got, profiles.live_profiles(log))
 
@@ -96,7 +96,7 @@ def test_group_stream(spark, sf001, tmp_dir):
     log = read_table(spark, sf001, "group_log")
     first, second = log.where(F.col("count") % 2 == 0), log.where(~(F.col("count") % 2 == 0) | F.col("count").isNull())
     out, ckpt = os.path.join(tmp_dir, "table"), os.path.join(tmp_dir, "ckpt")
-    run_in_two_phases(spark, first, second, lambda s: jobs.latest_per_key_job(s, out, ckpt, buckets=3), tmp_dir)
+    run_in_two_phases(spark, first, second, lambda s: jobs.latest_per_key_job(s, out, ckpt, bucket_rows=200), tmp_dir)
     same_rows(jobs.read_latest_per_key(spark, out).select(*log.columns), profiles.current_groups(log))
 
 
@@ -205,7 +205,7 @@ def test_latest_per_key_stream_tombstones_and_late_versions(spark, tmp_dir):
     for rows in loads:
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
         stream = jobs.file_stream(spark, landing, "*.parquet", spark.createDataFrame([], schema).schema, 1)
-        jobs.run_to_end(jobs.latest_per_key_job(stream, out, ckpt, buckets=2))
+        jobs.run_to_end(jobs.latest_per_key_job(stream, out, ckpt, bucket_rows=200))
     live = jobs.read_latest_per_key(spark, out, lambda w: w.where(F.col("_deleted") == F.lit(False)))
     assert sorted((r["id"], r["name"]) for r in live.collect()) == [("b", "b3"), ("c", "c2")]
     everything = sorted((r["id"], r["name"]) for r in jobs.read_latest_per_key(spark, out).collect())
