@@ -12,6 +12,7 @@ from tablesync.functions.keys import (
     composite_key,
     first_non_empty,
     full_name,
+    numbered_to_array,
     variant_key,
 )
 from tablesync.functions.times import (
@@ -39,6 +40,7 @@ __all__ = [
     "local_date",
     "local_time_text",
     "local_wall",
+    "numbered_to_array",
     "parse_iso_seconds",
     "parse_report_time",
     "timestamps_to_iso",

@@ -7,8 +7,9 @@ setting for these jobs) and correct outside the ambiguous autumn hour otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, TimestampNTZType, TimestampType
 
 from tablesync.functions.util import as_col
 
@@ -87,17 +88,27 @@ def parse_iso_seconds(text) -> Column:
     return F.to_timestamp_ntz(F.substring_index(as_col(text), ".", 1), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
 
 
-def timestamps_to_iso(df):
-    """Convert every timestamp in ``df`` to ISO UTC text, inside structs and arrays too."""
-    from pyspark.sql.types import ArrayType, StructType, TimestampType
+def iso_wall_text(ts) -> Column:
+    """ISO text of a wall-clock time, 'yyyy-MM-ddTHH:mm:ss[.ffffff]', without a zone."""
+    c = as_col(ts)
+    micros = F.date_format(c, "SSSSSS")
+    return F.concat(F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss"), F.when(micros != "000000", F.concat(F.lit("."), micros)).otherwise(F.lit("")))
+
+
+def timestamps_to_iso(df: DataFrame) -> DataFrame:
+    """Convert every timestamp in ``df`` to ISO text, inside structs, arrays and map values too. NULLs stay NULL."""
 
-    def convert(c: Column, t) -> Column:
+    def convert(c: Column, t: DataType) -> Column:
         if isinstance(t, TimestampType):
             return iso_utc_text(c)
+        if isinstance(t, TimestampNTZType):
+            return iso_wall_text(c)
         if isinstance(t, StructType):
-            return F.struct(*[convert(c.getField(f.name), f.dataType).alias(f.name) for f in t.fields])
+            return F.when(c.isNotNull(), F.struct(*[convert(c.getField(f.name), f.dataType).alias(f.name) for f in t.fields]))
         if isinstance(t, ArrayType):
             return F.transform(c, lambda x: convert(x, t.elementType))
+        if isinstance(t, MapType):
+            return F.transform_values(c, lambda _, x: convert(x, t.valueType))
         return c
 
     return df.select(*[convert(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in df.schema.fields])

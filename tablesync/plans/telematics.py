@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions import is_known_reference, iso_utc_text, ref_id, utc_date
@@ -116,6 +116,30 @@ def serialise(records: DataFrame) -> DataFrame:
     )
 
 
+def landed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line that telematics responses left under ``<root>/<entity>``, read into its fields.
+
+    ``rejected`` marks lines that are no complete JSON object; ``line`` and ``file``
+    say what they hold and where they came from. A field that a record lacks is NULL.
+    """
+    lines = spark.read.text(f"{root.rstrip('/')}/*").select("value", F.col("_metadata.file_path").alias("file"))
+    parsed = lines.withColumn("_v", F.try_parse_json("value"))
+    whole = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
+
+    def text(path: str) -> Column:
+        return F.when(whole, F.try_variant_get("_v", f"$.{path}", "string"))
+
+    def reference(name: str) -> Column:
+        return F.when(whole, ref_id(F.to_json(F.try_variant_get("_v", f"$.{name}", "variant"))))
+
+    return parsed.select(
+        F.url_decode(F.element_at(F.split("file", "/"), -2)).alias("entity"), (~whole).alias("rejected"),
+        text("id").alias("id"), text("name").alias("name"), text("dateTime").try_cast("timestamp").alias("dateTime"),
+        reference("driver").alias("driver_id"), reference("device").alias("device_id"),
+        text("rule.id").alias("rule_id"), text("user.id").alias("user_id"), F.col("value").alias("line"), "file",
+    )
+
+
 def exception_counts(feed: DataFrame) -> DataFrame:
     """Daily exception counts per rule, with distinct drivers involved."""
     events = entity(feed, "ExceptionEvent").select(
@@ -242,6 +266,19 @@ WHERE entity = 'ExceptionEvent' AND rule.id IN ({_RULES}) AND {_KNOWN}
 # Runs
 
 
+def run_landed_load(spark: SparkSession, landed_root: str, out_root: str) -> DataFrame:
+    """Load landed responses: good records to ``<out_root>/records``, rejected lines with their file's name to ``rejects``.
+
+    Returns one row per line, without its text.
+    """
+    lines, root = landed_lines(spark, landed_root), out_root.rstrip("/")
+    lines.where(~F.col("rejected")).drop("rejected", "line", "file").write.parquet(f"{root}/records")
+    lines.where("rejected").select("entity", "file", "line").write.parquet(f"{root}/rejects")
+    good = spark.read.parquet(f"{root}/records").withColumn("rejected", F.lit(False))
+    bad = spark.read.parquet(f"{root}/rejects").select("entity", F.lit(True).alias("rejected"))
+    return good.unionByName(bad, allowMissingColumns=True).select(*lines.drop("line", "file").columns)
+
+
 def run_telematics_extract(
     spark: SparkSession, feed_path: str, users_path: str, status_path: str, out_root: str, batch: int,
     as_of: datetime = DEFAULT_AS_OF, with_devices: bool = False, with_users: bool = False,

@@ -126,3 +126,36 @@ def test_parquet_to_csv_isolates_broken_data_and_can_run_again(spark, tmp_dir):
         back = spark.read.option("header", True).csv(os.path.join(out, "x y.csv"))
         assert sorted(map(tuple, back.collect())) == [("1", "x"), ("2", None)]
         assert spark.read.option("header", True).csv(os.path.join(out, "none.csv")).columns == ["a"]
+
+
+def test_landed_lines_keep_unreadable_ones_apart(spark, tmp_dir):
+    from tablesync.plans.telematics import run_landed_load
+
+    # Made-up landed lines, some deliberately broken for the test.
+    lines = {
+        "Trip": ['{"id":"t1","driver":"b1","device":{"id":"d"},"dateTime":"2024-05-01T10:00:00.000001+00:00"}', '{"id":"t2"', "[1]", '"text"', "{}"],
+        "ExceptionEvent": ['{"id":"e1","rule":{"id":"r"},"driver":{},"extra":[1,2]}', '{"id":"e1","user":{"id":"u"},"driver":{"id":"UnknownDriverId"}}'],
+    }
+    for entity, found in lines.items():
+        os.makedirs(os.path.join(tmp_dir, "in", entity))
+        with open(os.path.join(tmp_dir, "in", entity, "a b.json"), "w") as f:
+            f.write("\n".join(found) + "\n")
+    loaded = run_landed_load(spark, os.path.join(tmp_dir, "in"), os.path.join(tmp_dir, "out"))
+    at = dt.datetime(2024, 5, 1, 10, 0, 0, 1)
+    assert sorted(map(repr, map(tuple, loaded.collect()))) == sorted(map(repr, [
+        ("Trip", False, "t1", None, at, "b1", "d", None, None), ("Trip", False, *[None] * 7), *[("Trip", True, *[None] * 7)] * 3,
+        ("ExceptionEvent", False, "e1", None, None, None, None, "r", None), ("ExceptionEvent", False, "e1", None, None, "UnknownDriverId", None, None, "u"),
+    ]))
+    rejects = spark.read.parquet(os.path.join(tmp_dir, "out", "rejects")).collect()
+    assert sorted(r.line for r in rejects) == sorted(lines["Trip"][1:4]) and all("Trip" in r.file for r in rejects)
+
+
+def test_numbered_columns_and_iso_text(spark):
+    from tablesync.functions import numbered_to_array
+
+    row = spark.sql("""SELECT 'a' AS `0_name`, 'x' AS `0_type`, CAST(NULL AS STRING) AS `1_name`, 'y' AS `1_type`, '' AS `2_name`, CAST(NULL AS STRING) AS `2_type`,
+        CAST(NULL AS STRUCT<at: TIMESTAMP>) AS gone, MAP('k', TIMESTAMP'2024-05-01 10:00:00') AS m, TIMESTAMP_NTZ'2024-05-01 10:00:00.5' AS wall""")
+    found = row.select(numbered_to_array(row.columns, {"person": "name", "type": "type"}).alias("pairs")).first().pairs
+    assert [tuple(p) for p in found] == [("a", "x")]
+    iso = timestamps_to_iso(row.select("gone", "m", "wall")).first()
+    assert iso.gone is None and iso.m == {"k": "2024-05-01T10:00:00+00:00"} and iso.wall == "2024-05-01T10:00:00.500000"
