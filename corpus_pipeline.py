@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.llm.decontamination import remove_passages
+from tablesync.llm.expressions import with_own_columns
 from tablesync.llm.line_dedup import drop_repeated_lines
 from tablesync.llm.near_dups import keep_one_per_group
 from tablesync.llm.packing import pack_documents
@@ -20,10 +21,9 @@ from tablesync.llm.quality import keep_good_documents
 from tablesync.session import new_work_dir, read_table
 
 
-def _as_documents(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with ``n_chars`` as the texts are now."""
-    columns = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
-    return found.select(*[columns.get(name, F.col(f"`{name}`")).alias(name) for name in docs.columns])
+def _counted(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` as the texts are now."""
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -33,7 +33,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def new_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the lines that an earlier one holds."""
-    return _as_documents(drop_repeated_lines(docs), docs)
+    return _counted(with_own_columns(docs, ["n_lines", "n_dropped"], drop_repeated_lines))
 
 
 def different_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -43,7 +43,7 @@ def different_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def clean_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without benchmark passages; those that largely consist of them go."""
-    return _as_documents(remove_passages(docs, read_table(spark, root, "benchmark")), docs)
+    return _counted(remove_passages(docs, read_table(spark, root, "benchmark")))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

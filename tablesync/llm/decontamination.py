@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.llm.expressions import with_own_columns
 from tablesync.llm.portions import portions
 from tablesync.session import read_table
 
@@ -150,6 +151,9 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[int, list[bytes]]]]:
     yield block
 
 
+_ADDED = ["n_words", "hits", "hit_items"]
+
+
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFrame:
     """Add to every row of ``docs`` what it shares with the benchmark ``items`` (``item_id, text``).
 
@@ -165,8 +169,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFr
 def _searched(docs: DataFrame, items: DataFrame, window: int, clean: bool = False) -> DataFrame:
     """The rows of :func:`find_passages`; with ``clean`` their texts lose the hit stretches in the same pass."""
     spans = "array<struct<start:int,end:int>>"
-    names = ["n_words", "hits", "hit_items"]
-    rest = [F.col(f"`{c}`") for c in docs.columns if c not in names]
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in _ADDED]
     found = docs.select(*rest, F.lit(0).cast("long").alias("n_words"), F.array().cast(spans).alias("hits"), F.array().cast("array<bigint>").alias("hit_items"))
     matchers = [_matcher(block, window) for block in _blocks(items)]
     for matcher in matchers[:-1]:
@@ -224,9 +227,8 @@ def contaminated(share: float = 0.05) -> Column:
 
 
 def remove_passages(docs: DataFrame, items: DataFrame, window: int = 13, share: float = 0.05) -> DataFrame:
-    """``docs`` without contaminated rows, and without the hit stretches in the texts of the others."""
-    found = _searched(docs, items, window, clean=True).where(~contaminated(share))
-    return found.select(*[F.col(f"`{c}`") for c in docs.columns])
+    """``docs`` without contaminated rows, and without the hit stretches in the texts of the others. Other columns stay as they are."""
+    return with_own_columns(docs, _ADDED, lambda rows: _searched(rows, items, window, clean=True).where(~contaminated(share)))
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:

@@ -30,6 +30,13 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     return docs.withColumns(dict(zip(ROW_KEY, (ids, F.xxhash64(F.coalesce(F.col("text"), F.lit("")))), strict=True)))
 
 
+def with_own_columns(docs: DataFrame, added: list[str], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``change(docs)`` with the columns of ``docs`` alone, also where one is called like those that ``change`` adds."""
+    aside = {name: f"__own_{name}" for name in docs.columns if name.lower() in added}
+    found = change(docs.withColumnsRenamed(aside))
+    return found.select(*[F.col(f"`{aside.get(name, name)}`").alias(name) for name in docs.columns])
+
+
 def small_side(df: DataFrame, rows: int = 10_000) -> DataFrame:
     """``df`` for a join: broadcast if it has at most ``rows`` rows, else left to Spark."""
     taken = df.limit(rows + 1).collect()

@@ -29,7 +29,8 @@ TRIPLE_WEIGHT = 1 / 3
 #: Pages that a parent level (domain, suffix, all) counts for in a child's prior.
 PRIOR_PAGES = 5.0
 
-_HIDDEN = re.compile(rb"<!--.*?-->|<(script|style|nav|noscript)\b.*?</\1\s*>", re.DOTALL | re.IGNORECASE)
+_HIDDEN = re.compile(rb"<(?:(!--)|(script|style|nav|noscript)\b)", re.IGNORECASE)
+_CLOSING = {name: re.compile(rb"</%s\s*>" % name, re.IGNORECASE) for name in (b"script", b"style", b"nav", b"noscript")} | {b"!--": re.compile(b"-->")}
 _TAG = re.compile(rb"<[^>]*>")
 _LOWER = bytes(b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or 0x61 <= b <= 0x7A else 0x20 for b in range(256))
 
@@ -42,8 +43,22 @@ def _triples(text: bytes) -> np.ndarray:
 
 
 def visible_text(html: bytes) -> bytes:
-    """A page's text without markup, scripts, styles, comments and navigation."""
-    return _TAG.sub(b" ", _HIDDEN.sub(b" ", html))
+    """A page's text without markup, scripts, styles, comments and navigation.
+
+    What is opened but never closed counts as text. The time taken is in proportion to the page.
+    """
+    kept, at, place, unclosed = [], 0, 0, set()
+    while opening := _HIDDEN.search(html, place):
+        name, place = (opening[1] or opening[2]).lower(), opening.end()
+        closing = None if name in unclosed else _CLOSING[name].search(html, place)
+        if closing:
+            kept.append(html[at : opening.start()])
+            at = place = closing.end()
+        else:
+            unclosed.add(name)  # nor is any later one
+    text = b" ".join([*kept, html[at:]])
+    last = text.rfind(b">") + 1
+    return _TAG.sub(b" ", text[:last]) + text[last:]
 
 
 def train(docs: DataFrame) -> tuple[list[str], np.ndarray]:
@@ -97,7 +112,8 @@ def text_evidence(pages: DataFrame, languages: list[str], model: np.ndarray) ->
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
     labels = F.split("host", r"\.")
-    declared = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([A-Za-z]{2,8})""", 1))
+    root = F.regexp_extract(F.coalesce("html", F.lit("")), r"(?i)<html\b[^>]*", 0)
+    declared = F.lower(F.regexp_extract(root, r"""(?i)\slang\s*=\s*["']?([A-Za-z]{2,8})""", 1))
     rows = pages.select("page_id", host.alias("host"), declared.alias("declared"), F.col("html").cast("binary").alias("html"))
     rows = rows.select("page_id", F.element_at(labels, -1).alias("suffix"), F.array_join(F.slice(labels, -F.least(F.size(labels), F.lit(2)), 2), ".").alias("domain"), "host", "declared", "html")
     return rows.mapInArrow(score, f"page_id {pages.schema['page_id'].dataType.simpleString()}, suffix string, domain string, host string, declared string, scores array<double>")

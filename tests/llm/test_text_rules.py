@@ -1,14 +1,16 @@
 """Quality rules, decontamination, chat formatting and page languages."""
 
 import math
+import random
 import re
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from tablesync.llm.chat_format import conversation_digests, escape, format_conversations, read_conversations, unescape
 from tablesync.llm.decontamination import ItemAutomaton, find_passages, remove_passages
-from tablesync.llm.language_id import identify_languages
+from tablesync.llm.language_id import identify_languages, visible_text
 from tablesync.llm.quality import binomial_tail, certified_cutoffs, judge_quality, keep_good_documents
 from tests.llm.conftest import rows_of
 
@@ -119,3 +121,16 @@ def test_page_languages_on_unseen_text(spark, data_root):
     assert identify_languages(empty, docs).count() == 3
     assert [r.lang for r in identify_languages(empty, docs.limit(0)).collect()] == [None] * 3
     assert identify_languages(empty.limit(0), docs).count() == 0
+
+
+def test_visible_text_in_linear_time():
+    hidden = re.compile(rb"<!--.*?-->|<(script|style|nav|noscript)\b.*?</\1\s*>", re.DOTALL | re.IGNORECASE)
+    parts = [b"<!--", b"-->", b"<script>", b"</script >", b"<NAV x", b"</nav>", b"<", b">", b" a ", b"<b>", b"</scripts>", b"-", b"<style", b"</style"]
+    rng = random.Random(2)
+    for _ in range(3000):
+        html = b"".join(rng.choices(parts, k=rng.randint(0, 14)))
+        assert visible_text(html) == re.sub(rb"<[^>]*>", b" ", hidden.sub(b" ", html)), html
+    started = time.process_time()
+    for part in (b"<", b"<!--", b"<script ", b"<nav></script>"):
+        visible_text(part * (10_000_000 // len(part)))  # made up to take long where markup is never closed
+    assert time.process_time() - started < 60
