@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablesync.functions import base_key, first_non_empty
 from tablesync.operators import assign_chunks, follow_chain
 from tablesync.plans.profiles import live_profiles, work_locations
-from tablesync.session import new_work_dir, read_table, table_path
+from tablesync.session import cut_lineage, new_work_dir, read_table, table_path
 
 # Key of the userDefined entry holding the external id, and the list suffixes.
 EXTERNAL_ID_KEY = "GUID"
@@ -53,11 +53,10 @@ def _renamed_order(pages: DataFrame) -> DataFrame:
 
 def page_chain(pages: DataFrame) -> DataFrame:
     """Reached pages in order with their number of contacts."""
-    distinct_pages = pages.dropDuplicates(["listing", "page_token"])
-    sizes = distinct_pages.select(
+    sizes = pages.select(
         "listing", "page_token",
         F.when(F.col("connections").isNull(), F.lit(0)).otherwise(F.size("connections")).cast("int").alias("connections"),
-    )
+    ).dropDuplicates(["listing", "page_token"])
     order = _renamed_order(pages)
     cond = [F.col("_ol") == F.col("listing"), F.col("_ot").eqNullSafe(F.col("page_token"))]
     return order.join(sizes, cond, "inner").select("listing", "page_no", "page_token", "connections")
@@ -69,19 +68,20 @@ def existing_entries(pages: DataFrame) -> DataFrame:
     Columns: listing, page_no, pos (contact position in the page), _upos
     (entry position in userDefined), external_id, resource_name, etag.
     """
-    distinct_pages = pages.dropDuplicates(["listing", "page_token"]).select("listing", "page_token", "connections")
     order = _renamed_order(pages)
     cond = [F.col("_ol") == F.col("listing"), F.col("_ot").eqNullSafe(F.col("page_token"))]
-    reached = distinct_pages.join(order, cond, "inner").select("listing", "page_no", "connections")
+    reached = pages.join(order, cond, "inner").select("listing", "page_no", "connections")
     contacts = reached.select("listing", "page_no", F.posexplode("connections").alias("pos", "_c"))
     entries = contacts.select(
         "listing", "page_no", F.col("pos").cast("int").alias("pos"),
         F.col("_c.resourceName").alias("resource_name"), F.col("_c.etag").alias("etag"),
         F.posexplode("_c.userDefined").alias("_upos", "_u"),
     )
-    return entries.where(F.col("_u.key") == F.lit(EXTERNAL_ID_KEY)).select(
+    found = entries.where(F.col("_u.key") == F.lit(EXTERNAL_ID_KEY)).select(
         "listing", "page_no", "pos", "_upos", F.col("_u.value").alias("external_id"), "resource_name", "etag"
     )
+    # A page that landed twice: its entries are compared, which are narrow, not the pages.
+    return found.dropDuplicates(ENTRY_ORDER)
 
 
 def _order_struct() -> Column:
@@ -153,13 +153,12 @@ def plan_sync(desired: DataFrame, entries: DataFrame, inactive_ids: DataFrame, p
     entry (one row per resource name); otherwise a create (one row each).
     Deletes come from :func:`stale_entries`.
     """
-    first = first_entries(entries)
-    d = desired.select("external_id", "contact_type")
-    matched = d.join(first, on="external_id", how="inner")
-    updates = matched.groupBy("resource_name").agg(F.min(F.struct("external_id", "contact_type", "etag")).alias("_u")).select(
+    first = first_entries(entries).withColumn("_known", F.lit(True))
+    planned = desired.select("external_id", "contact_type").join(first, on="external_id", how="left")
+    updates = planned.where("_known").groupBy("resource_name").agg(F.min(F.struct("external_id", "contact_type", "etag")).alias("_u")).select(
         F.lit("update").alias("action"), "_u.external_id", "_u.contact_type", "resource_name", "_u.etag"
     )
-    creates = d.join(first.select("external_id"), on="external_id", how="left_anti").select(
+    creates = planned.where(F.col("_known").isNull()).select(
         F.lit("create").alias("action"), "external_id", "contact_type",
         F.lit(None).cast("string").alias("resource_name"), F.lit(None).cast("string").alias("etag"),
     )
@@ -517,7 +516,9 @@ def run_contact_sync_plan(spark: SparkSession, people_path: str, pages_path: str
     from tablesync.sources.tables import overwrite_table
 
     people = spark.read.parquet(people_path)
-    plan = plan_sync(desired_contacts(people), existing_entries(spark.read.parquet(pages_path)), _inactive(people))
+    # Used three times below.
+    entries = cut_lineage(existing_entries(spark.read.parquet(pages_path)))
+    plan = plan_sync(desired_contacts(people), entries, _inactive(people))
     root = out_root.rstrip("/")
     overwrite_table(plan, f"{root}/plan")
     chunked = chunk_plan(spark.read.parquet(f"{root}/plan"))
