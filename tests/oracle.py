@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = [
-    "hos_logs", "fleet_users", "device_status_log", "fleet_feed", "vehicle_records", "report_pages",
+    "hos_logs", "fleet_users", "device_status_log", "fleet_feed", "vehicle_records", "report_pages", "hr_pages",
     "timeoff_stage", "timeoff_events", "profile_log", "group_log", "contact_people", "contact_pages",
 ]
 
