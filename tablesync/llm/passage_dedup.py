@@ -1,19 +1,23 @@
 """Removal of byte passages that occur earlier in the corpus, by prefix-free parsing.
 
-A passage is any string of ``width`` bytes. Texts are parsed into overlapping
-phrases at triggers: a trigger is the place with the smallest rolling hash among
-those of a passage, so equal passages have the same trigger, wherever they are.
-A phrase holds all passages with one trigger.
-
-1. The dictionary of phrases is brought into order by trigger, phrase and place
-   in the corpus. All occurrences of a phrase but the first are removed whole.
-2. Phrases that share their trigger with a different phrase may still share some
-   passages with it. Their suffixes are ordered in the same way, passage by
-   passage, and those with an earlier occurrence are removed.
-
-Within a worker's portion of text, repeated phrases are settled on the spot and
-only first occurrences are sent on, so a passage found everywhere costs one row
-per portion.
+A passage is any string of ``width`` bytes. Texts are parsed into phrases at
+triggers: a trigger is the place with the smallest rolling hash among those of a
+passage, so equal passages have the same trigger, wherever they are. A phrase
+holds all passages with one trigger; neighbours overlap by ``width - 1`` bytes, so
+that each passage lies within one phrase.
+
+1. The parse, all phrases of the corpus, is put in the order of its suffixes: by
+   phrase, then by place in the corpus. As no passage runs on into the next phrase,
+   the first phrase of a suffix decides. All occurrences of a phrase but the first
+   are removed whole, which leaves the dictionary.
+2. Dictionary phrases that share their trigger may still share some passages. A
+   suffix array of them brings equal passages together. The parse says where each
+   phrase is first found, which puts equal passages in corpus order: all but the
+   first are removed.
+
+Both orders are cut by trigger, so that each part is built on its own. Within a
+worker's portion of text, repeated phrases are settled on the spot and only first
+occurrences are sent on, so a passage found everywhere costs one row per portion.
 """
 
 from __future__ import annotations
@@ -139,27 +143,40 @@ def _settle(phrases: DataFrame) -> DataFrame:
     )
 
 
+def suffix_array(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes of ``data`` at ``starts`` in byte order, and which of them equal the one before.
+
+    Suffixes are compared over their first ``depth`` bytes, which all must have;
+    equal ones stay in the order given.
+    """
+    if not len(starts):
+        return np.zeros(0, np.int64), np.zeros(0, bool)
+    heads = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, depth)[starts]).view(f"S{depth}").ravel()
+    order = np.argsort(heads, kind="stable")
+    heads = heads[order]
+    return order, np.append(False, heads[1:] == heads[:-1])
+
+
 def _shared_passages(width: int):
-    """Within one unit of phrases, the spans of passages that occur in it at an earlier place."""
+    """Within one unit of dictionary phrases, the spans of passages that occur in it at an earlier place."""
 
     def find(unit: pa.Table) -> pa.Table:
+        unit = unit.sort_by([(name, "ascending") for name in (ROW_KEY[0], "tag", "start")])
         texts = unit["text"].to_pylist()
         doc, tag, start = (unit[name].to_numpy() for name in (ROW_KEY[0], "tag", "start"))
         sizes = np.array([len(text) for text in texts], np.int64)
         passages = sizes - width + 1
         row = np.repeat(np.arange(len(texts)), passages)
         within = np.arange(len(row)) - np.repeat(np.cumsum(passages) - passages, passages)
-        at = (np.cumsum(sizes) - sizes)[row] + within
-        suffix = RangeHash(np.frombuffer(b"".join(texts), np.uint8))(at, at + width)
+        order, same = suffix_array(np.frombuffer(b"".join(texts), np.uint8), (np.cumsum(sizes) - sizes)[row] + within, width)
         place = start[row] + within
-        order = np.lexsort((place, tag[row], doc[row], suffix))
-        same = suffix[order][1:] == suffix[order][:-1]
-        moved = (place[order][1:] != place[order][:-1]) | (doc[row][order][1:] != doc[row][order][:-1])
-        # Copies of one place can follow each other; all but the first place's are later ones.
+        # Places in the corpus, in the order of suffixes. Rows repeated in the input share theirs.
+        at = np.stack([doc[row], tag[row], place])[:, order]
+        moved = np.append(False, (at[:, 1:] != at[:, :-1]).any(axis=0))
+        begins = np.flatnonzero(~same)
+        passed = np.cumsum(same & moved)
         later = np.zeros(len(row), bool)
-        begins = np.insert(~same, 0, True)
-        passed = np.cumsum(np.insert(same & moved, 0, False))
-        later[order] = passed > np.repeat(passed[begins], np.diff(np.flatnonzero(begins), append=len(row)))
+        later[order] = passed > np.repeat(passed[begins], np.diff(begins, append=len(row)))
         hit = np.flatnonzero(later)
         new = np.flatnonzero((np.diff(hit, prepend=-2) != 1) | (np.diff(row[hit], prepend=-1) != 0))
         first, last = hit[new], hit[np.append(new[1:], len(hit)) - 1] if len(hit) else hit

@@ -1,8 +1,10 @@
 """Passage, line and near-duplicate removal against brute force."""
 
+import random
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tablesync.llm import near_dups, passage_dedup
@@ -37,6 +39,15 @@ def test_passages(odd_docs, no_docs, monkeypatch, unit):
     assert remove_repeated_passages(no_docs).count() == 0
 
 
+def test_suffix_array():
+    data = random.Random(3).choices([0, 1, 255], k=4000)  # also bytes that end a string elsewhere
+    starts = list(range(0, 3990, 3))
+    order, same = passage_dedup.suffix_array(np.array(data, np.uint8), np.array(starts), 6)
+    heads = [bytes(data[i : i + 6]) for i in starts]
+    assert order.tolist() == sorted(range(len(starts)), key=heads.__getitem__)
+    assert same.tolist() == [k > 0 and heads[i] == heads[order[k - 1]] for k, i in enumerate(order)]
+
+
 def test_lines(odd_docs, no_docs):
     def key(line):
         return line.strip(SPACE).translate(LOWER)
