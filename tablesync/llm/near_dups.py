@@ -9,8 +9,11 @@
    confirmed on the full shingle sets, and connected classes make a component.
 
 No step lists the pairs of a group. A group that is too large for one task is
-cut into blocks, and each pair of blocks is a task of its own, so that no link
-is lost. The chance that a pair at the threshold shares no band is 3e-5 at a
+cut into blocks. Each is compared within itself and with a few members that all
+blocks get, its pivots. Members connected with the same pivot need no more
+comparisons among themselves; the others are then compared with the whole group,
+so that no link is lost. In a group of near copies few are left over, and the work
+grows with the group, not with its square. The chance that a pair at the threshold shares no band is 3e-5 at a
 similarity of 0.8 and 2e-7 at 0.85.
 """
 
@@ -33,6 +36,10 @@ BANDS, BAND_REGISTERS = 20, 4
 ESTIMATE_MARGIN = 0.18
 #: Members of a group that one task compares, and the shingles that they hold on average.
 BLOCK, MEMBER_SHINGLES = 1024, 2048
+#: Members of a larger group that are compared with all others, on average.
+PIVOTS = 16
+
+_LINKS = "group long, node long, to long, pivot long"
 
 
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
@@ -53,12 +60,38 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
     return rows.mapInArrow(sign, f"{ROW_KEY[0]} long, {ROW_KEY[1]} long, n_shingles long, node long, registers binary")
 
 
-def _in_blocks(members: DataFrame, group: str, size: Column) -> DataFrame:
-    """Add ``unit``: groups as they are or, beyond ``BLOCK`` members, every pair of their blocks."""
-    blocks = F.ceil(size / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(F.least(own, other).alias("a"), F.greatest(own, other).alias("b")))
-    return members.withColumn("pair", F.explode(pairs)).withColumn("unit", F.xxhash64(group, "pair")).drop("pair")
+def _spread(value: str, over: Column) -> Column:
+    """A number from 0 to ``over`` - 1 for every node; ``value`` names the draw."""
+    return F.pmod(F.xxhash64("node", F.lit(value)), over)
+
+
+def _group_links(members: DataFrame, attach: Callable[[DataFrame], DataFrame], link: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Links (``node, to``) that connect all members of a group that ``link`` connects, directly or through others.
+
+    ``members`` has ``group, node``, the group's number of members ``n`` and its
+    ``size``, which is higher for long texts. ``attach`` adds what ``link`` compares.
+    """
+    members = cut_lineage(members.select("group", "node", "n", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")))
+    blocks, every_block = F.col("blocks"), F.sequence(F.lit(0), F.col("blocks") - 1)
+    is_pivot = (blocks > 1) & (_spread("pivot", F.col("n")) < PIVOTS)
+    own = _spread("block", blocks).cast("int")
+    dealt = members.select("group", "node", is_pivot.alias("is_pivot"), F.explode(F.when(is_pivot, every_block).otherwise(F.array(own))).alias("block"))
+    units = dealt.select(F.xxhash64("group", "block").alias("unit"), "group", "node", "is_pivot")
+    found = cut_lineage(attach(units).groupBy("unit").applyInArrow(link, _LINKS))
+
+    # The pivot that most members of a group are connected with, and who is not.
+    followers = found.where("pivot IS NOT NULL").groupBy("group", "pivot").agg(F.count("*").alias("followers"))
+    main = followers.groupBy("group").agg(F.max_by("pivot", F.struct("followers", "pivot")).alias("pivot"))
+    settled = found.join(main, ["group", "pivot"]).select("group", "node")
+    left = cut_lineage(members.where("blocks > 1").join(settled, ["group", "node"], "left_anti"))
+    if left.isEmpty():
+        return found.select("node", "to")
+    sizes = left.groupBy("group").agg(F.ceil(F.count("*") * F.first("blocks") / F.first("n")).cast("int").alias("left_blocks"))
+    left_block = _spread("left", F.col("left_blocks")).cast("int")
+    one = left.join(sizes, "group").select("group", "node", left_block.alias("a"), F.explode(every_block).alias("b"))
+    other = members.join(sizes, "group").select("group", "node", F.explode(F.sequence(F.lit(0), F.col("left_blocks") - 1)).alias("a"), own.alias("b"))
+    units = one.unionByName(other).distinct().select(F.xxhash64("group", "a", "b").alias("unit"), "group", "node", F.lit(False).alias("is_pivot"))
+    return found.unionByName(attach(units).groupBy("unit").applyInArrow(link, _LINKS)).select("node", "to")
 
 
 def _components(n: int, neighbours: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -75,10 +108,16 @@ def _components(n: int, neighbours: Callable[[int, np.ndarray], np.ndarray]) ->
     return label
 
 
-def _links(nodes: np.ndarray, label: np.ndarray) -> pa.RecordBatch:
-    """Every member of a component with the component's first member."""
-    other = label != np.arange(len(label))
-    return pa.RecordBatch.from_arrays([pa.array(nodes[other]), pa.array(nodes[label[other]])], ["node", "to"])
+def _links(unit: pa.Table, label: np.ndarray) -> pa.Table:
+    """Every member of a component with the component's first member and its smallest pivot, if it has one."""
+    nodes, pivots = unit["node"].to_numpy(), np.flatnonzero(unit["is_pivot"].to_numpy())
+    pivots = pivots[np.argsort(nodes[pivots])[::-1]]
+    pivot = np.full(len(nodes), -1)
+    pivot[label[pivots]] = pivots  # the smallest comes last and stays
+    pivot = pivot[label]
+    told = np.flatnonzero((label != np.arange(len(label))) | (pivot >= 0))
+    columns = [unit["group"].to_numpy()[told], nodes[told], nodes[label[told]], pa.array(nodes[pivot[told]], mask=pivot[told] < 0)]
+    return pa.table(columns, ["group", "node", "to", "pivot"])
 
 
 def _likely_links(similarity: float):
@@ -89,7 +128,7 @@ def _likely_links(similarity: float):
         def near(i: int, others: np.ndarray) -> np.ndarray:
             return estimated_similarity(signs[i], signs[others], sizes[i], sizes[others]) >= similarity - ESTIMATE_MARGIN
 
-        return pa.Table.from_batches([_links(nodes, _components(len(nodes), near))])
+        return _links(unit, _components(len(nodes), near))
 
     return link
 
@@ -113,7 +152,7 @@ def _exact_links(words: int, similarity: float):
             marked[own] = 0
             return 100 * shared >= percent * (sizes[i] + sizes[others] - shared)
 
-        return pa.Table.from_batches([_links(nodes, _components(len(nodes), near))])
+        return _links(unit, _components(len(nodes), near))
 
     return link
 
@@ -161,16 +200,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     # Classes that share a band's registers with another class.
     band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, F.substring("registers", b * BAND_REGISTERS * 2 + 1, F.lit(BAND_REGISTERS * 2))))
     banded = classes.select("node", F.explode(band).alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = _in_blocks(banded.join(shared, "band"), "band", F.col("size")).select("unit", "node")
-    likely = members.join(classes.select("node", "n_shingles", "registers"), "node").groupBy("unit").applyInArrow(_likely_links(similarity), "node long, to long")
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = banded.join(shared, "band").select(F.col("band").alias("group"), "node", "n", F.col("n").alias("size"))
+    compared = classes.select("node", "n_shingles", "registers")
+    likely = _group_links(members, lambda units: units.join(compared, "node"), _likely_links(similarity))
 
-    clusters = connected_components(likely)
+    clusters = connected_components(likely).withColumnRenamed("component", "group")
     clusters = clusters.join(classes.select("node", "n_shingles", "first.*"), "node")
-    sizes = clusters.groupBy("component").agg(F.greatest(F.count("*"), F.sum("n_shingles") / MEMBER_SHINGLES).alias("size"))
-    members = _in_blocks(clusters.join(sizes, "component"), "component", F.col("size"))
-    texts = with_row_key(docs.select("doc_id", "text")).select(*ROW_KEY, F.col("text").cast("binary").alias("text")).dropDuplicates(ROW_KEY)
-    exact = members.select(*ROW_KEY, "unit", "node").join(texts, ROW_KEY).groupBy("unit").applyInArrow(_exact_links(words, similarity), "node long, to long")
+    sizes = clusters.groupBy("group").agg(F.count("*").alias("n"), F.greatest(F.count("*"), F.sum("n_shingles") / MEMBER_SHINGLES).alias("size"))
+    texts = with_row_key(docs.select("doc_id", "text")).select(*ROW_KEY, F.col("text").cast("binary").alias("text"))
+    compared = texts.join(clusters.select("node", *ROW_KEY), ROW_KEY).select("node", "text").dropDuplicates(["node"])
+    exact = _group_links(clusters.join(sizes, "group"), lambda units: units.join(compared, "node"), _exact_links(words, similarity))
 
     found = signed.join(connected_components(exact), "node", "left").withColumn("component", F.coalesce("component", "node"))
     own = F.struct(*ROW_KEY)

@@ -82,14 +82,33 @@ def components(rows, n, percent):
     return [(doc_id, len(s), rows[x][0]) for (doc_id, _), s, x in zip(rows, sets, label, strict=True)]
 
 
-@pytest.mark.parametrize(("words", "percent", "block"), [(3, 85, 1024), (5, 80, 2)])
-def test_near_duplicates(odd_docs, no_docs, monkeypatch, words, percent, block):
+@pytest.mark.parametrize(("words", "percent", "block", "pivots"), [(3, 85, 1024, 16), (5, 80, 2, 1), (5, 80, 2, 0)])
+def test_near_duplicates(odd_docs, no_docs, monkeypatch, words, percent, block, pivots):
     monkeypatch.setattr(near_dups, "BLOCK", block)
+    monkeypatch.setattr(near_dups, "PIVOTS", pivots)
     found = near_duplicates(odd_docs, words, percent / 100)
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found.collect()} == set(components(distinct(odd_docs), words, percent))
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_work_in_a_group_of_near_copies_grows_with_the_group(spark, monkeypatch):
+    monkeypatch.setattr(near_dups, "BLOCK", 20)
+    compared = []
+
+    def attach(units):
+        compared.append(units.count())
+        return units
+
+    def link(unit):  # near copies of one text, but for every hundredth, which is only like the next one
+        nodes = unit["node"].to_numpy()
+        return near_dups._links(unit, near_dups._components(len(nodes), lambda i, others: np.where(nodes[i] % 100 and nodes[others] % 100, True, abs(nodes[i] - nodes[others]) == 1).astype(bool)))
+
+    members = spark.range(1, 1001).selectExpr("7L AS `group`", "id AS node", "1000L AS n", "1000L AS size")
+    found = connected_components(near_dups._group_links(members, attach, link)).collect()
+    assert {r.node for r in found} == set(range(1, 1001)) and {r.component for r in found} == {1}
+    assert sum(compared) < 5 * 1000
+
+
 def test_one_document_of_each_group_stays(odd_docs):
     kept = keep_one_per_group(odd_docs)
     assert kept.columns == odd_docs.columns
