@@ -41,3 +41,19 @@ def small_side(df: DataFrame, rows: int = 10_000) -> DataFrame:
     """``df`` for a join: broadcast if it has at most ``rows`` rows, else left to Spark."""
     taken = df.limit(rows + 1).collect()
     return F.broadcast(df.sparkSession.createDataFrame(taken, df.schema)) if len(taken) <= rows else df
+
+
+#: Tasks over which the rows of one very frequent key are dealt.
+SPREAD = 256
+
+
+def join_per_key(rows: DataFrame, values: DataFrame, key: str, spread: list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, of which any number may share a ``key``, with ``values``, one row for each key.
+
+    The rows of a key are dealt over up to ``SPREAD`` tasks by their ``spread``
+    columns, and its values are copied as often as that takes, never more often
+    than the key has rows.
+    """
+    dealt = rows.withColumn("__deal", F.pmod(F.xxhash64(*spread), F.lit(SPREAD)))
+    copies = dealt.select(key, "__deal").distinct().join(values, key)
+    return dealt.join(copies, [key, "__deal"], how).drop("__deal")

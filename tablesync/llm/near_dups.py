@@ -9,8 +9,11 @@
    confirmed on the full shingle sets, and connected classes make a component.
 
 No step lists the pairs of a group. A group that is too large for one task is
-cut into blocks, and each pair of blocks is a task of its own, so that no link
-is lost. The chance that a pair at the threshold shares no band is 3e-5 at a
+cut into blocks. Each block is compared within itself and with a few members that
+every block gets, the pivots. Members connected with the same pivot need no
+comparison among themselves; only those left over are compared with the whole
+group, so that no link is lost. Among near copies few are left over, and the work
+grows with the group, not with its square. The chance that a pair at the threshold shares no band is 3e-5 at a
 similarity of 0.8 and 2e-7 at 0.85.
 """
 
@@ -23,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm.expressions import ROW_KEY, with_row_key
+from tablesync.llm.expressions import ROW_KEY, join_per_key, with_row_key
 from tablesync.llm.portions import portions
 from tablesync.llm.shingles import estimated_similarity, registers, set_hashes, shingle_sets
 from tablesync.session import cut_lineage, new_work_dir, read_table
@@ -33,6 +36,10 @@ BANDS, BAND_REGISTERS = 20, 4
 ESTIMATE_MARGIN = 0.18
 #: Members of a group that one task compares, and the shingles that they hold on average.
 BLOCK, MEMBER_SHINGLES = 1024, 2048
+#: Pivots of a group in blocks, on average, and the members it needs for each.
+PIVOTS, PIVOT_MEMBERS = 16, 64
+
+_LINKS = "group long, blocks int, node long, to long, pivot long"
 
 
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
@@ -53,12 +60,63 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
     return rows.mapInArrow(sign, f"{ROW_KEY[0]} long, {ROW_KEY[1]} long, n_shingles long, node long, registers binary")
 
 
-def _in_blocks(members: DataFrame, group: str, size: Column) -> DataFrame:
-    """Add ``unit``: groups as they are or, beyond ``BLOCK`` members, every pair of their blocks."""
-    blocks = F.ceil(size / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(F.least(own, other).alias("a"), F.greatest(own, other).alias("b")))
-    return members.withColumn("pair", F.explode(pairs)).withColumn("unit", F.xxhash64(group, "pair")).drop("pair")
+def _draw(name: str, below: Column) -> Column:
+    """A number from 0 to ``below`` - 1 for every node; ``name`` tells draws apart."""
+    return F.pmod(F.xxhash64("node", F.lit(name)), below).cast("int")
+
+
+def _first_units(members: DataFrame) -> DataFrame:
+    """Deal ``members`` (``group, node, n, size``) into units: whole groups, or blocks with all pivots."""
+    members = members.select("group", "node", "n", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+    pivots = F.least(F.lit(PIVOTS), F.floor(F.col("n") / PIVOT_MEMBERS))
+    is_pivot = (F.col("blocks") > 1) & (_draw("pivot", F.col("n")) < pivots)
+    block = F.when(is_pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_draw("block", F.col("blocks"))))
+    dealt = members.select("group", "blocks", "node", is_pivot.alias("is_pivot"), F.explode(block).alias("block"))
+    return dealt.withColumn("unit", F.xxhash64("group", "block")).drop("block")
+
+
+def _last_units(found: DataFrame) -> DataFrame:
+    """Deal the members that the first units left open: with each other, and with all members that are settled.
+
+    ``found`` has all members of the groups in blocks. Settled are those connected
+    with the pivot that most members of their group are connected with.
+    """
+    followers = found.where("pivot IS NOT NULL").groupBy("group", "pivot").agg(F.count("*").alias("followers"))
+    main = followers.groupBy("group").agg(F.max_by("pivot", F.struct("followers", "pivot")).alias("main"))
+    settled = F.coalesce(F.col("pivot") == F.col("main"), F.lit(False))
+    members = join_per_key(found, main, "group", ["node"], "left").groupBy("group", "node").agg(F.max(settled).alias("settled"), F.first("blocks").alias("blocks"))
+
+    def blocks_of(some: Column) -> Column:
+        return F.ceil(F.count_if(some) * F.first("blocks") / F.count("*")).cast("int")
+
+    sizes = members.groupBy("group").agg(blocks_of(~F.col("settled")).alias("open"), blocks_of(F.col("settled")).alias("done")).where("open > 0")
+    members = join_per_key(members.drop("blocks"), sizes, "group", ["node"])
+    own_open, own_done = _draw("open", F.col("open")), _draw("done", F.col("done"))
+
+    def pair(kind: str, a: Column, b: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), a.alias("a"), b.alias("b"))
+
+    every_open = F.sequence(F.lit(0), F.col("open") - 1)
+    among_open = F.transform(every_open, lambda other: pair("open", F.least(own_open, other), F.greatest(own_open, other)))
+    every_done = F.when(F.col("done") > 0, F.sequence(F.lit(0), F.col("done") - 1)).otherwise(F.array().cast("array<int>"))
+    with_done = F.transform(every_done, lambda other: pair("done", own_open, other))
+    of_done = F.transform(every_open, lambda other: pair("done", other, own_done))
+    units = F.when(F.col("settled"), of_done).otherwise(F.concat(among_open, with_done))
+    dealt = members.select("group", F.lit(1).alias("blocks"), "node", F.lit(False).alias("is_pivot"), F.explode(units).alias("part"))
+    return dealt.withColumn("unit", F.xxhash64("group", "part")).drop("part")
+
+
+def _group_links(members: DataFrame, attach: Callable[[DataFrame], DataFrame], link: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Links (``node, to``) that connect all members of a group that ``link`` connects, directly or through others.
+
+    ``members`` has ``group, node``, the group's number of members ``n`` and its
+    ``size``, which is higher for long texts. ``attach`` adds what ``link`` compares.
+    """
+    found = cut_lineage(attach(_first_units(members)).groupBy("unit").applyInArrow(link, _LINKS))
+    links, in_blocks = found.select("node", "to"), found.where("blocks > 1")
+    if in_blocks.isEmpty():
+        return links
+    return links.unionByName(attach(_last_units(in_blocks)).groupBy("unit").applyInArrow(link, _LINKS).select("node", "to"))
 
 
 def _components(n: int, neighbours: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -75,10 +133,20 @@ def _components(n: int, neighbours: Callable[[int, np.ndarray], np.ndarray]) ->
     return label
 
 
-def _links(nodes: np.ndarray, label: np.ndarray) -> pa.RecordBatch:
-    """Every member of a component with the component's first member."""
-    other = label != np.arange(len(label))
-    return pa.RecordBatch.from_arrays([pa.array(nodes[other]), pa.array(nodes[label[other]])], ["node", "to"])
+def _links(unit: pa.Table, label: np.ndarray) -> pa.Table:
+    """Members with the smallest node and the smallest pivot, if any, of their component.
+
+    Of a group in one unit, only members that are linked with a smaller one are told.
+    """
+    nodes, pivots = unit["node"].to_numpy(), np.flatnonzero(unit["is_pivot"].to_numpy())
+    none = np.iinfo(np.int64).max
+    least, pivot = np.full((2, len(nodes)), none)
+    np.minimum.at(least, label, nodes)
+    np.minimum.at(pivot, label[pivots], nodes[pivots])
+    to, pivot = least[label], pivot[label]
+    told = (to != nodes) | (unit["blocks"].to_numpy() > 1)
+    columns = [unit["group"].to_numpy()[told], unit["blocks"].to_numpy()[told], nodes[told], to[told], pa.array(pivot[told], mask=pivot[told] == none)]
+    return pa.table(columns, ["group", "blocks", "node", "to", "pivot"])
 
 
 def _likely_links(similarity: float):
@@ -87,9 +155,13 @@ def _likely_links(similarity: float):
         signs = np.frombuffer(b"".join(unit["registers"].to_pylist()), np.uint16).reshape(len(nodes), -1)
 
         def near(i: int, others: np.ndarray) -> np.ndarray:
-            return estimated_similarity(signs[i], signs[others], sizes[i], sizes[others]) >= similarity - ESTIMATE_MARGIN
+            # The correction for chance only lowers an estimate.
+            close = (signs[others] == signs[i]).mean(axis=1) >= similarity - ESTIMATE_MARGIN
+            some = others[close]
+            close[close] = estimated_similarity(signs[i], signs[some], sizes[i], sizes[some]) >= similarity - ESTIMATE_MARGIN
+            return close
 
-        return pa.Table.from_batches([_links(nodes, _components(len(nodes), near))])
+        return _links(unit, _components(len(nodes), near))
 
     return link
 
@@ -113,7 +185,7 @@ def _exact_links(words: int, similarity: float):
             marked[own] = 0
             return 100 * shared >= percent * (sizes[i] + sizes[others] - shared)
 
-        return pa.Table.from_batches([_links(nodes, _components(len(nodes), near))])
+        return _links(unit, _components(len(nodes), near))
 
     return link
 
@@ -133,9 +205,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
         least = both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("least"))
-        large = both.join(least, "node").where(F.col("to") > F.col("node")).select(F.col("to").alias("node"), F.col("least").alias("to")).distinct()
+        large = join_per_key(both, least, "node", ["to"]).where(F.col("to") > F.col("node")).select(F.col("to").alias("node"), F.col("least").alias("to")).distinct()
         least = large.groupBy("node").agg(F.min("to").alias("least"))
-        small = large.join(least, "node")
+        small = join_per_key(large, least, "node", ["to"])
         small = small.select(F.col("to").alias("node"), F.col("least").alias("to")).unionByName(small.select("node", F.col("least").alias("to")))
         edges = cut_lineage(small.where("node != to").distinct())
 
@@ -161,21 +233,25 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     # Classes that share a band's registers with another class.
     band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, F.substring("registers", b * BAND_REGISTERS * 2 + 1, F.lit(BAND_REGISTERS * 2))))
     banded = classes.select("node", F.explode(band).alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = _in_blocks(banded.join(shared, "band"), "band", F.col("size")).select("unit", "node")
-    likely = members.join(classes.select("node", "n_shingles", "registers"), "node").groupBy("unit").applyInArrow(_likely_links(similarity), "node long, to long")
-
-    clusters = connected_components(likely)
-    clusters = clusters.join(classes.select("node", "n_shingles", "first.*"), "node")
-    sizes = clusters.groupBy("component").agg(F.greatest(F.count("*"), F.sum("n_shingles") / MEMBER_SHINGLES).alias("size"))
-    members = _in_blocks(clusters.join(sizes, "component"), "component", F.col("size"))
-    texts = with_row_key(docs.select("doc_id", "text")).select(*ROW_KEY, F.col("text").cast("binary").alias("text")).dropDuplicates(ROW_KEY)
-    exact = members.select(*ROW_KEY, "unit", "node").join(texts, ROW_KEY).groupBy("unit").applyInArrow(_exact_links(words, similarity), "node long, to long")
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = join_per_key(banded, shared, "band", ["node"]).select(F.col("band").alias("group"), "node", "n", F.col("n").alias("size"))
+    compared = classes.select("node", "n_shingles", "registers")
+    likely = _group_links(members, lambda units: units.join(compared, "node"), _likely_links(similarity))
 
-    found = signed.join(connected_components(exact), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    clusters = connected_components(likely).withColumnRenamed("component", "group").join(classes.select("node", "n_shingles", "first.*"), "node")
+    sizes = clusters.groupBy("group").agg(F.count("*").alias("n"), F.greatest(F.count("*"), F.sum("n_shingles") / MEMBER_SHINGLES).alias("size"))
+    texts = with_row_key(docs.select("doc_id", "text")).select(*ROW_KEY, F.col("text").cast("binary").alias("text")).dropDuplicates(ROW_KEY)
+    compared = clusters.select("node", *ROW_KEY)
+    members = join_per_key(clusters, sizes, "group", ["node"])
+    exact = _group_links(members, lambda units: units.join(compared, "node").join(texts, ROW_KEY), _exact_links(words, similarity))
+
+    # The first row of every class' component, found per class; its rows, of which there may be many, are named last.
+    firsts = classes.select("node", "first")
+    linked = connected_components(exact).join(firsts, "node")
+    lowest = join_per_key(linked, linked.groupBy("component").agg(F.min("first").alias("lowest")), "component", ["node"])
+    lowest = firsts.join(lowest.select("node", "lowest"), "node", "left").select("node", F.coalesce("lowest", "first").alias("lowest"))
     own = F.struct(*ROW_KEY)
-    lowest = found.where("node IS NOT NULL").groupBy("component").agg(F.min(own).alias("lowest"))
-    named = found.join(lowest, "component", "left").withColumn("lowest", F.coalesce("lowest", own))
+    named = join_per_key(signed.drop("registers"), lowest, "node", ROW_KEY, "left").withColumn("lowest", F.coalesce("lowest", own))
     ids = {"doc_id": F.col(ROW_KEY[0]), "component_id": F.col(f"lowest.{ROW_KEY[0]}")}
     doc_id, component_id = (F.when(key != -(2**63), key).alias(name) for name, key in ids.items())
     return named.select(*ROW_KEY, doc_id, "n_shingles", component_id, (own == F.col("lowest")).alias("kept"))

@@ -85,6 +85,7 @@ def components(rows, n, percent):
 @pytest.mark.parametrize(("words", "percent", "block"), [(3, 85, 1024), (5, 80, 2)])
 def test_near_duplicates(odd_docs, no_docs, monkeypatch, words, percent, block):
     monkeypatch.setattr(near_dups, "BLOCK", block)
+    monkeypatch.setattr(near_dups, "PIVOT_MEMBERS", block)
     found = near_duplicates(odd_docs, words, percent / 100)
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found.collect()} == set(components(distinct(odd_docs), words, percent))
     assert near_duplicates(no_docs).count() == 0
