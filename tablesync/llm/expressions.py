@@ -57,3 +57,15 @@ def join_per_key(rows: DataFrame, values: DataFrame, key: str, spread: list[str]
     dealt = rows.withColumn("__deal", F.pmod(F.xxhash64(*spread), F.lit(SPREAD)))
     copies = dealt.select(key, "__deal").distinct().join(values, key)
     return dealt.join(copies, [key, "__deal"], how).drop("__deal")
+
+
+def with_key_total(rows: DataFrame, key: str, spread: list[str], name: str, part: Column, total: Callable[[str], Column]) -> DataFrame:
+    """Add an aggregate over all rows of a ``key`` as ``name``, for keys with any number of rows.
+
+    ``part`` aggregates the rows that :func:`join_per_key` would deal to one task
+    and ``total`` joins the parts of a key.
+    """
+    dealt = rows.withColumn("__deal", F.pmod(F.xxhash64(*spread), F.lit(SPREAD))).repartition(key, "__deal")
+    parts = dealt.groupBy(key, "__deal").agg(part.alias(name))
+    totals = parts.groupBy(key).agg(total(name).alias(name), F.collect_list("__deal").alias("__deals"))
+    return dealt.join(totals.select(key, name, F.explode("__deals").alias("__deal")), [key, "__deal"]).drop("__deal")

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm.expressions import ROW_KEY, join_per_key, with_row_key
+from tablesync.llm.expressions import ROW_KEY, join_per_key, with_key_total, with_row_key
 from tablesync.llm.portions import portions
 from tablesync.llm.shingles import estimated_similarity, registers, set_hashes, shingle_sets
 from tablesync.session import cut_lineage, new_work_dir, read_table
@@ -190,26 +190,28 @@ def _exact_links(words: int, similarity: float):
     return link
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every ``node`` has one link, to a node without links of its own."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("node").alias("end"), F.lit(1).alias("links")), F.struct(F.col("to").alias("end"), F.lit(0).alias("links")))).alias("e"))
+    ends = ends.groupBy("e.end").agg(F.sum("e.links").alias("links"), F.min("e.links").alias("least"))
+    return ends.where("links > 1 OR links = 1 AND least = 0").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (``node, to``): the smallest node that it is connected with.
 
     Alternating star contraction: each round hangs a node's neighbours on the
-    smallest of them, until nothing changes.
+    smallest of them, until every component is one star.
     """
     edges = cut_lineage(links.where("node != to").select(F.greatest("node", "to").alias("node"), F.least("node", "to").alias("to")).distinct())
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select("node", F.col("to").alias("component")).unionByName(edges.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct())
-        before = state
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
-        least = both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("least"))
-        large = join_per_key(both, least, "node", ["to"]).where(F.col("to") > F.col("node")).select(F.col("to").alias("node"), F.col("least").alias("to")).distinct()
-        least = large.groupBy("node").agg(F.min("to").alias("least"))
-        small = join_per_key(large, least, "node", ["to"])
+        large = with_key_total(both, "node", ["to"], "least", F.min("to"), F.min).where(F.col("to") > F.col("node"))
+        large = large.select(F.col("to").alias("node"), F.least("least", "node").alias("to"))
+        small = with_key_total(large, "node", ["to"], "least", F.min("to"), F.min)
         small = small.select(F.col("to").alias("node"), F.col("least").alias("to")).unionByName(small.select("node", F.col("least").alias("to")))
         edges = cut_lineage(small.where("node != to").distinct())
+    return edges.select("node", F.col("to").alias("component")).unionByName(edges.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct())
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -233,8 +235,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     # Classes that share a band's registers with another class.
     band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, F.substring("registers", b * BAND_REGISTERS * 2 + 1, F.lit(BAND_REGISTERS * 2))))
     banded = classes.select("node", F.explode(band).alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = join_per_key(banded, shared, "band", ["node"]).select(F.col("band").alias("group"), "node", "n", F.col("n").alias("size"))
+    members = with_key_total(banded, "band", ["node"], "n", F.count("*"), F.sum).where("n > 1").select(F.col("band").alias("group"), "node", "n", F.col("n").alias("size"))
     compared = classes.select("node", "n_shingles", "registers")
     likely = _group_links(members, lambda units: units.join(compared, "node"), _likely_links(similarity))
 
@@ -248,7 +249,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     # The first row of every class' component, found per class; its rows, of which there may be many, are named last.
     firsts = classes.select("node", "first")
     linked = connected_components(exact).join(firsts, "node")
-    lowest = join_per_key(linked, linked.groupBy("component").agg(F.min("first").alias("lowest")), "component", ["node"])
+    lowest = with_key_total(linked, "component", ["node"], "lowest", F.min("first"), F.min)
     lowest = firsts.join(lowest.select("node", "lowest"), "node", "left").select("node", F.coalesce("lowest", "first").alias("lowest"))
     own = F.struct(*ROW_KEY)
     named = join_per_key(signed.drop("registers"), lowest, "node", ROW_KEY, "left").withColumn("lowest", F.coalesce("lowest", own))
