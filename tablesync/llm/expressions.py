@@ -43,8 +43,8 @@ def small_side(df: DataFrame, rows: int = 10_000) -> DataFrame:
     return F.broadcast(df.sparkSession.createDataFrame(taken, df.schema)) if len(taken) <= rows else df
 
 
-#: Tasks over which the rows of one very frequent key are dealt.
-SPREAD = 256
+#: Tasks over which the rows of one very frequent key are dealt: as many as a long has bits.
+SPREAD = 64
 
 
 def join_per_key(rows: DataFrame, values: DataFrame, key: str, spread: list[str], how: str = "inner") -> DataFrame:
@@ -67,5 +67,6 @@ def with_key_total(rows: DataFrame, key: str, spread: list[str], name: str, part
     """
     dealt = rows.withColumn("__deal", F.pmod(F.xxhash64(*spread), F.lit(SPREAD))).repartition(key, "__deal")
     parts = dealt.groupBy(key, "__deal").agg(part.alias(name))
-    totals = parts.groupBy(key).agg(total(name).alias(name), F.collect_list("__deal").alias("__deals"))
-    return dealt.join(totals.select(key, name, F.explode("__deals").alias("__deal")), [key, "__deal"]).drop("__deal")
+    totals = parts.groupBy(key).agg(total(name).alias(name), F.bit_or(F.expr("shiftleft(1L, CAST(__deal AS INT))")).alias("__deals"))
+    deals = F.filter(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long")), lambda deal: F.getbit("__deals", deal) == 1)
+    return dealt.join(totals.select(key, name, F.explode(deals).alias("__deal")), [key, "__deal"]).drop("__deal")
